@@ -101,11 +101,12 @@ UNPIVOT INCLUDE NULLS (count FOR population IN (b_cell, cd8_t_cell, cd4_t_cell,
 """
 
 
-def summary_select(group: str) -> str:
+def summary_select(group: str, extra: str = "") -> str:
     """Summary statistics over a relation `f` of frequency rows grouped by `group`."""
     h = "CAST(round_even(percentage * 100, 0) AS BIGINT)"
+    extra = f"{extra}," if extra else ""
     return f"""
-SELECT {group},
+SELECT {group}, {extra}
   round_even(CAST(sum(CAST(count AS DECIMAL(38,6))) AS DOUBLE) * 100 / count(count), 0) / 100 AS avg_count,
   round_even(CAST(sum({h}) AS DOUBLE) / count({h}), 0) / 100 AS mean_pct,
   CASE WHEN count({h}) > 1 THEN round_even(sqrt(greatest(
