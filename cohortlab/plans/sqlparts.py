@@ -121,39 +121,27 @@ GROUP BY {group}
 
 def box_select(keys: str, source: str) -> str:
     """Hazen box statistics per `keys` over `source` rows with a `v` column in hundredths."""
+
+    def at(pos: str) -> str:
+        lo = f"xs[CAST(floor({pos}) AS BIGINT) + 1]"
+        hi = f"xs[CAST(ceil({pos}) AS BIGINT) + 1]"
+        return f"({lo} + ({pos} - floor({pos})) * ({hi} - {lo}))"
+
     return f"""
-WITH src AS (SELECT {keys}, v FROM ({source}) s0),
-ranked AS (
-  SELECT {keys}, v,
-         row_number() OVER (PARTITION BY {keys} ORDER BY v) - 1 AS i,
-         count(*) OVER (PARTITION BY {keys}) AS n
-  FROM src
-),
-pos AS (
-  SELECT DISTINCT {keys}, n,
-    least(greatest(n * 0.25 - 0.5, 0), n - 1) AS p1,
-    least(greatest(n * 0.5 - 0.5, 0), n - 1) AS p2,
-    least(greatest(n * 0.75 - 0.5, 0), n - 1) AS p3
-  FROM ranked
-),
-q AS (
-  SELECT {', '.join('pos.' + k.strip() for k in keys.split(','))}, pos.n,
-    min(CASE WHEN r.i = floor(p1) THEN r.v END) + (p1 - floor(p1)) * (min(CASE WHEN r.i = ceil(p1) THEN r.v END) - min(CASE WHEN r.i = floor(p1) THEN r.v END)) AS q1h,
-    min(CASE WHEN r.i = floor(p2) THEN r.v END) + (p2 - floor(p2)) * (min(CASE WHEN r.i = ceil(p2) THEN r.v END) - min(CASE WHEN r.i = floor(p2) THEN r.v END)) AS q2h,
-    min(CASE WHEN r.i = floor(p3) THEN r.v END) + (p3 - floor(p3)) * (min(CASE WHEN r.i = ceil(p3) THEN r.v END) - min(CASE WHEN r.i = floor(p3) THEN r.v END)) AS q3h
-  FROM pos JOIN ranked r USING ({keys})
-  GROUP BY ALL
+WITH g AS (SELECT {keys}, list_sort(list(v)) AS xs, count(*) AS n FROM ({source}) s0 GROUP BY {keys}),
+p AS (
+  SELECT *, least(greatest(n * 0.25 - 0.5, 0), n - 1) AS p1, least(greatest(n * 0.5 - 0.5, 0), n - 1) AS p2,
+         least(greatest(n * 0.75 - 0.5, 0), n - 1) AS p3
+  FROM g
 ),
+q AS (SELECT *, {at('p1')} AS q1h, {at('p2')} AS q2h, {at('p3')} AS q3h FROM p),
 w AS (
-  SELECT {', '.join('q.' + k.strip() for k in keys.split(','))}, q.n, q1h, q2h, q3h,
-    least(q1h, min(CASE WHEN s.v >= q1h - 1.5 * (q3h - q1h) THEN s.v END)) AS lwh,
-    greatest(q3h, max(CASE WHEN s.v <= q3h + 1.5 * (q3h - q1h) THEN s.v END)) AS uwh
-  FROM q JOIN src s USING ({keys})
-  GROUP BY ALL
+  SELECT *, least(q1h, list_min(list_filter(xs, lambda x: x >= q1h - 1.5 * (q3h - q1h)))) AS lwh,
+         greatest(q3h, list_max(list_filter(xs, lambda x: x <= q3h + 1.5 * (q3h - q1h)))) AS uwh
+  FROM q
 )
-SELECT {', '.join('w.' + k.strip() for k in keys.split(','))}, CAST(w.n AS BIGINT) AS n,
-  q1h / 100 AS q1, q2h / 100 AS median, q3h / 100 AS q3, lwh / 100 AS lower_whisker, uwh / 100 AS upper_whisker,
-  CAST(count(*) FILTER (WHERE s.v < lwh OR s.v > uwh) AS BIGINT) AS outlier_count
-FROM w JOIN src s USING ({keys})
-GROUP BY ALL
+SELECT {keys}, CAST(n AS BIGINT) AS n, q1h / 100 AS q1, q2h / 100 AS median, q3h / 100 AS q3,
+       lwh / 100 AS lower_whisker, uwh / 100 AS upper_whisker,
+       CAST(len(list_filter(xs, lambda x: x < lwh OR x > uwh)) AS BIGINT) AS outlier_count
+FROM w
 """
