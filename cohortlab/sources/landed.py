@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions import ids
 from cohortlab.functions.text import nullify_missing, to_double, to_whole
-from cohortlab.schema import LANDED_TEXT_FIELDS, POPULATIONS, TYPED_COLUMNS, WHOLE_FIELDS
+from cohortlab.schema import LANDED_COLUMNS, LANDED_TEXT_FIELDS, POPULATIONS, TYPED_COLUMNS, WHOLE_FIELDS
+from cohortlab.sources.csv import read_headed_csv
 
 ARRIVAL_ORDER: tuple[str, ...] = ("received_at", "source_file", "line_no")
 
@@ -24,6 +25,17 @@ def read_landed(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+def read_landed_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Landed rows from headed CSV files, fields picked by header name, typed.
+
+    Files may order their columns differently and carry extra ones. An empty
+    field reads as NULL, like a null in Parquet landings; `received_at` is
+    ISO-8601 text.
+    """
+    raw = read_headed_csv(spark, paths, LANDED_COLUMNS)
+    return typed_rows(raw)
+
+
 def typed_rows(landed: DataFrame) -> DataFrame:
     """Landed rows with missing tokens as NULL and numeric fields as numbers.
 
