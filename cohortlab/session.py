@@ -49,3 +49,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint folder for one run's outputs."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def local_path(uri: str) -> str:
+    """The local filesystem path of a `file:` URI, for code that uses Python's file functions."""
+    for scheme in ("file://", "file:"):
+        if uri.startswith(scheme):
+            return uri[len(scheme) :]
+    return uri
