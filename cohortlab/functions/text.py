@@ -42,6 +42,9 @@ MISSING_TOKENS: tuple[str, ...] = (
 # Infinities, thousands separators and unit suffixes do not match.
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# White space removed around numbers and ids: space, tab, line breaks, form feed.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
 # Largest magnitude accepted as a whole number (stays inside the bigint range).
 _WHOLE_LIMIT = 9.0e18
 
@@ -52,7 +55,7 @@ def as_column(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Removes leading and trailing white space (space, tab, line breaks)."""
-    return F.regexp_replace(as_column(c), r"^\s+|\s+$", "")
+    return F.btrim(as_column(c), F.lit(WHITE_SPACE))
 
 
 def nullify_missing(c: Column | str) -> Column:
@@ -66,20 +69,33 @@ def is_number_text(c: Column | str) -> Column:
     return as_column(c).rlike(NUMBER_PATTERN)
 
 
+def number_text(c: Column | str) -> Column:
+    """The number's text without surrounding white space, or NULL when it is not a number.
+
+    No missing token matches the number pattern, so missing values give NULL too.
+    """
+    col = as_column(c)
+    return F.when(is_number_text(col), strip_space(col))
+
+
+def finite(value: Column) -> Column:
+    """The double itself, or NULL when it is infinite."""
+    return F.when((value != F.lit(float("inf"))) & (value != F.lit(float("-inf"))), value)
+
+
+def whole(value: Column) -> Column:
+    """A double as bigint when it is whole and inside the bigint range, else NULL."""
+    return F.when((value == F.rint(value)) & (F.abs(value) <= F.lit(_WHOLE_LIMIT)), value.cast("long"))
+
+
 def to_double(c: Column | str) -> Column:
     """Text to double: NULL for missing tokens, junk and infinite results."""
-    col = nullify_missing(c)
-    value = strip_space(col).try_cast("double")
-    finite = (value != F.lit(float("inf"))) & (value != F.lit(float("-inf")))
-    return F.when(is_number_text(col) & finite, value)
+    return finite(number_text(c).try_cast("double"))
 
 
 def to_whole(c: Column | str) -> Column:
     """Text to bigint when it is a whole number, else NULL (57.0 gives 57, 61.5 NULL)."""
-    value = to_double(c)
-    return F.when(
-        (value == F.rint(value)) & (F.abs(value) <= F.lit(_WHOLE_LIMIT)), value.cast("long")
-    )
+    return whole(to_double(c))
 
 
 def is_fractional(c: Column | str) -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions import ids
-from cohortlab.functions.text import nullify_missing, to_double, to_whole
-from cohortlab.schema import LANDED_COLUMNS, LANDED_TEXT_FIELDS, POPULATIONS, TYPED_COLUMNS, WHOLE_FIELDS
+from cohortlab.functions.text import finite, nullify_missing, number_text, whole
+from cohortlab.schema import LANDED_COLUMNS, LANDED_TEXT_FIELDS, NUMERIC_FIELDS, POPULATIONS, TYPED_COLUMNS, WHOLE_FIELDS
 from cohortlab.sources.csv import read_headed_csv
 
 ARRIVAL_ORDER: tuple[str, ...] = ("received_at", "source_file", "line_no")
@@ -42,19 +42,28 @@ def typed_rows(landed: DataFrame) -> DataFrame:
     Columns are picked by name, so their order and any extra column (such as
     the free-text notes) do not matter. Ages and times are bigint when whole,
     counts are doubles; text that is not a number becomes NULL.
+
+    Typing runs in three projections (number text, double, final type) so
+    that each field's pattern match and cast run once per row; Catalyst does
+    not merge projections that would repeat such expressions.
     """
-    exprs: dict[str, Column] = {
-        "source_file": F.col("source_file").cast("string"),
-        "line_no": F.col("line_no").cast("long"),
-        "received_at": F.col("received_at").cast("timestamp"),
-    }
-    for name in LANDED_TEXT_FIELDS:
-        exprs[name] = nullify_missing(F.col(name).cast("string"))
+    text = landed.select(
+        F.col("source_file").cast("string").alias("source_file"),
+        F.col("line_no").cast("long").alias("line_no"),
+        F.col("received_at").cast("timestamp").alias("received_at"),
+        *[nullify_missing(F.col(c).cast("string")).alias(c) for c in LANDED_TEXT_FIELDS],
+        *[number_text(F.col(c).cast("string")).alias(c) for c in NUMERIC_FIELDS],
+    )
+    doubles = text.select(
+        *[c for c in text.columns if c not in NUMERIC_FIELDS],
+        *[F.col(c).try_cast("double").alias(c) for c in NUMERIC_FIELDS],
+    )
+    exprs: dict[str, Column] = {c: F.col(c) for c in doubles.columns}
     for name in WHOLE_FIELDS:
-        exprs[name] = to_whole(F.col(name).cast("string"))
+        exprs[name] = whole(finite(F.col(name)))
     for name in POPULATIONS:
-        exprs[name] = to_double(F.col(name).cast("string"))
-    return landed.select([exprs[c].alias(c) for c in TYPED_COLUMNS])
+        exprs[name] = finite(F.col(name))
+    return doubles.select([exprs[c].alias(c) for c in TYPED_COLUMNS])
 
 
 def with_ids(typed: DataFrame) -> DataFrame:
