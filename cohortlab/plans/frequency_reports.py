@@ -152,13 +152,15 @@ def summary_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population summaries for every combination of the six cohort attributes, ages 50 to 79.
 
     One pass groups by all six attributes at once, so any dashboard selection
-    of exact values reads a precomputed row instead of rescanning samples.
+    of exact values reads a precomputed row instead of rescanning samples. A
+    sample has exactly one row per population, so the row count of a group is
+    its number of distinct samples; no distinct aggregation is needed.
     """
     long = cohort_frequencies(read_model(spark, data_dir), co.DEFAULT_COHORT, COHORT_ATTRIBUTES)
     groups = [*COHORT_ATTRIBUTES, "population"]
     return (
         long.groupBy(*groups)
-        .agg(F.count_distinct("sample").alias("n_samples"), *summary_aggregates())
+        .agg(F.count("*").alias("n_samples"), *summary_aggregates())
         .select(*groups, F.col("n_samples").cast("long").alias("n_samples"), *summary_columns())
     )
 

@@ -29,7 +29,7 @@ _CSV_OPTIONS: dict[str, str] = {
 }
 
 # Widest header the by-name reader accepts; fields beyond it are ignored.
-MAX_CSV_COLUMNS = 256
+MAX_CSV_COLUMNS = 64
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -62,12 +62,16 @@ def read_headed_csv(spark: SparkSession, paths: Sequence[str] | str, columns: Se
             F.array(*[F.col(f"_c{i}") for i in range(MAX_CSV_COLUMNS)]).alias("_fields"),
         )
     )
-    # A file is read by one task in record order, so its header is the record
-    # with the smallest id among the file's records.
+    # A file is read by one task in record order, so its header is its record
+    # with the smallest id. That id comes from a hash aggregate of longs (one
+    # row per file after map-side combining); the header's fields are then
+    # fetched by joining on (file, record id). Both small tables are
+    # broadcast by Spark's size-checked join selection when they fit.
+    first = records.groupBy("_file").agg(F.min("_record").alias("_header_record"))
     headers = (
-        records.groupBy("_file")
-        .agg(F.min(F.struct("_record", "_fields")).alias("_h"))
-        .select("_file", F.col("_h._record").alias("_header_record"), F.col("_h._fields").alias("_names"))
+        records.withColumnRenamed("_record", "_header_record")
+        .join(first, ["_file", "_header_record"], "left_semi")
+        .select("_file", "_header_record", F.col("_fields").alias("_names"))
     )
     joined = records.join(headers, "_file").where(F.col("_record") != F.col("_header_record"))
     picked = []
