@@ -20,6 +20,20 @@ from cohortlab.sources.csv import read_headed_csv
 ARRIVAL_ORDER: tuple[str, ...] = ("received_at", "source_file", "line_no")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows over all task slots when the scan yields fewer partitions.
+
+    Typing landed text is CPU-bound per row. A large landing is read in many
+    splits and needs nothing; a small one packed in a single Parquet row group
+    would be typed by one task, so it is repartitioned round-robin (Spark
+    sorts rows before a round-robin split, so a retried task gets the same rows).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_landed(spark: SparkSession, *paths: str) -> DataFrame:
     """Scans landed rows stored as Parquet."""
     return spark.read.parquet(*paths)
@@ -47,7 +61,7 @@ def typed_rows(landed: DataFrame) -> DataFrame:
     that each field's pattern match and cast run once per row; Catalyst does
     not merge projections that would repeat such expressions.
     """
-    text = landed.select(
+    text = spread(landed.select(*[c for c in landed.columns if c in TYPED_COLUMNS])).select(
         F.col("source_file").cast("string").alias("source_file"),
         F.col("line_no").cast("long").alias("line_no"),
         F.col("received_at").cast("timestamp").alias("received_at"),
