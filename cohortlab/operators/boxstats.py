@@ -10,8 +10,9 @@ values in one task. Percentages are whole hundredths, so instead each group is
 reduced map-side to a histogram of (hundredths, count) rows: a group holds at
 most one row per distinct value (10,001 for percentages from 0 to 100) however
 many samples it has, so a hot study costs no more than a small one. Running
-counts over the histogram locate every order statistic; all window steps share
-the histogram's partitioning, so the histogram aggregate is the only shuffle.
+counts over the histogram locate every order statistic. Only histogram rows
+are shuffled: once to combine them, once more by group for the windows, which
+then all share that partitioning.
 All arithmetic is on hundredths, where interpolation at quarter positions and
 the 1.5 IQR fences are exact.
 """
@@ -137,7 +138,7 @@ def median_trend(long: DataFrame, keys: Sequence[str], time: str = "time_from_tr
 
 
 def trend_deltas(trend: DataFrame, keys: Sequence[str], time: str = "time_from_treatment_start") -> DataFrame:
-    """Change of the median since the previous present time point and since the first.
+    """Adds the change of the median since the previous present time point and since the first.
 
     A series has one row per time point, so each window partition is small.
     """
@@ -146,9 +147,7 @@ def trend_deltas(trend: DataFrame, keys: Sequence[str], time: str = "time_from_t
     previous = F.lag(median_h).over(series)
     first = F.first(median_h).over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return trend.select(
-        *keys,
-        time,
-        "median",
+        "*",
         ((median_h - previous) / 200).alias("step"),
         ((median_h - first) / 200).alias("since_first"),
     )

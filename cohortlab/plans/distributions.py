@@ -155,7 +155,8 @@ GROUP BY project_name, population, response, time_from_treatment_start
 
 def melanoma_trend_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each melanoma median since the previous time point and since the first."""
-    return boxstats.trend_deltas(median_trend(read_model(spark, data_dir)), TREND_KEYS)
+    deltas = boxstats.trend_deltas(median_trend(read_model(spark, data_dir)), TREND_KEYS)
+    return deltas.select(*TREND_KEYS, TIME, "median", "step", "since_first")
 
 
 _DELTAS = f"""
@@ -189,6 +190,30 @@ WHERE project_name = 'prj1' AND population = 'cd4_t_cell' AND response IN ('yes'
 """
 
 
+def cohort_trend_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median percentage of the default cohort per population, response and time point, with changes.
+
+    The dashboard's counterpart of the published trend analysis: studies and
+    conditions pooled, ages 50 to 79.
+    """
+    points = cohort_box_points(read_model(spark, data_dir))
+    trend = boxstats.median_trend(points, ("population", "response"))
+    deltas = boxstats.trend_deltas(trend, ("population", "response"))
+    return deltas.select("population", "response", TIME, "n", "median", "step", "since_first")
+
+
+COHORT_TREND_DELTAS_SQL = f"""
+SELECT population, response, time_from_treatment_start, n, median,
+       (median * 200 - lag(median * 200) OVER w) / 200 AS step,
+       (median * 200 - first_value(median * 200) OVER w) / 200 AS since_first
+FROM (
+  SELECT population, response, time_from_treatment_start, CAST(count(*) AS BIGINT) AS n, median(v) / 100 AS median
+  FROM ({_COHORT_V}) c GROUP BY population, response, time_from_treatment_start
+) t
+WINDOW w AS (PARTITION BY population, response ORDER BY time_from_treatment_start)
+"""
+
+
 def approx_melanoma_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate melanoma quartiles over time from mergeable quantile sketches; n exact."""
     return boxstats.approx_quartiles(condition_points(read_model(spark, data_dir)), OVER_TIME_KEYS)

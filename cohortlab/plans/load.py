@@ -31,6 +31,7 @@ from cohortlab.operators import resolve, validate
 from cohortlab.operators.cohort import samples_with_subjects
 from cohortlab.operators.frequencies import frequencies, with_total
 from cohortlab.plans.ingest import BUILD_PROJECTS_SQL, BUILD_SAMPLES_SQL, BUILD_SUBJECTS_SQL
+from cohortlab.plans.sqlparts import RANKED_VALID, TYPED_ROWS
 from cohortlab.schema import FREQUENCIES, POPULATIONS, SAMPLES, TABLE_KEYS
 from cohortlab.session import run_dir
 from cohortlab.sources import landed as landed_rows
@@ -177,6 +178,44 @@ def ignored_incoming_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_summary(landed: DataFrame, stored_samples: DataFrame) -> DataFrame:
+    """Per landed file: its rows, repeated lines, quarantined rows and the samples it adds.
+
+    A sample is added by the file holding its first valid row, when its id is
+    not stored yet. Every count is an aggregate that combines map-side, so a
+    file holding a large share of all rows is no harder than a small one.
+    """
+    prepared = landed_rows.prepared_rows(landed)
+    invalid = ~landed_rows.valid_only(prepared)
+    per_file = prepared.groupBy("source_file").agg(
+        F.min("received_at").alias("received_at"),
+        F.count("*").alias("rows"),
+        F.count_distinct("line_no").alias("_lines"),
+        F.sum(F.when(invalid, 1).otherwise(0)).alias("quarantined_rows"),
+    )
+    valid = prepared.where(landed_rows.valid_only(prepared))
+    added = (
+        resolve.first_sample_rows(valid)
+        .select("sample_id", "source_file")
+        .join(stored_samples.select("sample_id"), "sample_id", "left_anti")
+        .groupBy("source_file")
+        .agg(F.count("*").alias("new_samples"))
+    )
+    return per_file.join(added, "source_file", "left").select(
+        "source_file",
+        "received_at",
+        F.col("rows").cast("long").alias("rows"),
+        (F.col("rows") - F.col("_lines")).cast("long").alias("repeated_rows"),
+        F.col("quarantined_rows").cast("long").alias("quarantined_rows"),
+        F.coalesce(F.col("new_samples"), F.lit(0)).cast("long").alias("new_samples"),
+    )
+
+
+def landed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load monitoring per landed file: rows, repeated lines, quarantined rows, new samples."""
+    return file_summary(landed_table(spark, data_dir), read_model(spark, data_dir).samples)
+
+
 def export_model_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dumps the stored tables to headed CSV; returns the samples file read back."""
     csv_dir = f"{run_dir(spark, 'model-csv')}"
@@ -213,3 +252,22 @@ SELECT * FROM (
 """
 
 EXPORT_MODEL_CSV_SQL = "SELECT * FROM samples"
+
+LANDED_FILE_SUMMARY_SQL = f"""
+WITH t AS ({TYPED_ROWS}),
+f AS (
+  SELECT source_file, min(received_at) AS received_at, CAST(count(*) AS BIGINT) AS rows,
+         CAST(count(*) - count(DISTINCT line_no) AS BIGINT) AS repeated_rows,
+         CAST(count(*) FILTER (WHERE project_id IS NULL OR subject_id IS NULL OR sample_id IS NULL) AS BIGINT)
+           AS quarantined_rows
+  FROM t GROUP BY source_file
+),
+n AS (
+  SELECT source_file, count(*) AS new_samples FROM ({RANKED_VALID}) r
+  WHERE sample_rank = 1 AND sample_id NOT IN (SELECT sample_id FROM samples)
+  GROUP BY source_file
+)
+SELECT f.source_file, f.received_at, f.rows, f.repeated_rows, f.quarantined_rows,
+       CAST(coalesce(n.new_samples, 0) AS BIGINT) AS new_samples
+FROM f LEFT JOIN n ON f.source_file = n.source_file
+"""

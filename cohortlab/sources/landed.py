@@ -29,7 +29,7 @@ def spread(df: DataFrame) -> DataFrame:
     sorts rows before a round-robin split, so a retried task gets the same rows).
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 
