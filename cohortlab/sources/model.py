@@ -91,3 +91,31 @@ class ModelStore:
 
     def append(self, table: str, rows: DataFrame) -> None:
         conform(rows, table).write.mode("append").parquet(self.path(table))
+
+
+def save_bucketed_model(model: Model, database: str, buckets: int, location: str | None = None) -> None:
+    """Publishes the model as catalog tables, subjects and samples bucketed by subject_id.
+
+    Every analysis joins samples to subjects on subject_id. With both tables
+    bucketed and sorted by that key into the same number of buckets, Spark
+    joins them bucket by bucket with no shuffle and no sort; a reporting
+    snapshot written once serves every report that follows. The studies table
+    is small and is written as is.
+    """
+    spark = model.samples.sparkSession
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    conform(model.projects, "projects").write.mode("overwrite").saveAsTable(f"{database}.projects")
+    for table in ("subjects", "samples"):
+        (
+            conform(model.table(table), table)
+            .write.mode("overwrite")
+            .bucketBy(buckets, "subject_id")
+            .sortBy("subject_id")
+            .saveAsTable(f"{database}.{table}")
+        )
+
+
+def read_catalog_model(spark: SparkSession, database: str) -> Model:
+    """The model from catalog tables, such as a bucketed snapshot."""
+    return Model(*(spark.table(f"{database}.{name}") for name in TABLES))
