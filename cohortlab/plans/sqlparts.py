@@ -1,6 +1,6 @@
 """Fragments of DuckDB SQL that state the typing rules of landed rows.
 
-The reference SQL beside each query is an independent statement of what the
+The DuckDB SQL beside each query is an independent statement of what the
 query returns, run by DuckDB over the same tables in the tests. These helpers
 spell the shared rules (missing tokens, numbers, ids, rounding) once.
 """
