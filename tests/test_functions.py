@@ -75,6 +75,12 @@ def test_whole_numbers(spark, text, whole):
         (None, "prj", None),
         ("sbj99999999999999999999", "sbj", None),
         ("prj07", "prj", 7),
+        ("sbj+12", "sbj", 12),
+        ("sbj\t7", "sbj", 7),
+        ("sbjsbj3", "sbj", 3),
+        ("sbj9223372036854775807", "sbj", 9223372036854775807),
+        ("sbj9223372036854775808", "sbj", None),
+        ("sbj\uff11\uff12", "sbj", None),  # full-width digits are not ASCII digits
     ],
 )
 def test_parse_id(spark, name, prefix, expected):
