@@ -173,29 +173,33 @@ def facet_values(model: Model) -> DataFrame:
 
     A NULL response reads 'N/A'; a NULL in another facet is one NULL value.
     `sort_order` ranks values within a facet: times numerically, other values
-    by code point, NULL last. Values are made distinct (a map-side combined
-    aggregate) before ranking, so each facet's window holds distinct values only.
+    by code point, NULL last. Each table is scanned once: its facet columns
+    become (facet, value) rows, made distinct by an aggregate that combines
+    map-side, so each facet's ranking window holds distinct values only.
     """
-    subjects = model.subjects
-    facets = [
-        model.projects.select(F.lit("project").alias("facet"), F.col("project_name").alias("value"), F.lit(None).cast("long").alias("_num")),
-        subjects.select(F.lit("condition").alias("facet"), F.col("condition").alias("value"), F.lit(None).cast("long").alias("_num")),
-        subjects.select(F.lit("treatment").alias("facet"), F.col("treatment").alias("value"), F.lit(None).cast("long").alias("_num")),
-        subjects.select(
-            F.lit("response").alias("facet"),
-            F.coalesce(F.col("response"), F.lit(MISSING_LABEL)).alias("value"),
-            F.lit(None).cast("long").alias("_num"),
-        ),
-        subjects.select(F.lit("sex").alias("facet"), F.col("sex").alias("value"), F.lit(None).cast("long").alias("_num")),
-        model.samples.select(F.lit("sample_type").alias("facet"), F.col("sample_type").alias("value"), F.lit(None).cast("long").alias("_num")),
-        model.samples.select(
-            F.lit("time").alias("facet"),
-            F.col("time_from_treatment_start").cast("string").alias("value"),
-            F.col("time_from_treatment_start").alias("_num"),
+
+    def facet(name: str, value: Column, number: Column | None = None) -> Column:
+        return F.struct(
+            F.lit(name).alias("facet"),
+            value.cast("string").alias("value"),
+            (number if number is not None else F.lit(None)).cast("long").alias("_num"),
+        )
+
+    time = F.col("time_from_treatment_start")
+    per_table = [
+        model.projects.select(F.inline(F.array(facet("project", F.col("project_name"))))),
+        model.subjects.select(
+            F.inline(
+                F.array(
+                    facet("condition", F.col("condition")),
+                    facet("treatment", F.col("treatment")),
+                    facet("response", F.coalesce(F.col("response"), F.lit(MISSING_LABEL))),
+                    facet("sex", F.col("sex")),
+                )
+            )
         ),
+        model.samples.select(F.inline(F.array(facet("sample_type", F.col("sample_type")), facet("time", time, time)))),
     ]
-    distinct = reduce(DataFrame.unionByName, facets).distinct()
-    order = Window.partitionBy("facet").orderBy(
-        F.col("_num").asc_nulls_last(), F.col("value").asc_nulls_last()
-    )
+    distinct = reduce(DataFrame.unionByName, per_table).distinct()
+    order = Window.partitionBy("facet").orderBy(F.col("_num").asc_nulls_last(), F.col("value").asc_nulls_last())
     return distinct.select("facet", "value", F.row_number().over(order).cast("long").alias("sort_order"))

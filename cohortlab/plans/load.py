@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import resolve, validate
-from cohortlab.operators.cohort import samples_with_subjects
 from cohortlab.operators.frequencies import frequencies, with_total
 from cohortlab.plans.ingest import BUILD_PROJECTS_SQL, BUILD_SAMPLES_SQL, BUILD_SUBJECTS_SQL
 from cohortlab.plans.sqlparts import RANKED_VALID, TYPED_ROWS
@@ -62,10 +61,21 @@ class LoadOutputs:
     frequencies: str | None = None
 
 
+def keys_present(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """The keys of `small` that also occur in `large`.
+
+    `large` (a stored table) is only probed: the join builds its hash table
+    from the small side (a load's batch), so the stored key column is
+    scanned in place rather than shuffled or broadcast.
+    """
+    return large.select(key).join(small.select(key).distinct(), key, "left_semi")
+
+
 def new_rows(valid: DataFrame, stored: DataFrame, table: str) -> DataFrame:
     """Resolved rows of `table` whose key is not stored yet."""
     key = TABLE_KEYS[table]
-    return _BUILDERS[table](valid).join(stored.select(key), key, "left_anti")
+    built = _BUILDERS[table](valid)
+    return built.join(keys_present(stored, built, key), key, "left_anti")
 
 
 def export_model_csv_files(model: Model, csv_dir: str) -> None:
@@ -88,13 +98,16 @@ def affected_samples(model: Model, valid: DataFrame) -> DataFrame:
 
 
 def append_new_frequencies(spark: SparkSession, model: Model, candidates: DataFrame, path: str) -> None:
-    """Appends the frequency rows of candidate samples that have a subject and no rows yet."""
-    existing = spark.read.schema(FREQUENCIES).parquet(path).select(F.col("sample").alias("sample_id")).distinct()
-    fresh = candidates.join(existing, "sample_id", "left_anti")
-    wide = with_total(
-        samples_with_subjects(model).join(fresh, "sample_id", "left_semi").withColumnRenamed("sample_id", "sample")
-    )
-    frequencies(wide).write.mode("append").parquet(path)
+    """Appends the frequency rows of candidate samples that have a subject and no rows yet.
+
+    Every join probes a stored table with the (small) candidates, so neither
+    the frequency table nor the model is shuffled.
+    """
+    table = spark.read.schema(FREQUENCIES).parquet(path).select(F.col("sample").alias("sample_id"))
+    fresh = candidates.join(keys_present(table, candidates, "sample_id"), "sample_id", "left_anti")
+    chosen = model.samples.join(fresh, "sample_id", "left_semi")
+    with_subject = chosen.join(keys_present(model.subjects, chosen, "subject_id"), "subject_id", "left_semi")
+    frequencies(with_total(with_subject.withColumnRenamed("sample_id", "sample"))).write.mode("append").parquet(path)
 
 
 def load_landed(
