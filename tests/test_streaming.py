@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from cohortlab.plans.load import LoadOutputs, load_landed
 from cohortlab.schema import LANDED
 from cohortlab.session import local_path, run_dir
@@ -36,7 +38,8 @@ def _land(spark, landing: str, index: int) -> None:
         os.utime(os.path.join(local_path(landing), f"part{index}", name), (1_700_000_000 + index, 1_700_000_000 + index))
 
 
-def test_stream_equals_batch_load_after_restart(spark):
+@pytest.mark.parametrize("files_per_batch", [1, 4])
+def test_stream_equals_batch_load_after_restart(spark, files_per_batch):
     root = run_dir(spark, "stream-test")
     landing = f"{root}/landing"
     store = ModelStore(spark, f"{root}/stream")
@@ -44,7 +47,12 @@ def test_stream_equals_batch_load_after_restart(spark):
 
     def run():
         query = start_stream_load(
-            spark, f"{landing}/*/*.parquet", store, f"{root}/checkpoint", f"{root}/quarantine", max_files_per_trigger=1
+            spark,
+            f"{landing}/*/*.parquet",
+            store,
+            f"{root}/checkpoint",
+            f"{root}/quarantine",
+            max_files_per_trigger=files_per_batch,
         )
         query.awaitTermination()
 
