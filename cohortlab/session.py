@@ -18,9 +18,15 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the recommended settings; extra settings override them."""
-    builder = SparkSession.builder.master(master).appName("cohortlab")
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+    """A session with the recommended settings; extra settings override them.
+
+    With `master=None` the master comes from the launcher (spark-submit on a
+    cluster) rather than being set here.
+    """
+    builder = SparkSession.builder.appName("cohortlab")
+    if master:
+        builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
