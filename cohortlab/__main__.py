@@ -74,8 +74,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     store = _store(spark, args)
+    store.ensure()
     if args.command == "load":
-        store.ensure()
         landed = read_landed_csv(spark, args.landing) if args.landing.endswith(".csv") else read_landed(spark, args.landing)
         load_landed(spark, landed, store, LoadOutputs(quarantine=args.quarantine, csv_dir=args.csv))
     elif args.command == "batch-report":
