@@ -63,6 +63,23 @@ def page(long: DataFrame, number: int, size: int = DEFAULT_PAGE_SIZE) -> DataFra
     return numbered.select(F.col("row_number").cast("long").alias("row_number"), *FREQUENCY_COLUMNS)
 
 
+def page_after(long: DataFrame, after: tuple[int, str] | None = None, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """The `size` rows that follow the key `after` = (sample, population) in display order.
+
+    Browsing page by page from the previous page's last key keeps each task's
+    top-k at `size` rows however deep the page, and the condition on `sample`
+    reaches the samples scan as a pushed filter.
+    """
+    rows = long
+    if after is not None:
+        sample, population = after
+        rows = rows.where(
+            (F.col("sample") > F.lit(sample))
+            | ((F.col("sample") == F.lit(sample)) & (F.col("population") > F.lit(population)))
+        )
+    return rows.orderBy(*DISPLAY_ORDER).limit(size).select(*FREQUENCY_COLUMNS)
+
+
 def page_info(long: DataFrame, number: int, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One row of paging figures: rows, page size, pages, page and its row range."""
     rows = F.col("row_count")

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortlab.operators.frequencies import frequencies, page, page_info, with_total
+from cohortlab.operators.frequencies import frequencies, page, page_after, page_info, with_total
 from cohortlab.operators.summary import population_summary
 from cohortlab.schema import POPULATIONS
 
@@ -36,6 +36,16 @@ def test_pages_concatenate_to_display_order(spark):
     assert page(long, 3).count() == 0
 
 
+def test_keyset_pages_follow_numbered_pages(spark):
+    long = _long(spark, 105)
+    first = page_after(long, None, 40).collect()
+    second = page_after(long, (first[-1].sample, first[-1].population), 40).collect()
+    numbered = page(long, 2, 40).collect()
+    assert [tuple(r)[1:] for r in numbered] == [tuple(r) for r in second]
+    last = page_after(long, (second[-1].sample, second[-1].population), 40).collect()
+    assert len(last) == 25
+
+
 counts = st.one_of(st.none(), st.integers(min_value=0, max_value=50000).map(float))
 
 
