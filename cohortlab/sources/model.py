@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.schema import TABLE_SCHEMAS
+from cohortlab.schema import TABLE_KEYS, TABLE_SCHEMAS
 
 TABLES: tuple[str, ...] = ("projects", "subjects", "samples")
 
@@ -93,6 +93,30 @@ class ModelStore:
         conform(rows, table).write.mode("append").parquet(self.path(table))
 
 
+def compact_store(store: ModelStore, new_root: str, rows_per_file: int = 5_000_000) -> ModelStore:
+    """Writes the store's tables, snapshot and appended files alike, into fewer files under `new_root`.
+
+    Every load and micro-batch appends part files, so a long-lived store
+    gathers many small files. Compaction rewrites each table range-partitioned
+    and sorted by its key, at most `rows_per_file` rows per file, and returns a
+    store over the new root. The old folders are left in place for the
+    operator to retire once readers have switched.
+    """
+    spark = store.spark
+    compacted = ModelStore(spark, new_root.rstrip("/"))
+    for table in TABLES:
+        rows = store.read(table)
+        key = TABLE_KEYS[table]
+        (
+            rows.repartitionByRange(key)
+            .sortWithinPartitions(key)
+            .write.mode("overwrite")
+            .option("maxRecordsPerFile", rows_per_file)
+            .parquet(compacted.path(table))
+        )
+    return compacted
+
+
 def save_bucketed_model(model: Model, database: str, buckets: int, location: str | None = None) -> None:
     """Publishes the model as catalog tables, subjects and samples bucketed by subject_id.
 

@@ -10,7 +10,7 @@ import pytest
 from cohortlab.plans.load import LoadOutputs, load_landed
 from cohortlab.schema import LANDED
 from cohortlab.session import local_path, run_dir
-from cohortlab.sources.model import ModelStore
+from cohortlab.sources.model import ModelStore, compact_store
 from cohortlab.streaming.stream_load import read_quarantine, start_stream_load
 
 
@@ -75,3 +75,14 @@ def test_stream_equals_batch_load_after_restart(spark, files_per_batch):
     assert samples[2].b_cell == 20.0 and samples[2].sample_name == "sample2"
     assert {r.subject_id: r.response for r in store.read("subjects").collect()}[1] == "yes"
     assert [(r.subject, r.reason) for r in read_quarantine(spark, f"{root}/quarantine").collect()] == [("sbjX", "subject")]
+
+
+def test_compaction_keeps_every_row(spark):
+    root = run_dir(spark, "compact-test")
+    store = ModelStore(spark, f"{root}/store")
+    store.ensure()
+    for i in range(len(FILES)):
+        load_landed(spark, spark.createDataFrame(FILES[i], LANDED), store, LoadOutputs(quarantine=f"{root}/q{i}"))
+    compacted = compact_store(store, f"{root}/compacted")
+    for table in ("projects", "subjects", "samples"):
+        assert sorted(compacted.read(table).collect()) == sorted(store.read(table).collect()), table
