@@ -1,4 +1,4 @@
-"""The streaming load over small made-up landing files, with a stop and a restart."""
+"""The streaming load over small made-up landing files, with a stop and a restart, and compaction."""
 
 from __future__ import annotations
 
