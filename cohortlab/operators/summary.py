@@ -71,3 +71,44 @@ def subset_mean(wide: DataFrame, population: str) -> DataFrame:
         F.col("sample_count").cast("long").alias("sample_count"),
         F.when(F.col("_n") > 0, ratio_round2(F.col("_s"), F.col("_n"))).alias(f"avg_{population}"),
     )
+
+
+def merged_summary_aggregates() -> list[Column]:
+    """Merges partial rows of `summary_aggregates` exactly: sums add, extremes combine."""
+    return [
+        F.sum("_count_sum").alias("_count_sum"),
+        F.sum("_count_n").alias("_count_n"),
+        F.sum("_h_sum").alias("_h_sum"),
+        F.sum("_h_sq").alias("_h_sq"),
+        F.sum("_h_n").alias("_h_n"),
+        F.min("_h_min").alias("_h_min"),
+        F.max("_h_max").alias("_h_max"),
+    ]
+
+
+def summary_cube(long: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Population summaries for every selection of exact values or "All" over `attributes`.
+
+    The rows are first reduced to one partial row per exact combination and
+    population (the only pass over the data); the selections with "All" are
+    then merged from those few partial rows with grouping sets, so the data is
+    never expanded. `all_mask` marks the attributes taken as "All": bit
+    2^(k-1-i) for the i-th of k attributes, so 0 is an exact combination.
+    A NULL attribute value is a group of its own where the bit is not set.
+    """
+    attributes = list(attributes)
+    partial = long.groupBy(*attributes, "population").agg(F.count("*").alias("_samples"), *summary_aggregates())
+    sets = [
+        [a for i, a in enumerate(attributes) if not mask >> (len(attributes) - 1 - i) & 1] + ["population"]
+        for mask in range(2 ** len(attributes))
+    ]
+    mask = sum(
+        (F.grouping(a).cast("long") * F.lit(2 ** (len(attributes) - 1 - i)) for i, a in enumerate(attributes)),
+        F.lit(0).cast("long"),
+    )
+    merged = partial.groupingSets(sets, *attributes, "population").agg(
+        mask.alias("all_mask"), F.sum("_samples").alias("n_samples"), *merged_summary_aggregates()
+    )
+    return merged.select(
+        "all_mask", *attributes, "population", F.col("n_samples").cast("long").alias("n_samples"), *summary_columns()
+    )

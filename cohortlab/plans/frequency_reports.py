@@ -14,6 +14,7 @@ from cohortlab.operators import cohort as co
 from cohortlab.operators.frequencies import DISPLAY_ORDER, frequencies, page, page_info, with_total
 from cohortlab.operators.summary import population_summary as summarize
 from cohortlab.operators.summary import summary_aggregates, summary_columns
+from cohortlab.operators.summary import summary_cube as merge_selections
 from cohortlab.plans.cohorts import README_SUBSET, _README_WHERE
 from cohortlab.plans.sqlparts import FREQUENCY_ROWS, long_rows, summary_select
 from cohortlab.schema import FREQUENCIES, FREQUENCY_COLUMNS
@@ -168,3 +169,36 @@ def summary_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 SUMMARY_PER_COHORT_SQL = f"WITH f AS ({long_rows(_DEFAULT_WHERE, ', '.join(COHORT_ATTRIBUTES))}) " + summary_select(
     ", ".join([*COHORT_ATTRIBUTES, "population"]), "CAST(count(DISTINCT sample) AS BIGINT) AS n_samples"
 )
+
+
+def summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population summaries for every dashboard selection of the six attributes, ages 50 to 79.
+
+    Each attribute is either one exact value or "All" (`all_mask` bits, the
+    first attribute the highest); any such selection reads one precomputed row.
+    """
+    long = cohort_frequencies(read_model(spark, data_dir), co.DEFAULT_COHORT, COHORT_ATTRIBUTES)
+    return merge_selections(long, COHORT_ATTRIBUTES)
+
+
+def _cube_sql() -> str:
+    h = "CAST(round_even(percentage * 100, 0) AS BIGINT)"
+    attrs = ", ".join(COHORT_ATTRIBUTES)
+    mask = " + ".join(f"GROUPING({a}) * {2 ** (len(COHORT_ATTRIBUTES) - 1 - i)}" for i, a in enumerate(COHORT_ATTRIBUTES))
+    return f"""
+WITH f AS ({long_rows(_DEFAULT_WHERE, attrs)})
+SELECT CAST({mask} AS BIGINT) AS all_mask, {attrs}, population,
+  CAST(count(*) AS BIGINT) AS n_samples,
+  round_even(CAST(sum(CAST(count AS DECIMAL(38,6))) AS DOUBLE) * 100 / count(count), 0) / 100 AS avg_count,
+  round_even(CAST(sum({h}) AS DOUBLE) / count({h}), 0) / 100 AS mean_pct,
+  CASE WHEN count({h}) > 1 THEN round_even(sqrt(greatest(
+      CAST(CAST(count({h}) AS HUGEINT) * sum(CAST({h} AS HUGEINT) * {h}) - CAST(sum({h}) AS HUGEINT) * sum({h}) AS DOUBLE)
+      / (CAST(count({h}) AS DOUBLE) * (count({h}) - 1)), 0)), 0) / 100 END AS std_pct,
+  min({h}) / 100.0 AS min_pct,
+  max({h}) / 100.0 AS max_pct
+FROM f
+GROUP BY population, CUBE({attrs})
+"""
+
+
+SUMMARY_CUBE_SQL = _cube_sql()
