@@ -78,3 +78,24 @@ def test_summary_does_not_depend_on_partitioning(spark):
 def test_summary_of_nothing_is_empty(spark):
     wide = spark.createDataFrame([], WIDE)
     assert population_summary(frequencies(with_total(wide))).count() == 0
+
+
+def test_summary_cube_merges_exactly(spark):
+    from cohortlab.operators.summary import summary_cube
+
+    rows = [
+        (i, c, t, float(i % 11 + 1), float(i % 7), float(i % 5 + 2), float(i % 3), float(i % 13))
+        for i, (c, t) in enumerate([("melanoma", "a"), ("melanoma", "b"), ("healthy", None), (None, "a")] * 25)
+    ]
+    schema = "sample long, condition string, treatment string, " + WIDE.split(", ", 1)[1]
+    long = frequencies(with_total(spark.createDataFrame(rows, schema)), ("condition", "treatment"))
+    cube = summary_cube(long, ["condition", "treatment"])
+    stats = ["avg_count", "mean_pct", "std_pct", "min_pct", "max_pct"]
+
+    everything = {r.population: tuple(r[s] for s in stats) for r in cube.where("all_mask = 3").collect()}
+    assert everything == {r.population: tuple(r[s] for s in stats) for r in population_summary(long).collect()}
+
+    exact = {(r.condition, r.treatment, r.population): tuple(r[s] for s in stats) for r in cube.where("all_mask = 0").collect()}
+    per_group = population_summary(long, ["condition", "treatment"]).collect()
+    assert exact == {(r.condition, r.treatment, r.population): tuple(r[s] for s in stats) for r in per_group}
+    assert cube.where("all_mask = 1").select("treatment").distinct().first()[0] is None
