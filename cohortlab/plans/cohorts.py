@@ -54,12 +54,12 @@ def cohort_by_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cohort(spark, data_dir, README_SUBSET)
 
 
-_README_WHERE = (
+README_SUBSET_WHERE = (
     "condition = 'melanoma' AND treatment = 'miraclib' AND response = 'yes' AND sample_type = 'PBMC' "
     "AND time_from_treatment_start = 0 AND sex = 'M' AND age BETWEEN 50 AND 79"
 )
 
-COHORT_BY_ATTRIBUTES_SQL = f"SELECT {_COHORT_SELECT} FROM ({DENORMALIZED}) d WHERE {_README_WHERE}"
+COHORT_BY_ATTRIBUTES_SQL = f"SELECT {_COHORT_SELECT} FROM ({DENORMALIZED}) d WHERE {README_SUBSET_WHERE}"
 
 
 def cohort_by_projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,5 +187,5 @@ README_SUBSET_MEAN_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS sample_count,
        CASE WHEN count(b_cell) > 0 THEN
          round_even(CAST(sum(CAST(b_cell AS DECIMAL(38,6))) AS DOUBLE) * 100 / count(b_cell), 0) / 100 END AS avg_b_cell
-FROM ({DENORMALIZED}) d WHERE {_README_WHERE}
+FROM ({DENORMALIZED}) d WHERE {README_SUBSET_WHERE}
 """

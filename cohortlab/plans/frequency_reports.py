@@ -15,7 +15,7 @@ from cohortlab.operators.frequencies import DISPLAY_ORDER, frequencies, page, pa
 from cohortlab.operators.summary import population_summary as summarize
 from cohortlab.operators.summary import summary_aggregates, summary_columns
 from cohortlab.operators.summary import summary_cube as merge_selections
-from cohortlab.plans.cohorts import README_SUBSET, _README_WHERE
+from cohortlab.plans.cohorts import README_SUBSET, README_SUBSET_WHERE
 from cohortlab.plans.sqlparts import FREQUENCY_ROWS, long_rows, summary_select
 from cohortlab.schema import FREQUENCIES, FREQUENCY_COLUMNS
 from cohortlab.session import run_dir
@@ -146,7 +146,7 @@ def readme_subset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(cohort_frequencies(read_model(spark, data_dir), README_SUBSET))
 
 
-README_SUBSET_SUMMARY_SQL = f"WITH f AS ({long_rows(_README_WHERE)}) {summary_select('population')}"
+README_SUBSET_SUMMARY_SQL = f"WITH f AS ({long_rows(README_SUBSET_WHERE)}) {summary_select('population')}"
 
 
 def summary_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,10 +78,12 @@ class ModelStore:
         return f"{self.root}/{table}"
 
     def ensure(self) -> None:
-        """Creates the table folders, empty, so they can be read before any load."""
+        """Creates any missing table folder, empty, so every table can be read before a load."""
         for table in TABLES:
-            empty = self.spark.createDataFrame([], TABLE_SCHEMAS[table])
-            empty.write.mode("append").parquet(self.path(table))
+            try:
+                self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+            except AnalysisException:
+                self.spark.createDataFrame([], TABLE_SCHEMAS[table]).write.mode("append").parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
         paths = list(self.snapshot.get(table, ())) + [self.path(table)]
