@@ -63,8 +63,8 @@ def typed_rows(landed: DataFrame) -> DataFrame:
     """
     text = spread(landed.select(*[c for c in landed.columns if c in TYPED_COLUMNS])).select(
         F.col("source_file").cast("string").alias("source_file"),
-        F.col("line_no").cast("long").alias("line_no"),
-        F.col("received_at").cast("timestamp").alias("received_at"),
+        F.col("line_no").try_cast("long").alias("line_no"),
+        F.col("received_at").try_cast("timestamp").alias("received_at"),
         *[nullify_missing(F.col(c).cast("string")).alias(c) for c in LANDED_TEXT_FIELDS],
         *[number_text(F.col(c).cast("string")).alias(c) for c in NUMERIC_FIELDS],
     )
