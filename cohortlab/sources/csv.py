@@ -48,7 +48,9 @@ def read_headed_csv(spark: SparkSession, paths: Sequence[str] | str, columns: Se
 
     Each file may order its columns differently and carry extra ones; a column
     a file lacks is NULL. An empty field reads as NULL. The result also has
-    `_file`, the path of the file each row came from.
+    `_file` (the file's path), `_line` (the record's position in its file, the
+    header being 1; a record spanning several lines counts once) and
+    `_modified` (the file's modification time).
     """
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(MAX_CSV_COLUMNS)])
     options = dict(_CSV_OPTIONS, header="false", mode="PERMISSIVE")
@@ -58,6 +60,7 @@ def read_headed_csv(spark: SparkSession, paths: Sequence[str] | str, columns: Se
         .csv(list(paths) if not isinstance(paths, str) else paths)
         .select(
             F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_modification_time").alias("_modified"),
             F.monotonically_increasing_id().alias("_record"),
             F.array(*[F.col(f"_c{i}") for i in range(MAX_CSV_COLUMNS)]).alias("_fields"),
         )
@@ -78,4 +81,5 @@ def read_headed_csv(spark: SparkSession, paths: Sequence[str] | str, columns: Se
     for name in columns:
         position = F.array_position(F.col("_names"), F.lit(name))
         picked.append(F.when(position > 0, F.element_at(F.col("_fields"), position.cast("int"))).alias(name))
-    return joined.select("_file", *picked)
+    line = (F.col("_record") - F.col("_header_record") + 1).alias("_line")
+    return joined.select("_file", line, "_modified", *picked)

@@ -44,10 +44,18 @@ def read_landed_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Files may order their columns differently and carry extra ones. An empty
     field reads as NULL, like a null in Parquet landings; `received_at` is
-    ISO-8601 text.
+    ISO-8601 text. A plain lab file without landing columns gets them from the
+    file itself: its path, each record's line in the file and the file's
+    modification time, so rows keep their file order.
     """
     raw = read_headed_csv(spark, paths, LANDED_COLUMNS)
-    return typed_rows(raw)
+    landed = raw.select(
+        F.coalesce(F.col("source_file"), F.col("_file")).alias("source_file"),
+        F.coalesce(F.col("line_no").try_cast("long"), F.col("_line")).alias("line_no"),
+        F.coalesce(F.col("received_at").try_cast("timestamp"), F.col("_modified")).alias("received_at"),
+        *[c for c in LANDED_COLUMNS if c not in ("source_file", "line_no", "received_at")],
+    )
+    return typed_rows(landed)
 
 
 def typed_rows(landed: DataFrame) -> DataFrame:

@@ -149,3 +149,20 @@ def test_bad_names_are_quarantined_before_any_write(spark):
     quarantined = spark.read.parquet(outputs.quarantine).collect()
     assert [(r.subject, r.sample, r.reason) for r in quarantined] == [("sbjX", None, "subject")]
     assert store.read("samples").count() == 8
+
+
+def test_plain_lab_file_loads_in_file_order(spark):
+    # The same made-up lines as a plain lab file: no landing columns at all.
+    root = run_dir(spark, "edge-plain")
+    folder = os.path.join(local_path(root), "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "cell-count.csv"), "w", encoding="utf-8") as f:
+        f.write(HEADER + "\n" + "\n".join(LINES) + "\n")
+    store = ModelStore(spark, f"{root}/model")
+    store.ensure()
+    load_landed(spark, read_landed_csv(spark, folder), store, LoadOutputs(quarantine=f"{root}/quarantine"))
+    assert [store.read(t).count() for t in ("projects", "subjects", "samples")] == [3, 6, 8]
+    subjects = {r.subject_id: r for r in store.read("subjects").collect()}
+    samples = {r.sample_id: r for r in store.read("samples").collect()}
+    assert subjects[2].response == "no"
+    assert samples[1].b_cell == 100 and samples[1].sample_name == "sample001"
