@@ -103,16 +103,22 @@ def sample_id_conflicts(valid: DataFrame) -> DataFrame:
     """Sample ids whose valid rows disagree: number of versions and the winning line.
 
     A version is a distinct content of the typed fields; NULL equals NULL and
-    text is compared exactly.
+    text is compared exactly. One aggregate over the rows gives both the
+    number of versions and the winner.
     """
-    versions = valid.select("sample_id", F.struct(*VERSION_FIELDS).alias("_v")).distinct()
-    counts = versions.groupBy("sample_id").agg(F.count("*").alias("versions")).where(F.col("versions") >= 2)
-    winners = valid.groupBy("sample_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_w"))
-    return counts.join(winners, "sample_id").select(
-        "sample_id",
-        "versions",
-        F.col("_w.source_file").alias("winner_file"),
-        F.col("_w.line_no").alias("winner_line"),
+    return (
+        valid.groupBy("sample_id")
+        .agg(
+            F.count_distinct(F.struct(*VERSION_FIELDS)).alias("versions"),
+            F.min(F.struct(*ARRIVAL_ORDER)).alias("_w"),
+        )
+        .where(F.col("versions") >= 2)
+        .select(
+            "sample_id",
+            F.col("versions").cast("long").alias("versions"),
+            F.col("_w.source_file").alias("winner_file"),
+            F.col("_w.line_no").alias("winner_line"),
+        )
     )
 
 
