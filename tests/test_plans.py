@@ -61,3 +61,10 @@ def test_first_row_uses_aggregation_not_window(spark, sf_small):
     plan = _plan(ingest.build_projects(spark, sf_small))
     assert "Aggregate" in plan
     assert "Window" not in plan
+
+
+def test_responder_subtotals_do_not_rescan(spark, sf_small):
+    plan = _plan(responder_reports.cohort_responder_counts(spark, sf_small))
+    assert plan.count("samples.parquet") == 1
+    approx = _plan(responder_reports.approx_cohort_subject_counts(spark, sf_small))
+    assert approx.count("samples.parquet") == 1
