@@ -117,6 +117,8 @@ def box_outliers(
 ) -> DataFrame:
     """The rows outside their group's whiskers, with `columns`.
 
+    The input is read twice, once for the group statistics and once to pick
+    the rows; persist it when it is costly to recompute (the whole jobs do).
     The statistics have one row per group, far fewer than the rows, so the
     join is planned as a broadcast when they fit Spark's size threshold.
     """

@@ -66,7 +66,9 @@ def keys_present(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
 
     `large` (a stored table) is only probed: the join builds its hash table
     from the small side (a load's batch), so the stored key column is
-    scanned in place rather than shuffled or broadcast.
+    scanned in place rather than shuffled or broadcast. The batch is read
+    twice, for its keys and for its rows; it is small next to the store, and
+    `load_landed` reads it from a persisted copy.
     """
     return large.select(key).join(small.select(key).distinct(), key, "left_semi")
 
@@ -196,7 +198,9 @@ def file_summary(landed: DataFrame, stored_samples: DataFrame) -> DataFrame:
 
     A sample is added by the file holding its first valid row, when its id is
     not stored yet. Every count is an aggregate that combines map-side, so a
-    file holding a large share of all rows is no harder than a small one.
+    file holding a large share of all rows is no harder than a small one. The
+    landing is read twice: per-row counts by file, then the first row of each
+    sample.
     """
     prepared = landed_rows.prepared_rows(landed)
     invalid = ~landed_rows.valid_only(prepared)
