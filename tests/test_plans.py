@@ -35,10 +35,19 @@ def test_no_python_in_plan(spark, sf_small, job):
         assert operator not in plan
 
 
-def test_cohort_filter_reaches_subject_scan(spark, sf_small):
+def test_cohort_filter_reaches_the_scans(spark, sf_small):
     plan = _plan(cohorts.cohort_by_attributes(spark, sf_small))
-    assert "PushedFilters: [IsNotNull(condition), IsNotNull(treatment)" in plan or "EqualTo(condition,melanoma)" in plan
-    assert "EqualTo(sample_type,PBMC)" in plan
+    for pushed in (
+        "EqualTo(condition,melanoma)",
+        "EqualTo(treatment,miraclib)",
+        "EqualTo(response,yes)",
+        "EqualTo(sex,M)",
+        "GreaterThanOrEqual(age,50)",
+        "LessThanOrEqual(age,79)",
+        "EqualTo(sample_type,PBMC)",
+        "EqualTo(time_from_treatment_start,0)",
+    ):
+        assert pushed in plan, pushed
 
 
 def test_scans_read_only_needed_columns(spark, sf_small):
