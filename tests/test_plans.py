@@ -10,10 +10,10 @@ import pytest
 from cohortlab.plans import cohorts, distributions, frequency_reports, ingest, responder_reports
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "simple") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain()
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -36,7 +36,7 @@ def test_no_python_in_plan(spark, sf_small, job):
 
 
 def test_cohort_filter_reaches_the_scans(spark, sf_small):
-    plan = _plan(cohorts.cohort_by_attributes(spark, sf_small))
+    plan = _plan(cohorts.cohort_by_attributes(spark, sf_small), "formatted")
     for pushed in (
         "EqualTo(condition,melanoma)",
         "EqualTo(treatment,miraclib)",
