@@ -116,3 +116,19 @@ def test_responder_subtotals_and_orders(spark):
     first = rs.comparison(rs.cohort_responder_counts(model), total_first=True, responses=rs.CHART_RESPONSES)
     orders = {(r.project_name, r.response): r.study_order for r in first.collect()}
     assert orders == {("All Studies", "yes"): 1, ("prj1", "yes"): 3}
+
+
+def test_subtotals_equal_the_sum_of_their_studies(spark, sf_small):
+    from collections import defaultdict
+
+    from cohortlab.sources.model import read_model
+
+    rows = rs.condition_responder_counts(read_model(spark, sf_small), None).collect()
+    studies: dict = defaultdict(int)
+    totals = {}
+    for r in rows:
+        if r.project_name == "All Studies":
+            totals[(r.condition, r.response)] = r.subject_count
+        else:
+            studies[(r.condition, r.response)] += r.subject_count
+    assert totals == {k: v for k, v in studies.items() if k[1] is not None}
