@@ -39,14 +39,17 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    Where the session names none (a local session, a test), a fresh local
-    folder is created and registered as the checkpoint folder.
+    A local session that names none (a laptop, a test) gets a fresh local
+    folder registered as its checkpoint folder. A cluster session must name a
+    shared one: a machine-local folder would not be visible to every executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
             current = tempfile.mkdtemp(prefix="cohortlab-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
