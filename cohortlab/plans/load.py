@@ -20,6 +20,7 @@ rows still missing, and a third run appends nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,7 +36,7 @@ from cohortlab.schema import FREQUENCIES, POPULATIONS, SAMPLES, TABLE_KEYS
 from cohortlab.session import run_dir
 from cohortlab.sources import landed as landed_rows
 from cohortlab.sources.csv import read_csv, write_csv
-from cohortlab.sources.model import TABLES, Model, ModelStore, conform, read_model
+from cohortlab.sources.model import TABLES, Model, ModelStore, conform, read_model, write_once
 
 _BUILDERS = {
     "projects": resolve.build_projects,
@@ -54,7 +55,13 @@ SAMPLE_VALUE_COLUMNS: tuple[str, ...] = (
 
 @dataclass(frozen=True)
 class LoadOutputs:
-    """Where a load writes besides the store."""
+    """Where a load writes besides the store.
+
+    `quarantine` receives the set-aside rows once (a rerun of the same load
+    keeps them); each load writes its CSV copies under a new folder
+    `<csv_dir>/load-<id>`, so no earlier copy is replaced; `frequencies` is an
+    append-only frequency table.
+    """
 
     quarantine: str
     csv_dir: str | None = None
@@ -122,7 +129,7 @@ def load_landed(
     """Loads landed rows into `store`: quarantine first, then parents before children."""
     prepared = landed_rows.prepared_rows(landed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        validate.quarantine(landed).write.mode("overwrite").parquet(outputs.quarantine)
+        write_once(validate.quarantine(landed), outputs.quarantine)
         valid = prepared.where(landed_rows.valid_only(prepared))
         for table in TABLES:
             if table in tables:
@@ -131,7 +138,7 @@ def load_landed(
         if outputs.frequencies:
             append_new_frequencies(spark, model, affected_samples(model, valid), outputs.frequencies)
         if outputs.csv_dir:
-            export_model_csv_files(model, outputs.csv_dir)
+            export_model_csv_files(model, f"{outputs.csv_dir.rstrip('/')}/load-{uuid.uuid4().hex}")
     finally:
         prepared.unpersist()
 

@@ -32,7 +32,7 @@ _CSV_OPTIONS: dict[str, str] = {
 MAX_CSV_COLUMNS = 64
 
 
-def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Writes a headed CSV output, globally ordered by `order_by` across its part files."""
     out = df.orderBy(*order_by) if order_by else df
     out.write.mode(mode).options(**_CSV_OPTIONS).csv(path)

@@ -50,8 +50,11 @@ def read_model(spark: SparkSession, data_dir: str) -> Model:
     )
 
 
-def write_model(model: Model, out_dir: str, mode: str = "overwrite") -> None:
-    """Writes the three tables as Parquet folders `<out_dir>/<table>`, parents first."""
+def write_model(model: Model, out_dir: str, mode: str = "errorifexists") -> None:
+    """Writes the three tables as Parquet folders `<out_dir>/<table>`, parents first.
+
+    By default the folders must not exist yet: nothing already there is replaced.
+    """
     for name in TABLES:
         conform(model.table(name), name).write.mode(mode).parquet(f"{out_dir.rstrip('/')}/{name}")
 
@@ -113,7 +116,7 @@ def compact_store(store: ModelStore, new_root: str, rows_per_file: int = 5_000_0
         (
             rows.repartitionByRange(key)
             .sortWithinPartitions(key)
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .option("maxRecordsPerFile", rows_per_file)
             .parquet(compacted.path(table))
         )
@@ -127,22 +130,43 @@ def save_bucketed_model(model: Model, database: str, buckets: int, location: str
     bucketed and sorted by that key into the same number of buckets, Spark
     joins them bucket by bucket with no shuffle and no sort; a reporting
     snapshot written once serves every report that follows. The studies table
-    is small and is written as is.
+    is small and is written as is. The tables must not exist yet; publish each
+    snapshot under a new database name.
     """
     spark = model.samples.sparkSession
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
-    conform(model.projects, "projects").write.mode("overwrite").saveAsTable(f"{database}.projects")
+    conform(model.projects, "projects").write.mode("errorifexists").saveAsTable(f"{database}.projects")
     for table in ("subjects", "samples"):
         (
             conform(model.table(table), table)
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .bucketBy(buckets, "subject_id")
             .sortBy("subject_id")
             .saveAsTable(f"{database}.{table}")
         )
 
 
+def has_output(spark: SparkSession, path: str) -> bool:
+    """True when `path` holds a committed Parquet output (data files or a schema)."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Writes a deterministic output unless a committed one is already there.
+
+    A job that runs again after a stop finds its earlier output and keeps it;
+    nothing is deleted, and an unfinished earlier attempt left no committed
+    files, so the rows are written once.
+    """
+    if not has_output(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
+
+
 def read_catalog_model(spark: SparkSession, database: str) -> Model:
     """The model from catalog tables, such as a bucketed snapshot."""
     return Model(*(spark.table(f"{database}.{name}") for name in TABLES))

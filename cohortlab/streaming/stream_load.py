@@ -9,8 +9,9 @@ load over all files, whatever the batch boundaries.
 Progress is checkpointed: the file source records which files each batch
 took, so a restarted stream resumes with the next file. A batch that ran
 again after a failure appends nothing new (every append is "resolved rows
-minus stored ids"), and its quarantine output is rewritten in place under
-`epoch=<batch id>`, so nothing is lost or doubled.
+minus stored ids"), and its quarantine output is written under
+`epoch=<batch id>` only if that batch has not written it before, so nothing
+is lost or doubled.
 """
 
 from __future__ import annotations
@@ -58,4 +59,4 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
 
 def init_frequencies(spark: SparkSession, model_frequencies: DataFrame, path: str) -> None:
     """Creates a frequency table from the stored model's rows, before any load."""
-    model_frequencies.select(*FREQUENCIES.names).write.mode("overwrite").parquet(path)
+    model_frequencies.select(*FREQUENCIES.names).write.mode("errorifexists").parquet(path)
