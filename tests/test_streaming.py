@@ -86,3 +86,19 @@ def test_compaction_keeps_every_row(spark):
     compacted = compact_store(store, f"{root}/compacted")
     for table in ("projects", "subjects", "samples"):
         assert sorted(compacted.read(table).collect()) == sorted(store.read(table).collect()), table
+
+
+def test_write_once_keeps_committed_output_and_fills_unfinished_folders(spark):
+    from cohortlab.sources.model import write_once
+
+    root = run_dir(spark, "write-once")
+    first = spark.createDataFrame([(1,)], "x long")
+    write_once(first, f"{root}/done")
+    write_once(spark.createDataFrame([(2,)], "x long"), f"{root}/done")
+    assert [r.x for r in spark.read.parquet(f"{root}/done").collect()] == [1]
+
+    # An attempt that stopped before committing leaves only its temporary folder.
+    unfinished = os.path.join(local_path(root), "unfinished", "_temporary", "0")
+    os.makedirs(unfinished)
+    write_once(first, f"{root}/unfinished")
+    assert [r.x for r in spark.read.parquet(f"{root}/unfinished").collect()] == [1]
