@@ -77,3 +77,26 @@ def test_responder_subtotals_do_not_rescan(spark, sf_small):
     assert plan.count("samples.parquet") == 1
     approx = _plan(responder_reports.approx_cohort_subject_counts(spark, sf_small))
     assert approx.count("samples.parquet") == 1
+
+
+def _read_only_jobs():
+    jobs = []
+    for module in (ingest, cohorts, frequency_reports, distributions, responder_reports):
+        for name in sorted(dir(module)):
+            fn = getattr(module, name)
+            if (
+                callable(fn)
+                and getattr(fn, "__module__", None) == module.__name__
+                and not name.startswith("_")
+                and fn.__code__.co_varnames[:2] == ("spark", "data_dir")
+                and not name.startswith("export_")
+            ):
+                jobs.append(fn)
+    return jobs
+
+
+@pytest.mark.parametrize("job", _read_only_jobs(), ids=lambda fn: fn.__name__)
+def test_no_python_and_no_cross_join(spark, sf_small, job):
+    plan = _plan(job(spark, sf_small))
+    for operator in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert operator not in plan, operator
