@@ -68,7 +68,9 @@ def test_box_statistics_shuffle_only_histogram_rows(spark, sf_small):
 
 def test_first_row_uses_aggregation_not_window(spark, sf_small):
     plan = _plan(ingest.build_projects(spark, sf_small))
-    assert "Aggregate" in plan
+    # A partial min before the exchange combines a hot study's rows map-side.
+    assert "partial_min" in plan
+    assert plan.index("partial_min") > plan.index("Exchange hashpartitioning(project_id")
     assert "Window" not in plan
 
 
