@@ -1,0 +1 @@
+"""Column expressions: missing tokens and numbers, ids from names, rounding."""

@@ -1,0 +1 @@
+"""DataFrame operators: validation, resolution, cohorts, frequencies, summaries, box statistics, responders."""

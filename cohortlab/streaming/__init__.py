@@ -1,0 +1 @@
+"""Continuous loading of landed files with Structured Streaming."""
