@@ -9,8 +9,8 @@ Steps, in order:
    order wins whole.
 4. Append to projects, then subjects, then samples only the rows whose id is
    not stored yet (a left anti join on the key). Stored rows never change.
-5. Optionally write headed CSV copies of the three tables and append the
-   frequency rows of samples that became analysable.
+5. Optionally write headed CSV copies of the three tables (in a new folder
+   per load) and append the frequency rows of samples that became analysable.
 
 Restarts: every append is computed as "resolved rows minus stored ids", and
 Spark commits a write's files only when its tasks finish, so a stopped load
@@ -57,10 +57,11 @@ SAMPLE_VALUE_COLUMNS: tuple[str, ...] = (
 class LoadOutputs:
     """Where a load writes besides the store.
 
-    `quarantine` receives the set-aside rows once (a rerun of the same load
-    keeps them); each load writes its CSV copies under a new folder
-    `<csv_dir>/load-<id>`, so no earlier copy is replaced; `frequencies` is an
-    append-only frequency table.
+    `quarantine` receives the set-aside rows once: give each new load its own
+    folder, and a rerun of a stopped load the same folder (it keeps what the
+    first attempt committed). Each load writes its CSV copies under a new
+    folder `<csv_dir>/load-<id>`, so no earlier copy is replaced;
+    `frequencies` is an append-only frequency table.
     """
 
     quarantine: str
