@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ NEAR, AROUND = 64, 256
 # A string is novel when it costs this share of its length, and both letters and digits occur in it.
 NOVEL = 0.7
 
+REDACTED = "[secret removed]"
+
 # What ordinary code and settings are made of.
 DICTIONARY = """
 import from return function const let var class def self public static void int string boolean null None True False
@@ -107,6 +110,28 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     return map_batches(rows, scan, "doc_id bigint, found array<string>").withColumnRenamed("found", "spans")
 
 
+def redact(text: str) -> str:
+    """The text with each secret, and all that overlaps it, as one REDACTED."""
+    parts, done = [], 0
+    for start, _, end in find_secrets(text):
+        if start >= done:
+            parts += [text[done:start], REDACTED]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+def redact_secrets(docs: DataFrame) -> DataFrame:
+    """The rows of `docs`, all columns, with the secrets in their texts replaced; a missing text stays missing."""
+
+    def replace(batches):
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            redacted = pa.array([t and redact(t) for t in batch["text"].to_pylist()], batch.schema.field(at).type)
+            yield batch.set_column(at, batch.schema.field(at), redacted)
+
+    return docs.mapInArrow(replace, docs.schema)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the rule-based spans, and all spans."""
     found = scan_secrets(read_table(spark, data_dir, "documents"))

@@ -24,8 +24,8 @@ FIT_ROWS = 20_000
 # A text at or above this score is called toxic.
 THRESHOLD = 0.3
 
-# ASCII letters in lower case and digits as they are; other ASCII counts as a space.
-_FOLD = np.arange(256, dtype=np.uint32)
+# A to Z count as a to z, and ASCII characters other than letters and digits as a space.
+_FOLD = np.arange(0x110000, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
@@ -44,8 +44,8 @@ class ToxicityModel:
 
 
 def ngram_slots(text: str) -> np.ndarray:
-    """Hash slot of every n-gram of bytes in a text with a space on either side."""
-    raw = _FOLD[np.frombuffer(b" " + text.encode("utf-8", "surrogatepass") + b" ", dtype=np.uint8)]
+    """Hash slot of every n-gram of characters in a text with a space on either side."""
+    raw = _FOLD[np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
     n = max(0, len(raw) - NGRAM + 1)
     hashed = np.zeros(n, dtype=np.uint32)
     for i in range(NGRAM):
@@ -113,12 +113,14 @@ def _logistic(held: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray) ->
         row[features] = ratios[features]
     norm = np.sqrt((x**2).sum(axis=1).mean()) + 1e-6
     x /= norm
-    weights, step = np.zeros(x.shape[1] + 1), np.zeros(x.shape[1] + 1)
+    weights, step = np.zeros((2, x.shape[1] + 1), dtype=np.float32)
+    toxic = toxic.astype(np.float32)
     for _ in range(400):
-        ahead = weights + 0.9 * step
+        ahead = weights + np.float32(0.9) * step
         error = 1 / (1 + np.exp(-np.clip(x @ ahead[:-1] + ahead[-1], -30, 30))) - toxic
-        gradient = np.append(error @ x, error.sum()) / len(x) + np.append(1e-4 * ahead[:-1], 0)
-        step = 0.9 * step - 2.0 * gradient
+        gradient = np.append(error @ x, error.sum()) / np.float32(len(x))
+        gradient[:-1] += np.float32(1e-4) * ahead[:-1]
+        step = np.float32(0.9) * step - np.float32(2) * gradient
         weights += step
     return weights[:-1] / norm, float(weights[-1])
 
@@ -134,6 +136,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of `docs`, all columns, whose text the model does not call toxic."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches):
+        for batch in batches:
+            clean = [shared.value.score(t or "") < THRESHOLD for t in batch["text"].to_pylist()]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of all ids, whose labels are never learnt from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
