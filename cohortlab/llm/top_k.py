@@ -49,7 +49,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
 def _meet(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every block of the stated queries with every block of vectors of the same length."""
-    length = lambda side: F.length(f"{side}_x") * F.length("v_ids" if side == "q" else "q_ids")
+    length = lambda side: F.length(f"{side}_x") / F.length(f"{side}_ids")
     return queries.crossJoin(candidates).where(length("q") == length("v"))
 
 
