@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import connected_components
+from cohortlab.llm.membership import may_be_in
 from cohortlab.llm.tables import kept, map_batches, read_table, texts
 
 # 32 bands of 4 bins: of pairs at a similarity of 0.8, all but 5 in 100 million share a band.
@@ -187,7 +188,9 @@ def _exact_links(rows: DataFrame, groups: DataFrame, width: int, percent: int) -
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: (j != F.col("block")) | (F.col("blocks") == 1))
     pair = lambda j: F.concat_ws(" ", "component", F.least("block", j), F.greatest("block", j))
     placed = groups.join(sizes, "component").withColumn("block", block).select("node", F.transform(others, pair).alias("tasks"))
-    texts_of = rows.join(placed, F.col("doc_id") == F.col("node")).select("doc_id", "text", F.explode("tasks").alias("task"))
+    placed = kept(placed, "placed")
+    near = rows.where(may_be_in("doc_id", placed, "node"))
+    texts_of = near.join(placed, F.col("doc_id") == F.col("node")).select("doc_id", "text", F.explode("tasks").alias("task"))
     together = texts_of.repartition("task").sortWithinPartitions("task")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,6 +214,13 @@ def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of `docs`, all columns, without the documents that `near_duplicates` does not keep."""
+    repeats = kept(near_duplicates(docs, width, percent).where("NOT kept").select("doc_id").distinct(), "repeats")
+    suspect = may_be_in("doc_id", repeats, "doc_id")
+    return docs.where(~suspect).union(docs.where(suspect).join(repeats, "doc_id", "left_anti").select(docs.columns))
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, by sets of four-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), width=4)
