@@ -25,8 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id; rows without an id stay."""
-    repeats = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
