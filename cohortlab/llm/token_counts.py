@@ -63,7 +63,7 @@ def _encode(rows: DataFrame, misses: DataFrame, tokenizer: str) -> DataFrame:
         words = _words(tokenizer)
         return {"digest": batch["digest"].to_pylist(), "n_tokens": [words.count(t) for t in batch["text"].to_pylist()]}
 
-    return map_batches(chosen.select("digest", "text"), count, "digest binary, n_tokens bigint")
+    return map_batches(chosen.select("digest", "text"), count, "digest binary, n_tokens bigint").dropDuplicates(["digest"])
 
 
 @lru_cache(maxsize=1)
