@@ -23,8 +23,11 @@ def round2(x: Column | str) -> Column:
 
 
 def hundredths(x: Column | str) -> Column:
-    """A value already rounded to two decimals, as a whole number of hundredths."""
-    return F.rint(as_column(x) * 100).cast("long")
+    """A value already rounded to two decimals, as a whole number of hundredths.
+
+    It stays a double, so that very large values fit too.
+    """
+    return F.rint(as_column(x) * 100)
 
 
 def percentage(count: Column | str, total: Column | str) -> Column:

@@ -45,8 +45,8 @@ NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # White space removed around numbers and ids: space, tab, line breaks, form feed.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-# Largest magnitude accepted as a whole number (stays inside the bigint range).
-_WHOLE_LIMIT = 9.0e18
+# Whole numbers from minus this, and below it, are in the bigint range.
+_WHOLE_LIMIT = 2.0**63
 
 
 def as_column(c: Column | str) -> Column:
@@ -85,7 +85,7 @@ def finite(value: Column) -> Column:
 
 def whole(value: Column) -> Column:
     """A double as bigint when it is whole and inside the bigint range, else NULL."""
-    return F.when((value == F.rint(value)) & (F.abs(value) <= F.lit(_WHOLE_LIMIT)), value.cast("long"))
+    return F.when((value == F.rint(value)) & (value >= F.lit(-_WHOLE_LIMIT)) & (value < F.lit(_WHOLE_LIMIT)), value.cast("long"))
 
 
 def to_double(c: Column | str) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cohortlab.functions import ids
 from cohortlab.functions.text import is_fractional, is_unparsable
 from cohortlab.schema import NUMERIC_FIELDS
-from cohortlab.sources.landed import spread
 
 _ID_CHECKS: tuple[tuple[str, str], ...] = (
     ("project", ids.PROJECT_PREFIX),
@@ -37,7 +36,7 @@ def invalid_rows(landed: DataFrame) -> DataFrame:
         F.when(is_fractional(F.col(field)), F.struct(F.lit(label).alias("problem"), F.col(field).alias("value")))
         for field, label in (("age", "fractional_age"), ("time_from_treatment_start", "fractional_time"))
     ]
-    rows = spread(landed.select("source_file", "line_no", "project", "subject", "sample", "age", "time_from_treatment_start"))
+    rows = landed.select("source_file", "line_no", "project", "subject", "sample", "age", "time_from_treatment_start")
     return (
         rows.select(
             "source_file",
@@ -54,7 +53,7 @@ def coercion_failures(landed: DataFrame) -> DataFrame:
         F.when(is_unparsable(F.col(c)), F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))
         for c in NUMERIC_FIELDS
     ]
-    rows = spread(landed.select("source_file", "line_no", *NUMERIC_FIELDS))
+    rows = landed.select("source_file", "line_no", *NUMERIC_FIELDS)
     return (
         rows.select(
             "source_file",

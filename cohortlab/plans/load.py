@@ -36,7 +36,7 @@ from cohortlab.schema import FREQUENCIES, POPULATIONS, SAMPLES, TABLE_KEYS
 from cohortlab.session import run_dir
 from cohortlab.sources import landed as landed_rows
 from cohortlab.sources.csv import read_csv, write_csv
-from cohortlab.sources.model import TABLES, Model, ModelStore, conform, read_model, write_once
+from cohortlab.sources.model import TABLES, Model, ModelStore, conform, read_model, append_missing
 
 _BUILDERS = {
     "projects": resolve.build_projects,
@@ -57,9 +57,8 @@ SAMPLE_VALUE_COLUMNS: tuple[str, ...] = (
 class LoadOutputs:
     """Where a load writes besides the store.
 
-    `quarantine` receives the set-aside rows once: give each new load its own
-    folder, and a rerun of a stopped load the same folder (it keeps what the
-    first attempt committed). Each load writes its CSV copies under a new
+    `quarantine` receives the set-aside rows that it does not hold yet: loads
+    may share a folder, and a rerun of a stopped load completes it. Each load writes its CSV copies under a new
     folder `<csv_dir>/load-<id>`, so no earlier copy is replaced;
     `frequencies` is an append-only frequency table.
     """
@@ -130,7 +129,7 @@ def load_landed(
     """Loads landed rows into `store`: quarantine first, then parents before children."""
     prepared = landed_rows.prepared_rows(landed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_once(validate.quarantine(landed), outputs.quarantine)
+        append_missing(validate.quarantine(landed), outputs.quarantine)
         valid = prepared.where(landed_rows.valid_only(prepared))
         for table in TABLES:
             if table in tables:

@@ -28,8 +28,8 @@ _CSV_OPTIONS: dict[str, str] = {
     "encoding": "UTF-8",
 }
 
-# Widest header the by-name reader accepts; fields beyond it are ignored.
-MAX_CSV_COLUMNS = 64
+# A text that no field holds. Read as NULL in place of the empty text, it keeps the two apart.
+_NO_TEXT = "\u0001"
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
@@ -40,7 +40,7 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), mode: str
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a headed CSV output written by `write_csv` back with its schema."""
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**_CSV_OPTIONS, nullValue=_NO_TEXT).schema(schema).csv(path)
 
 
 def read_headed_csv(spark: SparkSession, paths: Sequence[str] | str, columns: Sequence[str]) -> DataFrame:
@@ -52,17 +52,21 @@ def read_headed_csv(spark: SparkSession, paths: Sequence[str] | str, columns: Se
     header being 1; a record spanning several lines counts once) and
     `_modified` (the file's modification time).
     """
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(MAX_CSV_COLUMNS)])
+    paths = paths if isinstance(paths, str) else list(paths)
+    # No record has more fields than the most commas in a line allow, line breaks in header names aside.
+    widest = spark.read.text(paths).agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(",")))))
+    width = (widest.first()[0] or 0) + 1
+    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
     options = dict(_CSV_OPTIONS, header="false", mode="PERMISSIVE")
     records = (
         spark.read.options(**options)
         .schema(raw_schema)
-        .csv(list(paths) if not isinstance(paths, str) else paths)
+        .csv(paths)
         .select(
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_modification_time").alias("_modified"),
             F.monotonically_increasing_id().alias("_record"),
-            F.array(*[F.col(f"_c{i}") for i in range(MAX_CSV_COLUMNS)]).alias("_fields"),
+            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_fields"),
         )
     )
     # A file is read by one task in record order, so its header is its record

@@ -156,15 +156,15 @@ def has_output(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Writes a deterministic output unless a committed one is already there.
+def append_missing(df: DataFrame, path: str) -> None:
+    """Appends the rows that the output at `path` does not hold yet, each as often as it occurs.
 
-    A job that runs again after a stop finds its earlier output and keeps it;
-    nothing is deleted, and an unfinished earlier attempt left no committed
-    files, so the rows are written once.
+    Several loads may share one output. A job that runs again after a stop,
+    even one that came in the middle of a commit, adds exactly what is missing.
     """
-    if not has_output(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+    if has_output(df.sparkSession, path):
+        df = df.exceptAll(df.sparkSession.read.schema(df.schema).parquet(path))
+    df.write.mode("append").parquet(path)
 
 
 def read_catalog_model(spark: SparkSession, database: str) -> Model:

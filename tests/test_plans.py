@@ -104,21 +104,7 @@ def test_no_python_and_no_cross_join(spark, sf_small, job):
         assert operator not in plan, operator
 
 
-def test_spreading_only_small_landings(spark, sf_small):
-    from cohortlab.session import run_dir
+def test_typing_landed_rows_shuffles_nothing(spark, sf_small):
     from cohortlab.sources.landed import read_landed, typed_rows
 
-    single = typed_rows(read_landed(spark, f"{sf_small}/cell_count_rows.parquet"))
-    assert "RoundRobinPartitioning" in _plan(single)
-
-    # The same rows landed as many files are already split across tasks.
-    slots = spark.sparkContext.defaultParallelism
-    many = run_dir(spark, "many-files")
-    read_landed(spark, f"{sf_small}/cell_count_rows.parquet").repartition(slots * 2).write.parquet(many)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    try:
-        split = typed_rows(read_landed(spark, many))
-        assert split.rdd.getNumPartitions() >= slots
-        assert "RoundRobinPartitioning" not in _plan(split)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert "Exchange" not in _plan(typed_rows(read_landed(spark, f"{sf_small}/cell_count_rows.parquet")))

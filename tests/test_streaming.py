@@ -88,17 +88,13 @@ def test_compaction_keeps_every_row(spark):
         assert sorted(compacted.read(table).collect()) == sorted(store.read(table).collect()), table
 
 
-def test_write_once_keeps_committed_output_and_fills_unfinished_folders(spark):
-    from cohortlab.sources.model import write_once
-
-    root = run_dir(spark, "write-once")
-    first = spark.createDataFrame([(1,)], "x long")
-    write_once(first, f"{root}/done")
-    write_once(spark.createDataFrame([(2,)], "x long"), f"{root}/done")
-    assert [r.x for r in spark.read.parquet(f"{root}/done").collect()] == [1]
-
-    # An attempt that stopped before committing leaves only its temporary folder.
-    unfinished = os.path.join(local_path(root), "unfinished", "_temporary", "0")
-    os.makedirs(unfinished)
-    write_once(first, f"{root}/unfinished")
-    assert [r.x for r in spark.read.parquet(f"{root}/unfinished").collect()] == [1]
+def test_a_shared_output_gains_exactly_the_missing_rows(spark):
+    from cohortlab.sources.model import append_missing
+
+    path = f"{run_dir(spark, 'append-missing')}/rows"
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "a"), (3, "b")], "x long, y string")
+    rows.where("x = 2").write.parquet(path)  # what a commit that was stopped half-way left behind
+    append_missing(rows, path)
+    append_missing(rows, path)
+    append_missing(spark.createDataFrame([(4, "c")], rows.schema), path)
+    assert sorted(r["x"] for r in spark.read.parquet(path).collect()) == [1, 1, 2, 3, 4]
