@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.operators import cohort as co
 from cohortlab.operators.frequencies import WIDE_COLUMNS, with_total
 from cohortlab.operators.summary import subset_mean
-from cohortlab.plans.sqlparts import DENORMALIZED
 from cohortlab.schema import POPULATIONS
 from cohortlab.sources.model import read_model
 
@@ -27,11 +26,6 @@ CHOSEN_PROJECTS: tuple[str, ...] = ("prj1", "prj07")
 # The chosen age range of the by-age selection.
 CHOSEN_AGES = co.Cohort(min_age=60, max_age=69)
 
-_COHORT_SELECT = (
-    "sample, project_name, response, condition, sample_type, time_from_treatment_start, total_count, "
-    "b_cell, cd8_t_cell, cd4_t_cell, nk_cell, monocyte"
-)
-
 
 def _cohort(spark: SparkSession, data_dir: str, cohort: co.Cohort) -> DataFrame:
     return co.select_cohort(read_model(spark, data_dir), cohort).select(*co.COHORT_COLUMNS)
@@ -42,13 +36,6 @@ def denormalized_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.denormalize(read_model(spark, data_dir)).select(*co.DENORMALIZED_COLUMNS)
 
 
-DENORMALIZED_SAMPLES_SQL = f"""
-SELECT sample, project_name, response, condition, age, sex, sample_type, time_from_treatment_start,
-       total_count, b_cell, cd8_t_cell, cd4_t_cell, nk_cell, monocyte
-FROM ({DENORMALIZED}) d
-"""
-
-
 def cohort_by_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples matching six clinical attributes exactly, within the dashboard's age bounds."""
     return _cohort(spark, data_dir, README_SUBSET)
@@ -59,38 +46,22 @@ README_SUBSET_WHERE = (
     "AND time_from_treatment_start = 0 AND sex = 'M' AND age BETWEEN 50 AND 79"
 )
 
-COHORT_BY_ATTRIBUTES_SQL = f"SELECT {_COHORT_SELECT} FROM ({DENORMALIZED}) d WHERE {README_SUBSET_WHERE}"
-
 
 def cohort_by_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples of chosen studies by exact stored name, within the default age bounds."""
     return _cohort(spark, data_dir, co.Cohort(projects=CHOSEN_PROJECTS))
 
 
-COHORT_BY_PROJECTS_SQL = (
-    f"SELECT {_COHORT_SELECT} FROM ({DENORMALIZED}) d "
-    "WHERE project_name IN ('prj1', 'prj07') AND age BETWEEN 50 AND 79"
-)
-
-
 def cohort_missing_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples of subjects with no recorded response, within the default age bounds."""
     return _cohort(spark, data_dir, co.Cohort(response=co.MISSING))
 
 
-COHORT_MISSING_RESPONSE_SQL = (
-    f"SELECT {_COHORT_SELECT} FROM ({DENORMALIZED}) d WHERE response IS NULL AND age BETWEEN 50 AND 79"
-)
-
-
 def cohort_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples of subjects aged 60 to 69 inclusive."""
     return _cohort(spark, data_dir, CHOSEN_AGES)
 
 
-COHORT_AGE_RANGE_SQL = f"SELECT {_COHORT_SELECT} FROM ({DENORMALIZED}) d WHERE age BETWEEN 60 AND 69"
-
-
 def cohort_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subjects with a sample in the default cohort, with their study, response and sample count."""
     return co.cohort_subjects(read_model(spark, data_dir)).select(
@@ -98,13 +69,6 @@ def cohort_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-COHORT_SUBJECTS_SQL = f"""
-SELECT subject_id, project_name, response, CAST(count(*) AS BIGINT) AS cohort_samples
-FROM ({DENORMALIZED}) d WHERE age BETWEEN 50 AND 79
-GROUP BY subject_id, project_name, response
-"""
-
-
 def subjects_with_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored subject whose study is known, with or without samples."""
     return co.subjects_with_projects(read_model(spark, data_dir))
@@ -172,20 +136,6 @@ def sample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.select_cohort(read_model(spark, data_dir)).select(*WIDE_COLUMNS)
 
 
-SAMPLE_COUNTS_SQL = f"""
-SELECT sample, total_count, b_cell, cd8_t_cell, cd4_t_cell, nk_cell, monocyte
-FROM ({DENORMALIZED}) d WHERE age BETWEEN 50 AND 79
-"""
-
-
 def readme_subset_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample count and mean B-cell count of the published subset; one row."""
     return subset_mean(co.select_cohort(read_model(spark, data_dir), README_SUBSET), POPULATIONS[0])
-
-
-README_SUBSET_MEAN_SQL = f"""
-SELECT CAST(count(*) AS BIGINT) AS sample_count,
-       CASE WHEN count(b_cell) > 0 THEN
-         round_even(CAST(sum(CAST(b_cell AS DECIMAL(38,6))) AS DOUBLE) * 100 / count(b_cell), 0) / 100 END AS avg_b_cell
-FROM ({DENORMALIZED}) d WHERE {README_SUBSET_WHERE}
-"""

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from cohortlab.operators import boxstats
 from cohortlab.operators import cohort as co
 from cohortlab.plans.frequency_reports import cohort_frequencies
-from cohortlab.plans.sqlparts import box_select, long_rows
 from cohortlab.sources.model import Model, read_model
 
 TIME = "time_from_treatment_start"
@@ -43,41 +42,17 @@ def melanoma_box_stats_by_project(spark: SparkSession, data_dir: str) -> DataFra
     return boxstats.box_stats(condition_points(read_model(spark, data_dir)), BY_PROJECT_KEYS)
 
 
-_MELANOMA_V = (
-    f"SELECT *, round_even(percentage * 100, 0) AS v FROM "
-    f"({long_rows('condition = ' + repr(REPORT_CONDITION), 'project_name, response, time_from_treatment_start, condition')}) l "
-    "WHERE percentage IS NOT NULL AND response IS NOT NULL"
-)
-
-MELANOMA_BOX_STATS_BY_PROJECT_SQL = box_select("project_name, population, response", _MELANOMA_V)
-
-
 def melanoma_box_stats_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of melanoma percentages per study, population, time point and response."""
     return boxstats.box_stats(condition_points(read_model(spark, data_dir)), OVER_TIME_KEYS)
 
 
-_MELANOMA_TIMED_V = f"SELECT * FROM ({_MELANOMA_V}) m WHERE time_from_treatment_start IS NOT NULL"
-
-MELANOMA_BOX_STATS_OVER_TIME_SQL = box_select(
-    "project_name, population, time_from_treatment_start, response", _MELANOMA_TIMED_V
-)
-
-
 def box_stats_per_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics over time for every stored condition at once, one shuffle for all."""
     points = condition_points(read_model(spark, data_dir), None).where(F.col("condition").isNotNull())
     return boxstats.box_stats(points, ("condition", *OVER_TIME_KEYS))
 
 
-BOX_STATS_PER_CONDITION_SQL = box_select(
-    "condition, project_name, population, time_from_treatment_start, response",
-    f"SELECT *, round_even(percentage * 100, 0) AS v FROM "
-    f"({long_rows('condition IS NOT NULL', 'project_name, response, time_from_treatment_start, condition')}) l "
-    "WHERE percentage IS NOT NULL AND response IS NOT NULL AND time_from_treatment_start IS NOT NULL",
-)
-
-
 def cohort_box_points(model: Model) -> DataFrame:
     return cohort_frequencies(model, co.DEFAULT_COHORT, ("response", TIME))
 
@@ -87,15 +62,6 @@ def cohort_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxstats.box_stats(cohort_box_points(read_model(spark, data_dir)), COHORT_KEYS)
 
 
-_COHORT_V = (
-    "SELECT *, round_even(percentage * 100, 0) AS v FROM "
-    f"({long_rows('age BETWEEN 50 AND 79', 'response, time_from_treatment_start')}) l "
-    "WHERE percentage IS NOT NULL AND response IS NOT NULL AND time_from_treatment_start IS NOT NULL"
-)
-
-COHORT_BOX_STATS_SQL = box_select("population, time_from_treatment_start, response", _COHORT_V)
-
-
 def melanoma_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The melanoma frequency rows beyond their by-study box's whiskers."""
     return boxstats.box_outliers(
@@ -105,21 +71,6 @@ def melanoma_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _outlier_sql(keys: str, source: str, columns: str) -> str:
-    stats = box_select(keys, source)
-    on = " AND ".join(f"s.{k.strip()} = b.{k.strip()}" for k in keys.split(","))
-    cols = ", ".join(f"s.{c.strip()}" for c in columns.split(","))
-    return f"""
-SELECT {cols} FROM ({source}) s JOIN ({stats}) b ON {on}
-WHERE s.v < round_even(b.lower_whisker * 100, 0) OR s.v > round_even(b.upper_whisker * 100, 0)
-"""
-
-
-MELANOMA_BOX_OUTLIERS_SQL = _outlier_sql(
-    "project_name, population, response", _MELANOMA_V, "sample, project_name, population, response, percentage"
-)
-
-
 def cohort_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default cohort's frequency rows beyond their box's whiskers."""
     return boxstats.box_outliers(
@@ -129,13 +80,6 @@ def cohort_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-COHORT_BOX_OUTLIERS_SQL = _outlier_sql(
-    "population, time_from_treatment_start, response",
-    _COHORT_V,
-    "sample, population, time_from_treatment_start, response, percentage",
-)
-
-
 def median_trend(model: Model) -> DataFrame:
     return boxstats.median_trend(condition_points(model), TREND_KEYS)
 
@@ -145,31 +89,12 @@ def melanoma_median_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return median_trend(read_model(spark, data_dir)).select(*TREND_KEYS, TIME, "n", "median")
 
 
-MELANOMA_MEDIAN_TREND_SQL = f"""
-SELECT project_name, population, response, time_from_treatment_start, CAST(count(*) AS BIGINT) AS n,
-       median(v) / 100 AS median
-FROM ({_MELANOMA_TIMED_V}) m
-GROUP BY project_name, population, response, time_from_treatment_start
-"""
-
-
 def melanoma_trend_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each melanoma median since the previous time point and since the first."""
     deltas = boxstats.trend_deltas(median_trend(read_model(spark, data_dir)), TREND_KEYS)
     return deltas.select(*TREND_KEYS, TIME, "median", "step", "since_first")
 
 
-_DELTAS = f"""
-SELECT project_name, population, response, time_from_treatment_start, median,
-       (median * 200 - lag(median * 200) OVER w) / 200 AS step,
-       (median * 200 - first_value(median * 200) OVER w) / 200 AS since_first
-FROM ({MELANOMA_MEDIAN_TREND_SQL}) t
-WINDOW w AS (PARTITION BY project_name, population, response ORDER BY time_from_treatment_start)
-"""
-
-MELANOMA_TREND_DELTAS_SQL = _DELTAS
-
-
 def cd4_trend_project1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published CD4 T-cell median trend of responders and non-responders in prj1.
 
@@ -184,12 +109,6 @@ def cd4_trend_project1(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("response", TIME, "median", "step", "since_first")
 
 
-CD4_TREND_PROJECT1_SQL = f"""
-SELECT response, time_from_treatment_start, median, step, since_first FROM ({_DELTAS}) d
-WHERE project_name = 'prj1' AND population = 'cd4_t_cell' AND response IN ('yes', 'no')
-"""
-
-
 def cohort_trend_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median percentage of the default cohort per population, response and time point, with changes.
 
@@ -202,18 +121,6 @@ def cohort_trend_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return deltas.select("population", "response", TIME, "n", "median", "step", "since_first")
 
 
-COHORT_TREND_DELTAS_SQL = f"""
-SELECT population, response, time_from_treatment_start, n, median,
-       (median * 200 - lag(median * 200) OVER w) / 200 AS step,
-       (median * 200 - first_value(median * 200) OVER w) / 200 AS since_first
-FROM (
-  SELECT population, response, time_from_treatment_start, CAST(count(*) AS BIGINT) AS n, median(v) / 100 AS median
-  FROM ({_COHORT_V}) c GROUP BY population, response, time_from_treatment_start
-) t
-WINDOW w AS (PARTITION BY population, response ORDER BY time_from_treatment_start)
-"""
-
-
 def approx_melanoma_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate melanoma quartiles over time from mergeable quantile sketches; n exact."""
     return boxstats.approx_quartiles(condition_points(read_model(spark, data_dir)), OVER_TIME_KEYS)

@@ -15,8 +15,7 @@ from cohortlab.operators.frequencies import DISPLAY_ORDER, frequencies, page, pa
 from cohortlab.operators.summary import population_summary as summarize
 from cohortlab.operators.summary import summary_aggregates, summary_columns
 from cohortlab.operators.summary import summary_cube as merge_selections
-from cohortlab.plans.cohorts import README_SUBSET, README_SUBSET_WHERE
-from cohortlab.plans.sqlparts import FREQUENCY_ROWS, long_rows, summary_select
+from cohortlab.plans.cohorts import README_SUBSET
 from cohortlab.schema import FREQUENCIES, FREQUENCY_COLUMNS
 from cohortlab.session import run_dir
 from cohortlab.sources.csv import read_csv, write_csv
@@ -52,19 +51,11 @@ def cell_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_frequencies(read_model(spark, data_dir))
 
 
-CELL_FREQUENCIES_SQL = FREQUENCY_ROWS
-
-
 def cohort_cell_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency table of the dashboard's default cohort (ages 50 to 79)."""
     return cohort_frequencies(read_model(spark, data_dir))
 
 
-_DEFAULT_WHERE = "age BETWEEN 50 AND 79"
-
-COHORT_CELL_FREQUENCIES_SQL = long_rows(_DEFAULT_WHERE)
-
-
 def melanoma_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every melanoma frequency row with its study, response and time point."""
     long = cohort_frequencies(
@@ -77,39 +68,16 @@ def melanoma_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-MELANOMA_CHART_POINTS_SQL = f"""
-SELECT sample, project_name, response, time_from_treatment_start, total_count, population, count, percentage
-FROM ({long_rows("condition = 'melanoma'", "project_name, response, time_from_treatment_start")}) l
-"""
-
-
 def frequency_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page 3 (rows 201 to 300) of the default cohort's frequency table in display order."""
     return page(cohort_frequencies(read_model(spark, data_dir)), SHOWN_PAGE)
 
 
-FREQUENCY_PAGE_SQL = f"""
-SELECT * FROM (
-  SELECT CAST(row_number() OVER (ORDER BY sample, population) AS BIGINT) AS row_number,
-         sample, total_count, population, count, percentage
-  FROM ({long_rows(_DEFAULT_WHERE)}) l
-) p WHERE row_number BETWEEN 201 AND 300
-"""
-
-
 def frequency_page_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and paging figures of the default cohort's frequency table, page 3."""
     return page_info(cohort_frequencies(read_model(spark, data_dir)), SHOWN_PAGE)
 
 
-FREQUENCY_PAGE_INFO_SQL = f"""
-SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(100 AS BIGINT) AS page_size,
-       CAST(greatest(1, ceil(count(*) / 100.0)) AS BIGINT) AS total_pages, CAST(3 AS BIGINT) AS page,
-       CAST(201 AS BIGINT) AS first_row, CAST(least(300, count(*)) AS BIGINT) AS last_row
-FROM ({long_rows(_DEFAULT_WHERE)}) l
-"""
-
-
 def export_frequencies(long: DataFrame, path: str) -> None:
     """Writes a frequency table as headed CSV ordered by sample, then population."""
     write_csv(long.select(*FREQUENCY_COLUMNS), path, order_by=DISPLAY_ORDER)
@@ -122,33 +90,21 @@ def export_cohort_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, FREQUENCIES)
 
 
-EXPORT_COHORT_FREQUENCIES_SQL = COHORT_CELL_FREQUENCIES_SQL
-
-
 def population_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per population: mean count and the spread of percentages in the default cohort."""
     return summarize(cohort_frequencies(read_model(spark, data_dir)))
 
 
-POPULATION_SUMMARY_SQL = f"WITH f AS ({long_rows(_DEFAULT_WHERE)}) {summary_select('population')}"
-
-
 def population_summary_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per population summary over every stored sample with a subject."""
     return summarize(model_frequencies(read_model(spark, data_dir)))
 
 
-POPULATION_SUMMARY_ALL_SQL = f"WITH f AS ({FREQUENCY_ROWS}) {summary_select('population')}"
-
-
 def readme_subset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per population summary of the published subset."""
     return summarize(cohort_frequencies(read_model(spark, data_dir), README_SUBSET))
 
 
-README_SUBSET_SUMMARY_SQL = f"WITH f AS ({long_rows(README_SUBSET_WHERE)}) {summary_select('population')}"
-
-
 def summary_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population summaries for every combination of the six cohort attributes, ages 50 to 79.
 
@@ -166,11 +122,6 @@ def summary_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-SUMMARY_PER_COHORT_SQL = f"WITH f AS ({long_rows(_DEFAULT_WHERE, ', '.join(COHORT_ATTRIBUTES))}) " + summary_select(
-    ", ".join([*COHORT_ATTRIBUTES, "population"]), "CAST(count(DISTINCT sample) AS BIGINT) AS n_samples"
-)
-
-
 def summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population summaries for every dashboard selection of the six attributes, ages 50 to 79.
 
@@ -179,26 +130,3 @@ def summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     long = cohort_frequencies(read_model(spark, data_dir), co.DEFAULT_COHORT, COHORT_ATTRIBUTES)
     return merge_selections(long, COHORT_ATTRIBUTES)
-
-
-def _cube_sql() -> str:
-    h = "CAST(round_even(percentage * 100, 0) AS BIGINT)"
-    attrs = ", ".join(COHORT_ATTRIBUTES)
-    mask = " + ".join(f"GROUPING({a}) * {2 ** (len(COHORT_ATTRIBUTES) - 1 - i)}" for i, a in enumerate(COHORT_ATTRIBUTES))
-    return f"""
-WITH f AS ({long_rows(_DEFAULT_WHERE, attrs)})
-SELECT CAST({mask} AS BIGINT) AS all_mask, {attrs}, population,
-  CAST(count(*) AS BIGINT) AS n_samples,
-  round_even(CAST(sum(CAST(count AS DECIMAL(38,6))) AS DOUBLE) * 100 / count(count), 0) / 100 AS avg_count,
-  round_even(CAST(sum({h}) AS DOUBLE) / count({h}), 0) / 100 AS mean_pct,
-  CASE WHEN count({h}) > 1 THEN round_even(sqrt(greatest(
-      CAST(CAST(count({h}) AS HUGEINT) * sum(CAST({h} AS HUGEINT) * {h}) - CAST(sum({h}) AS HUGEINT) * sum({h}) AS DOUBLE)
-      / (CAST(count({h}) AS DOUBLE) * (count({h}) - 1)), 0)), 0) / 100 END AS std_pct,
-  min({h}) / 100.0 AS min_pct,
-  max({h}) / 100.0 AS max_pct
-FROM f
-GROUP BY population, CUBE({attrs})
-"""
-
-
-SUMMARY_CUBE_SQL = _cube_sql()

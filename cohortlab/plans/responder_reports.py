@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.operators import cohort as co
 from cohortlab.operators import responders as rs
-from cohortlab.plans.sqlparts import DENORMALIZED
 from cohortlab.sources.model import read_model
 
 REPORT_CONDITION = "melanoma"
@@ -22,89 +21,28 @@ def melanoma_responder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.condition_responder_counts(read_model(spark, data_dir), REPORT_CONDITION)
 
 
-def _with_all_studies_sql(counts: str, keys: str = "") -> str:
-    k = f"{keys}, " if keys else ""
-    return f"""
-WITH c AS ({counts})
-SELECT * FROM c
-UNION ALL
-SELECT {k}response, 'All Studies' AS project_name, CAST(sum(subject_count) AS BIGINT) AS subject_count
-FROM c WHERE response IS NOT NULL GROUP BY {k}response
-"""
-
-
-_MELANOMA_COUNTS = """
-SELECT s.response, p.project_name, CAST(count(DISTINCT s.subject_id) AS BIGINT) AS subject_count
-FROM subjects s JOIN projects p ON s.project_id = p.project_id
-WHERE s.condition = 'melanoma'
-GROUP BY s.response, p.project_name
-"""
-
-MELANOMA_RESPONDER_COUNTS_SQL = _with_all_studies_sql(_MELANOMA_COUNTS)
-
-
 def responder_counts_per_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responder count report for every stored condition at once."""
     return rs.condition_responder_counts(read_model(spark, data_dir), None)
 
 
-RESPONDER_COUNTS_PER_CONDITION_SQL = _with_all_studies_sql(
-    """
-SELECT s.condition, s.response, p.project_name, CAST(count(DISTINCT s.subject_id) AS BIGINT) AS subject_count
-FROM subjects s JOIN projects p ON s.project_id = p.project_id
-WHERE s.condition IS NOT NULL
-GROUP BY s.condition, s.response, p.project_name
-""",
-    "condition",
-)
-
-
 def cohort_responder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct subjects with a default-cohort sample per study and response, with subtotals."""
     return rs.cohort_responder_counts(read_model(spark, data_dir))
 
 
-_COHORT_COUNTS = f"""
-SELECT response, project_name, CAST(count(DISTINCT subject_id) AS BIGINT) AS subject_count
-FROM ({DENORMALIZED}) d WHERE age BETWEEN 50 AND 79
-GROUP BY response, project_name
-"""
-
-COHORT_RESPONDER_COUNTS_SQL = _with_all_studies_sql(_COHORT_COUNTS)
-
-
 def melanoma_responder_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch bar-chart rows: every melanoma count, studies by name, All Studies last."""
     counts = rs.condition_responder_counts(read_model(spark, data_dir), REPORT_CONDITION)
     return rs.comparison(counts, total_first=False)
 
 
-MELANOMA_RESPONDER_COMPARISON_SQL = f"""
-WITH c AS ({MELANOMA_RESPONDER_COUNTS_SQL}),
-s AS (SELECT project_name, CAST(dense_rank() OVER (ORDER BY project_name) AS BIGINT) AS o
-      FROM (SELECT DISTINCT project_name FROM c WHERE project_name <> 'All Studies') d)
-SELECT CAST(coalesce(s.o, (SELECT count(*) FROM s) + 1) AS BIGINT) AS study_order,
-       c.project_name, c.response, c.subject_count
-FROM c LEFT JOIN s ON c.project_name = s.project_name
-"""
-
-
 def cohort_responder_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard bar-chart rows: yes and no counts, All Studies first."""
     counts = rs.cohort_responder_counts(read_model(spark, data_dir))
     return rs.comparison(counts, total_first=True, responses=rs.CHART_RESPONSES)
 
 
-COHORT_RESPONDER_COMPARISON_SQL = f"""
-WITH c AS ({COHORT_RESPONDER_COUNTS_SQL}),
-s AS (SELECT project_name, CAST(dense_rank() OVER (ORDER BY project_name) AS BIGINT) + 1 AS o
-      FROM (SELECT DISTINCT project_name FROM c WHERE project_name <> 'All Studies') d)
-SELECT CAST(coalesce(s.o, 1) AS BIGINT) AS study_order, c.project_name, c.response, c.subject_count
-FROM c LEFT JOIN s ON c.project_name = s.project_name
-WHERE c.response IN ('yes', 'no')
-"""
-
-
 def approx_cohort_subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct subjects per study and response in the default cohort, with subtotals."""
     members = co.select_cohort(read_model(spark, data_dir)).select("subject_id", "project_name", "response")
