@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.rounding import hundredths
+from cohortlab.session import written_once
 
 QUANTILES: tuple[tuple[str, float], ...] = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
@@ -113,22 +114,22 @@ def box_stats(long: DataFrame, keys: Sequence[str], value: str = "percentage") -
 
 
 def box_outliers(
-    long: DataFrame, keys: Sequence[str], columns: Sequence[str], value: str = "percentage"
+    long: DataFrame, keys: Sequence[str], columns: Sequence[str], value: str = "percentage", stats: DataFrame | None = None
 ) -> DataFrame:
     """The rows outside their group's whiskers, with `columns`.
 
-    The input is read twice, once for the group statistics and once to pick
-    the rows; persist it when it is costly to recompute (the whole jobs do).
-    The statistics have one row per group, far fewer than the rows, so the
-    join is planned as a broadcast when they fit Spark's size threshold.
+    `stats` are the groups' box statistics as a job has stored them; without
+    them they are computed and stored first. They have one row per group, and
+    Spark knows the size of a stored table, so the rows are joined where they
+    are and not shuffled by their few, hot groups.
     """
     keys = list(keys)
-    stats = box_stats_hundredths(long, keys, value).select(*keys, "lower_whisker_h", "upper_whisker_h")
-    v = hundredths(F.col(value))
+    if stats is None:
+        stats = written_once(box_stats(long, keys, value), "box-stats")
     return (
         long.where(_present(keys, value))
-        .join(stats, keys)
-        .where((v < F.col("lower_whisker_h")) | (v > F.col("upper_whisker_h")))
+        .join(stats.select(*keys, "lower_whisker", "upper_whisker"), keys)
+        .where((F.col(value) < F.col("lower_whisker")) | (F.col(value) > F.col("upper_whisker")))
         .select(*columns)
     )
 

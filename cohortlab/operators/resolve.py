@@ -50,10 +50,11 @@ FIRST_ROW_FIELDS: tuple[str, ...] = (
 ) + POPULATIONS
 
 
-def first_by_arrival(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """Per key, `fields` taken from the key's earliest row in arrival order."""
+def first_by_arrival(rows: DataFrame, key: str, fields: Sequence[str], latest: bool = False) -> DataFrame:
+    """Per key, `fields` taken from the key's earliest (or latest) row in arrival order."""
     carried = [f for f in fields if f not in ARRIVAL_ORDER and f != key]
-    winner = F.min(F.struct(*[F.col(c) for c in ARRIVAL_ORDER], *[F.col(c) for c in carried]))
+    pick = F.max if latest else F.min
+    winner = pick(F.struct(*[F.col(c) for c in ARRIVAL_ORDER], *[F.col(c) for c in carried]))
     return rows.groupBy(key).agg(winner.alias("_w")).select(
         key, *[F.col(f"_w.{c}").alias(c) for c in fields if c != key]
     )
@@ -71,10 +72,10 @@ def build_projects(valid: DataFrame) -> DataFrame:
     )
 
 
-def build_subjects(valid: DataFrame) -> DataFrame:
-    """Subjects of the landed rows, each taken whole from its first valid row."""
+def build_subjects(valid: DataFrame, latest: bool = False) -> DataFrame:
+    """Subjects of the landed rows, each taken whole from its first (or latest) valid row."""
     fields = ("project_id", "subject", "condition", "age", "sex", "treatment", "response")
-    return first_by_arrival(valid, "subject_id", fields).select(
+    return first_by_arrival(valid, "subject_id", fields, latest).select(
         "subject_id",
         "project_id",
         F.col("subject").alias("subject_name"),
@@ -86,10 +87,10 @@ def build_subjects(valid: DataFrame) -> DataFrame:
     )
 
 
-def build_samples(valid: DataFrame) -> DataFrame:
-    """Samples of the landed rows, each taken whole from its first valid row."""
+def build_samples(valid: DataFrame, latest: bool = False) -> DataFrame:
+    """Samples of the landed rows, each taken whole from its first (or latest) valid row."""
     fields = ("subject_id", "sample", "sample_type", "time_from_treatment_start") + POPULATIONS
-    return first_by_arrival(valid, "sample_id", fields).select(
+    return first_by_arrival(valid, "sample_id", fields, latest).select(
         "sample_id",
         "subject_id",
         F.col("sample").alias("sample_name"),

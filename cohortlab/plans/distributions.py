@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import boxstats
+from cohortlab.operators import boxstats, comparisons
 from cohortlab.operators import cohort as co
 from cohortlab.plans.frequency_reports import cohort_frequencies
 from cohortlab.sources.model import Model, read_model
@@ -124,3 +124,15 @@ def cohort_trend_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_melanoma_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate melanoma quartiles over time from mergeable quantile sketches; n exact."""
     return boxstats.approx_quartiles(condition_points(read_model(spark, data_dir)), OVER_TIME_KEYS)
+
+
+def melanoma_responder_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether melanoma responders and non-responders differ, per study, population and time point."""
+    return comparisons.rank_tests(condition_points(read_model(spark, data_dir)), ("project_name", "population", TIME))
+
+
+def melanoma_baseline_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median change of melanoma patients' percentages since their own treatment start."""
+    melanoma = co.Cohort(condition=REPORT_CONDITION, min_age=None, max_age=None)
+    points = cohort_frequencies(read_model(spark, data_dir), melanoma, ("subject_id", "project_name", "response", TIME))
+    return comparisons.baseline_changes(points, TREND_KEYS).select(*TREND_KEYS, TIME, "n", "median_change")

@@ -172,7 +172,7 @@ def load_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_store(spark, data_dir, with_csv=False).read("projects")
 
 
-def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = landed_rows.prepared_rows(landed_table(spark, data_dir))
     return rows.where(landed_rows.valid_only(rows))
 
@@ -180,13 +180,13 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_samples_appended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows a load appends to samples: resolved landed samples whose id is not stored."""
     stored = read_model(spark, data_dir).samples
-    return new_rows(_valid(spark, data_dir), stored, "samples")
+    return new_rows(valid_rows(spark, data_dir), stored, "samples")
 
 
 def ignored_incoming_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored samples whose first landed row differs, with the differing column names."""
     stored = read_model(spark, data_dir).samples
-    incoming = resolve.build_samples(_valid(spark, data_dir))
+    incoming = resolve.build_samples(valid_rows(spark, data_dir))
     s = stored.alias("s")
     i = incoming.alias("i")
     differing = [

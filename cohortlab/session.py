@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, and splits skewed join partitions.
@@ -61,6 +61,17 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of `df`, written to a new folder and read back.
+
+    Spark then knows their real size, so joins broadcast them only when they
+    fit, and later steps do not compute them again.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(uri: str) -> str:
     """The local filesystem path of a `file:` URI, for code that uses Python's file functions."""
     for scheme in ("file://", "file:"):
