@@ -52,13 +52,18 @@ def _hazen_position(n: Column, p: float) -> Column:
     return F.least(F.greatest(n * F.lit(p) - F.lit(0.5), F.lit(0.0)), (n - 1).cast("double"))
 
 
-def box_stats_hundredths(long: DataFrame, keys: Sequence[str], value: str = "percentage") -> DataFrame:
-    """Per group of `keys`: n and the box statistics in hundredths (suffix `_h`)."""
+def box_stats_hundredths(
+    long: DataFrame, keys: Sequence[str], value: str = "percentage", weight: str | None = None
+) -> DataFrame:
+    """Per group of `keys`: n and the box statistics in hundredths (suffix `_h`).
+
+    `weight` names a column that says how many times a row's value counts.
+    """
     keys = list(keys)
     hist = (
         long.where(_present(keys, value))
         .groupBy(*keys, hundredths(F.col(value)).alias("_v"))
-        .agg(F.count("*").alias("_c"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("_c"))
     )
     group = Window.partitionBy(*keys)
     running = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -99,12 +104,14 @@ def box_stats_hundredths(long: DataFrame, keys: Sequence[str], value: str = "per
     )
 
 
-def box_stats(long: DataFrame, keys: Sequence[str], value: str = "percentage") -> DataFrame:
+def box_stats(
+    long: DataFrame, keys: Sequence[str], value: str = "percentage", weight: str | None = None
+) -> DataFrame:
     """Per group of `keys` with a value: n, q1, median, q3, whiskers and outlier_count.
 
     Rows with a NULL value or grouping key are left out.
     """
-    stats = box_stats_hundredths(long, keys, value)
+    stats = box_stats_hundredths(long, keys, value, weight)
     return stats.select(
         *keys,
         "n",
