@@ -9,18 +9,32 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from cohortlab.functions.rounding import hundredths
 
 
-@F.pandas_udf(DoubleType())
-def two_sided_p(z: pd.Series) -> pd.Series:
-    """The chance that a standard normal value is at least |z| away from 0 (Spark has no error function)."""
-    return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2)), na_action="ignore").astype("float64")
+# Beyond this many standard deviations the chance is below 1e-8; up to it, so many terms give it in full precision.
+_FURTHEST, _TERMS = 6.0, 150
+
+
+def two_sided_p(z: Column) -> Column:
+    """The chance that a standard normal value is at least |z| away from 0.
+
+    The chance of lying within |z| is a series of positive terms, each the one
+    before times z^2 / (2n + 1), scaled by the normal density.
+    """
+    x = F.least(F.abs(z), F.lit(_FURTHEST))
+
+    def add(state: Column, n: Column) -> Column:
+        term = state["term"] * x * x / (2 * n + 1)
+        return F.struct(term.alias("term"), (state["total"] + term).alias("total"))
+
+    start = F.struct(x.alias("term"), x.alias("total"))
+    series = F.aggregate(F.sequence(F.lit(1), F.lit(_TERMS)), start, add, lambda state: state["total"])
+    within = series * F.exp(-x * x / 2) * math.sqrt(2 / math.pi)
+    return F.when(z.isNotNull(), F.greatest(1 - within, F.lit(0.0)))
 
 
 def _middle(value: Column, running: Column, n: Column) -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from cohortlab.operators.comparisons import baseline_changes, rank_tests
+from cohortlab.operators.comparisons import baseline_changes, rank_tests, two_sided_p
 from cohortlab.plans.corrections import apply_corrections, stream_late_rows
 from cohortlab.plans.jobs import MELANOMA_PLOTS, write_box_plots
 from cohortlab.schema import LANDED_TEXT_FIELDS, NUMERIC_FIELDS, SAMPLES, SUBJECTS
@@ -31,6 +33,13 @@ def test_rank_test_counts_pairs(spark):
     assert found["equal"]["u"] == 0.5 and found["equal"]["p_value"] is None
 
 
+def test_normal_chances(spark):
+    values = [0.0, 0.1, -1.0, 1.96, 3.0, -5.0, 5.99, 7.0, 1e9]
+    rows = spark.createDataFrame([(v,) for v in [*values, None]], "z double").select("z", two_sided_p(F.col("z")).alias("p")).collect()
+    for r in rows:
+        assert r["p"] is None if r["z"] is None else r["p"] == pytest.approx(math.erfc(abs(r["z"]) / math.sqrt(2)), abs=1e-8)
+
+
 def test_changes_from_own_baseline(spark):
     pairs = [(1, 30.0, 31.0), (2, 28.0, 28.5), (3, 35.0, 33.0)]
     rows = [(s, "a", t, "yes", v) for s, before, after in pairs for t, v in ((0, before), (7, after))]
