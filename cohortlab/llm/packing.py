@@ -1,8 +1,8 @@
 """Packing documents into sequences of one length, next to documents that read alike.
 
 Whole windows of a document are sequences of their own. What remains of each
-document is indexed by its tokens, in shards of documents with similar
-content. Within a shard, an inverted index with BM25 weights returns the unused
+document is indexed by its tokens, in shards of documents that share rare
+tokens. Within a shard, an inverted index with BM25 weights returns the unused
 neighbours of a seed document, which fill the seed's sequence; the one that
 does not fit is cut, and what is left of it is the next seed.
 """
@@ -28,6 +28,8 @@ WINDOW, END = 1024, 0
 # Documents in a shard's index, terms of a seed that are looked up, and neighbours ranked at a time.
 SHARD, TERMS, NEIGHBOURS = 4096, 12, 16
 K1, B = 1.2, 0.75
+# More than any vocabulary has tokens; three places fit a 64-bit number.
+PLACES = 2**21
 
 PIECES = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
 
@@ -38,27 +40,24 @@ def _encoder(path: str) -> TextIds:
 
 
 def _cut(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Token ids of every document and the id that ends it, in pieces of a window at most, with a lexical key."""
+    """Token ids of every document and the id that ends it, in pieces of a window at most."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for batch in batches:
-            rows: tuple[list, ...] = ([], [], [], [], [])
+            rows: tuple[list, ...] = ([], [], [], [])
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 ids = encoder.encode(text)
                 ids.append(END)
                 ids = np.frombuffer(ids, dtype=np.uint32)
                 for start in range(0, len(ids), WINDOW):
-                    piece = ids[start : start + WINDOW]
-                    # Documents that share many tokens often share the one with the least hash.
-                    key = int((piece * np.uint32(0x9E3779B1)).min()) if len(piece) < WINDOW else None
-                    for column, value in zip(rows, (doc_id, start, len(ids), piece.tobytes(), key), strict=True):
+                    for column, value in zip(rows, (doc_id, start, len(ids), ids[start : start + WINDOW].tobytes()), strict=True):
                         column.append(value)
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
-            names = ["doc_id", "start", "doc_tokens", "ids", "key"]
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            names = ["doc_id", "start", "doc_tokens", "ids"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, types, strict=True)], names=names)
 
-    return docs.mapInArrow(encode, f"{PIECES}, key bigint")
+    return docs.mapInArrow(encode, PIECES)
 
 
 def _document_frequencies(pieces: DataFrame) -> np.ndarray:
@@ -81,6 +80,39 @@ def _document_frequencies(pieces: DataFrame) -> np.ndarray:
     return frequencies
 
 
+def _token_order(frequencies: np.ndarray, total: int) -> np.ndarray:
+    """The place of each token in a random order that favours rare ones.
+
+    The more of their rare tokens two documents share, the likelier the same
+    token comes first in both. Tokens of a single piece, and END, come last.
+    """
+    rarity = np.log((max(total, 1) + 1) / np.maximum(frequencies, 1))
+    draws = np.random.default_rng(7).exponential(size=len(frequencies)) / rarity**2
+    draws[frequencies < 2] = np.inf
+    draws[END] = np.inf
+    order = np.empty(len(draws), dtype=np.int64)
+    order[np.argsort(draws, kind="stable")] = np.arange(len(draws))
+    return order
+
+
+def content_key(ids: np.ndarray, order: np.ndarray) -> int:
+    """The places of a piece's first three tokens in the order, as one number that sorts by the first, then the others."""
+    places, key = order[ids], 0
+    for _ in range(3):
+        least = int(places.min()) if len(places) else PLACES - 1
+        key, places = key * PLACES + least, places[places > least]
+    return key
+
+
+def _with_keys(pieces: DataFrame, order) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [content_key(np.frombuffer(ids.as_buffer(), dtype=np.uint32), order.value) for ids in batch["ids"]]
+            yield batch.append_column("key", pa.array(keys, pa.int64()))
+
+    return pieces.mapInArrow(add, f"{PIECES}, key bigint")
+
+
 class Index:
     """An inverted index over the token ids of some pieces, with BM25 weights."""
 
@@ -148,12 +180,14 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     repeat an id are packed each on its own; other columns are ignored.
     """
     pieces = kept(_cut(texts(docs, F.col("doc_id").cast("long").alias("doc_id")), tokenizer), "token-pieces")
-    whole = pieces.where("key IS NULL").drop("key").withColumn("sequence_id", F.monotonically_increasing_id() * 2).withColumn("offset", F.lit(0).cast("long"))
+    is_whole = F.length("ids") == 4 * WINDOW
+    whole = pieces.where(is_whole).withColumn("sequence_id", F.monotonically_increasing_id() * 2).withColumn("offset", F.lit(0).cast("long"))
 
-    rest = pieces.where("key IS NOT NULL")
+    rest, context = pieces.where(~is_whole), docs.sparkSession.sparkContext
     total = rest.count()
-    frequencies = docs.sparkSession.sparkContext.broadcast(_document_frequencies(rest))
-    shards = rest.repartitionByRange(max(1, math.ceil(total / SHARD)), "key", "doc_id", "start").sortWithinPartitions("key", "doc_id", "start")
+    frequencies = context.broadcast(_document_frequencies(rest))
+    keyed = _with_keys(rest, context.broadcast(_token_order(frequencies.value, total)))
+    shards = keyed.repartitionByRange(max(1, math.ceil(total / SHARD)), "key", "doc_id", "start").sortWithinPartitions("key", "doc_id", "start")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
