@@ -1,7 +1,7 @@
 """Near-duplicate embeddings from a forest of random-projection trees.
 
-Each tree splits the vectors again and again at the median of a random
-projection; vectors near a split go to both sides. Vectors are compared within
+Each tree splits the vectors again and again along a random projection;
+vectors near a split go to both sides. Vectors are compared within
 leaves only, by exact cosine. A link that several leaves see is counted in the
 first of them.
 """
@@ -20,7 +20,7 @@ from cohortlab.llm.components import connected_components
 from cohortlab.llm.tables import kept, read_table
 from cohortlab.llm.vectors import is_usable, to_matrix
 
-TREES, LEAF, OVERLAP = 10, 256, 0.06
+TREES, LEAF = 10, 256
 # The splits are fitted on about this many vectors, at least SUPPORT of them for each leaf.
 FIT_ROWS, SUPPORT = 16_384, 8
 # Larger leaves are compared by pairs of blocks.
@@ -28,26 +28,34 @@ BLOCK = 2048
 
 
 class Forest:
-    """Complete binary trees in level order: the projection of each level and tree, and each node's limits."""
+    """Complete binary trees in level order: the projection of each level and tree, and each node's limits.
 
-    def __init__(self, sample: np.ndarray, rows: int, seed: int = 7):
+    Vectors between a node's limits go to both sides. The limits are as far
+    apart as the projections of two vectors at the threshold typically are. A
+    node is split where that leaves the fewest pairs to compare, and passed on
+    whole where no split saves any, as in a dense group of near copies.
+    """
+
+    def __init__(self, sample: np.ndarray, rows: int, threshold: float, seed: int = 7):
         random = np.random.default_rng(seed)
         depth = math.ceil(math.log2(max(1, rows / LEAF)))
         self.depth = max(0, min(depth, int(math.log2(max(1, len(sample) / SUPPORT)))))
         nodes = 2**self.depth - 1
         self.directions = random.standard_normal((TREES, self.depth, sample.shape[1]))
-        self.low, self.high = np.zeros((TREES, nodes)), np.zeros((TREES, nodes))
+        # With both limits infinite, all vectors go left.
+        self.low, self.high = np.full((TREES, nodes), np.inf), np.full((TREES, nodes), np.inf)
+        reach = math.sqrt(max(0.0, 2 - 2 * threshold)) / 2
         for tree in range(TREES):
-            node = np.zeros(len(sample), dtype=np.int64)
+            members = {0: np.arange(len(sample))}
             for level in range(self.depth):
-                along = sample @ self.directions[tree, level]
-                for one in range(2**level - 1, 2 ** (level + 1) - 1):
-                    inside = along[node == one]
-                    low, middle, high = np.quantile(inside, [0.5 - OVERLAP, 0.5, 0.5 + OVERLAP]) if len(inside) else (0.0, 0.0, 0.0)
-                    self.low[tree, one], self.high[tree, one] = low, high
-                    node[(node == one) & (along > middle)] = -2 * one - 2
-                    node[node == one] = 2 * one + 1
-                    node[node < 0] *= -1
+                along, below = sample @ self.directions[tree, level], {}
+                for node, inside in members.items():
+                    values = along[inside]
+                    if len(inside) * rows > LEAF * len(sample):
+                        self.low[tree, node], self.high[tree, node] = _limits(values, reach)
+                    below[2 * node + 1] = inside[values <= self.high[tree, node]]
+                    below[2 * node + 2] = inside[values >= self.low[tree, node]]
+                members = {node: inside for node, inside in below.items() if len(inside)}
 
     def leaves(self, x: np.ndarray) -> list[np.ndarray]:
         """The leaves of all trees that each vector belongs to, in ascending order."""
@@ -65,6 +73,17 @@ class Forest:
         return np.split(leaves[order], np.searchsorted(rows[order], np.arange(1, len(x))))
 
 
+def _limits(values: np.ndarray, reach: float) -> tuple[float, float]:
+    """The limits around the split that leaves the fewest pairs, or infinite ones if a tenth of them is not saved."""
+    values = np.sort(values)
+    splits = np.quantile(values, np.linspace(0.1, 0.9, 33))
+    left = np.searchsorted(values, splits + reach, "right") / len(values)
+    right = 1 - np.searchsorted(values, splits - reach, "left") / len(values)
+    pairs = left**2 + right**2
+    best = int(pairs.argmin())
+    return (splits[best] - reach, splits[best] + reach) if pairs[best] < 0.9 else (np.inf, np.inf)
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of vec_id and embedding.
 
@@ -99,7 +118,7 @@ def _leaf_links(classes: DataFrame, threshold: float) -> DataFrame:
         same = classes.where(F.size("x") == length)
         share = FIT_ROWS / rows
         sample = same.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(1_000_000 * share) + 1).select("x").toArrow()
-        forest = context.broadcast(Forest(_unit(to_matrix(sample["x"].combine_chunks())) if sample.num_rows else np.zeros((0, length)), rows))
+        forest = context.broadcast(Forest(_unit(to_matrix(sample["x"].combine_chunks())) if sample.num_rows else np.zeros((0, length)), rows, threshold))
         parts.append(_compare(same, forest, threshold))
     if not parts:
         return classes.sparkSession.createDataFrame([], "node bigint, links bigint, least bigint")
