@@ -25,7 +25,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Words that make a nearby string worth weighing, and what may be such a string.
 SENSITIVE = re.compile(r"key|token|secret|passw|pwd|auth|credential|bearer|private|signature|session|cookie|cert|salt|connection", re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,512}(?![A-Za-z0-9+/_=-])")
+# An equals sign parts a name from its value, unless it pads the end of a string.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,512}(?![A-Za-z0-9+/_-])(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 NEAR, AROUND = 64, 256
 # A string is novel when it costs this share of its length, and both letters and digits occur in it.
 NOVEL = 0.7
