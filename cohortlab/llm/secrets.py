@@ -8,8 +8,10 @@ of theirs, and are reported.
 
 from __future__ import annotations
 
+import math
 import re
 from functools import lru_cache
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +28,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Words that make a nearby string worth weighing, and what may be such a string.
 SENSITIVE = re.compile(r"key|token|secret|passw|pwd|auth|credential|bearer|private|signature|session|cookie|cert|salt|connection", re.IGNORECASE | re.ASCII)
 # An equals sign parts a name from its value, unless it pads the end of a string.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,512}(?![A-Za-z0-9+/_-])(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
-NEAR, AROUND = 64, 256
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16}")
+STRING = re.compile(r"[A-Za-z0-9+/_-]+(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+# What is left of a key before its end mark may be too short to weigh.
+LAST_LINE = re.compile(r"""(?:\\[rn]|[\s"'+,])+([A-Za-z0-9+/]+={0,2})(?=(?:\\[rn]|[\s"'+,])*-----END)""")
+# Longer strings are weighed in pieces of at most PIECE characters.
+NEAR, AROUND, PIECE = 64, 256, 512
 # A string is novel when it costs this share of its length, and both letters and digits occur in it.
 NOVEL = 0.7
 
@@ -77,20 +83,31 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 def _novel(text: str) -> list[tuple[int, int, int]]:
+    """Novel strings near sensitive words, and those near a string found so, as the lines of a key are."""
     found, done = [], 0
     for word in SENSITIVE.finditer(text):
         low, high = max(done, word.start()), word.end() + NEAR
-        for m in CANDIDATE.finditer(text, low, min(len(text), high + 512)):
-            if m.start() > high:
-                break
-            done = m.end()
-            string = m[0]
-            mixed = re.search("[0-9]", string) and re.search("[A-Za-z]", string)
-            if mixed and marginal_bytes(text, m.start(), m.end()) >= NOVEL * len(string) * _density(string):
-                found.append((m.start(), 3, m.end()))
+        while m := CANDIDATE.search(text, low, high + 16):
+            low = done = STRING.match(text, m.start()).end()
+            if _is_novel(text, m.start(), done):
+                found.append((m.start(), 3, done))
+                if last := LAST_LINE.match(text, done):
+                    low = done = last.end(1)
+                    found.append((last.start(1), 3, done))
+                high = max(high, done + NEAR)
     return found
 
 
+def _is_novel(text: str, start: int, end: int) -> bool:
+    """Whether a string has letters and digits, and any piece of it is novel."""
+    string = text[start:end]
+    if not (re.search("[0-9]", string) and re.search("[A-Za-z]", string)):
+        return False
+    parts, least = math.ceil(len(string) / PIECE), NOVEL * _density(string)
+    cuts = [start + len(string) * i // parts for i in range(parts + 1)]
+    return any(marginal_bytes(text, a, b) >= least * (b - a) for a, b in pairwise(cuts))
+
+
 def _density(string: str) -> float:
     """The share of a byte that a random character of the string's alphabet is worth."""
     return 0.5 if re.fullmatch("[0-9a-fA-F-]+", string) else 0.75
