@@ -24,11 +24,12 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # The license names whose places are counted, as consecutive words.
 NAMES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-# Every keyword of the rules holds one of these, so a text without them needs no further look.
+# Every text that a rule matches holds one of these or "cc by", so others need no further look.
+# They are single words, as anything but letters and digits may part two.
 STEMS = [
     "licen", "copyleft", "permission", "redistribution", "domain", "creative", "reserved", "proprietary", "wtfpl",
-    "cc by", "cc-by", "cc0", "gpl", "bsd", "openrail", "opendata", "sil.org", "altered source", "apache", "mozilla",
-    "eclipse", "applicable law", "unencumbered", "source code form", "gnu",
+    "cc0", "gpl", "bsd", "rail", "opendata", "ofl", "altered", "apache", "mozilla", "eclipse", "applicable",
+    "unencumbered", "gnu",
 ]
 
 
@@ -92,7 +93,7 @@ def _word_count(text: Column) -> Column:
 
 def _mentions() -> Column:
     # Through an array of one, each text is put in lower case only once.
-    return F.exists(F.array(F.lower("text")), lambda t: reduce(lambda a, b: a | b, [t.contains(stem) for stem in STEMS]))
+    return F.exists(F.array(F.lower("text")), lambda t: reduce(lambda a, b: a | b, [*(t.contains(stem) for stem in STEMS), t.rlike(f"cc{GAP}by")]))
 
 
 def _rules(spark: SparkSession) -> DataFrame:

@@ -151,7 +151,7 @@ VERSIONED = [
     ("cc-by-nc-4.0", "creative commons", r"creative commons attribution non ?commercial 4 0( international)?( licen[cs]e)?"),
     ("cc-by-nc-sa-4.0", "creative commons", r"creative commons attribution non ?commercial share ?alike 4 0( international)?( licen[cs]e)?"),
     ("cc-by-nc-nd-4.0", "creative commons", r"creative commons attribution non ?commercial no ?deriv(ative)?s 4 0( international)?( licen[cs]e)?"),
-    ("openrail-m", "openrail", r"(creativeml |bigscience )?open ?rail m( licen[cs]e)?"),
+    ("openrail-m", "rail m", r"(creativeml |bigscience )?open ?rail m( licen[cs]e)?"),
 ]
 
 # Family names without a version, and statements of ownership.
@@ -160,7 +160,7 @@ FAMILY = [
     ("mit", "mit licence", r"(the )?mit licence"),
     ("mit", "expat", r"expat licen[cs]e"),
     ("mit", "x11", r"x11 licen[cs]e"),
-    ("apache", "apache licen", r"apache (software )?licen[cs]e"),
+    ("apache", "apache", r"apache (software )?licen[cs]e"),
     ("agpl", "affero", r"(gnu )?affero general public licen[cs]e"),
     ("agpl", "agpl", r"agpl"),
     ("lgpl", "lesser general", r"(gnu )?lesser general public licen[cs]e"),
