@@ -215,10 +215,20 @@ def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of `docs`, all columns, without the documents that `near_duplicates` does not keep."""
-    repeats = kept(near_duplicates(docs, width, percent).where("NOT kept").select("doc_id").distinct(), "repeats")
-    suspect = may_be_in("doc_id", repeats, "doc_id")
-    return docs.where(~suspect).union(docs.where(suspect).join(repeats, "doc_id", "left_anti").select(docs.columns))
+    """The rows of `docs`, all columns, with exactly one row of each near-duplicate group.
+
+    It is one with the group's smallest id; rows without an id come last. Rows
+    without words, or without text, all stay.
+    """
+    # Ids may be repeated or missing, so rows are told apart by a stored key of their own.
+    rows = kept(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
+    members = kept(groups.join(rows.select("_row", "doc_id"), "_row"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    repeats = kept(members.join(first.select("first._row"), "_row", "left_anti").select("_row"), "repeats")
+    suspect = may_be_in("_row", repeats, "_row")
+    return rows.where(~suspect).select(docs.columns).union(rows.where(suspect).join(repeats, "_row", "left_anti").select(docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

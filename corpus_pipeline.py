@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id; rows without an id stay."""
+    """One document of each near-duplicate group, the one with the smallest id."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
