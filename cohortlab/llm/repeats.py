@@ -23,8 +23,8 @@ from cohortlab.llm.near_duplicates import mix
 from cohortlab.llm.tables import kept, read_table, texts
 
 LENGTH, GRAM = 400, 272
-# In surroundings the hash of the anchor, a symbol long, stands for the anchor.
-SYMBOL = 8
+# In surroundings the hash of the anchor, written twice to fill a symbol, stands for the anchor.
+SYMBOL = 16
 REST = LENGTH - GRAM
 DEPTH = (REST + SYMBOL) // SYMBOL
 
@@ -112,7 +112,7 @@ def _surroundings(docs: DataFrame) -> DataFrame:
                 slot = (grams & np.uint64(BITS - 1)).astype(np.int64)
                 chosen = np.flatnonzero(slots_held(repeated.value, slot))
                 starts, windows, anchors, grams = starts[chosen], windows[chosen], anchors[chosen], grams[chosen]
-                marks = grams.tobytes()
+                marks = np.repeat(grams, 2).tobytes()
                 around = [
                     raw[s:a] + marks[i * SYMBOL : (i + 1) * SYMBOL] + raw[a + GRAM : s + n - 1 + LENGTH]
                     for i, (s, n, a) in enumerate(zip(starts.tolist(), windows.tolist(), anchors.tolist(), strict=True))
@@ -159,12 +159,13 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     orders the suffixes one symbol deeper. Places that a pass parts share one
     symbol less than its number; `depth` stands for that many or more.
     """
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
+    kind = np.min_scalar_type(len(transforms))
+    shard = np.repeat(np.arange(len(transforms), dtype=kind), [len(t) for t in transforms])
     all_before, ends = np.concatenate(transforms), [int((t == 0).sum()) for t in transforms]
     # Ends of strings come first, in the order of their strings, and differ from each other.
-    last, n = np.repeat(np.arange(len(transforms), dtype=np.uint16), ends), sum(ends)
-    shared, before = np.full(len(shard), depth), np.empty_like(all_before)
-    block = np.zeros(len(shard), dtype=np.int64)
+    last, n = np.repeat(np.arange(len(transforms), dtype=kind), ends), sum(ends)
+    shared, before = np.full(len(shard), depth, dtype=np.int32), np.empty_like(all_before)
+    block = np.zeros(len(shard), dtype=np.int32)
     shared[: n + 1] = 0
     for done in range(depth):
         before[np.argsort(shard, kind="stable")] = all_before
@@ -174,7 +175,7 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
         parted = np.concatenate(([True], (sorted_before[1:] != sorted_before[:-1]) | (block[1:] != block[:-1])))
         parted[: n + 1] = True
         shared[parted & (shared == depth)] = done
-        block = np.cumsum(parted)
+        block = np.cumsum(parted, dtype=np.int32)
     return np.argsort(shard, kind="stable"), shared
 
 
@@ -183,9 +184,10 @@ def repeated_windows(around: list[bytes], copies: np.ndarray) -> list[np.ndarray
     sizes = np.array([len(a) for a in around])
     first = np.concatenate(([0], np.cumsum(sizes)))
     joined = b"".join(around) + bytes(SYMBOL)
-    units = np.empty(len(joined) - SYMBOL, dtype=np.uint64)
-    for shift in range(SYMBOL):
-        units[shift::SYMBOL] = np.frombuffer(joined, "<u8", len(units[shift::SYMBOL]), shift)
+    halves = np.empty(len(joined) - SYMBOL // 2, dtype=np.uint64)
+    for shift in range(8):
+        halves[shift::8] = np.frombuffer(joined, "<u8", len(halves[shift::8]), shift)
+    units = mix(mix(halves[: first[-1]]) + halves[8 : first[-1] + 8])
     # Each is read in whole symbols from each of its first bytes, so that every window starts with a symbol of one string.
     owner = np.repeat(np.arange(len(around)), sizes)
     place = np.arange(len(units)) - first[owner]

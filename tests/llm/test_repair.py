@@ -62,11 +62,19 @@ def test_rules_keep_sequences_and_results_whole():
 
 def test_faults_and_repaired_turns(spark):
     turns = [
-        (1, 0, "system", "Be kind."), (1, 1, "user", "Hello?"), (1, 1, "user", "Hello?"), (1, 3, "user", "Well"), (1, 5, "user", " \n"),
-        (2, None, None, None), (2, None, "tool", "Done."),
-        (3, 4, "user", "Hi."), (3, 5, "assistant", "Hi. "), (3, 6, "user", "x" * 100_000 + "!"), (3, 7, "assistant", "Yes!  "),
+        (1, 0, "system", "Be kind."),
+        (1, 1, "user", "Hello?"),
+        (1, 1, "user", "Hello?"),
+        (1, 3, "user", "Well"),
+        (1, 5, "user", " \n"),
+        (2, None, None, None),
+        (2, None, "tool", "Done."),
+        (3, 4, "user", "Hi."),
+        (3, 5, "assistant", "Hi. "),
+        (3, 6, "user", "x" * 100_000 + "!"),
+        (3, 7, "assistant", "Yes!  "),
         (None, 1, "assistant", "Lost."),
-    ]
+    ]
     table = spark.createDataFrame([(*t, "other") for t in turns], "conv_id long, turn int, role string, text string, cost string")
     found = {r["conv_id"]: r for r in repair.repair_conversations(table).collect()}
     counts = lambda r: (r["gaps"], r["blank"], r["duplicate"], r["truncated"], r["illegal"])
