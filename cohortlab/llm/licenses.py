@@ -118,6 +118,8 @@ def _detections(docs: DataFrame) -> DataFrame:
         F.transform(F.regexp_extract_all("words", F.col("pattern"), F.lit(0)), _word_count).alias("inside"),
     )
     matches = tried.select("doc_id", "text_key", "tier", "place", "label", "confidence", F.posexplode(pieces).alias("nth", "piece"))
+    # Rows that repeat a document would add up.
+    matches = matches.dropDuplicates(["doc_id", "text_key", "tier", "place", "nth"])
     so_far = Window.partitionBy("doc_id", "text_key", "tier", "place").orderBy("nth")
     end = F.sum(F.col("piece.before") + F.coalesce("piece.inside", F.lit(0))).over(so_far)
     return matches.withColumn("end", end).where("piece.inside IS NOT NULL").withColumn("start", F.col("end") - F.col("piece.inside"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import map_batches, read_table, texts
+from cohortlab.llm.tables import in_parts, map_batches, read_table, texts
 
 KINDS = ("assign", "access", "hex", "novel")
 
@@ -31,7 +31,8 @@ SENSITIVE = re.compile(r"key|token|secret|passw|pwd|auth|credential|bearer|priva
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16}")
 STRING = re.compile(r"[A-Za-z0-9+/_-]+(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 # What is left of a key before its end mark may be too short to weigh.
-LAST_LINE = re.compile(r"""(?:\\[rn]|[\s"'+,])+([A-Za-z0-9+/]+={0,2})(?=(?:\\[rn]|[\s"'+,])*-----END)""")
+# No run is tried again at another length, so that long rulers of plus signs cost no more than their length.
+LAST_LINE = re.compile(r"""(?:\\[rn]|[\s"'+,])++([A-Za-z0-9+/]++={0,2}+)(?=(?:\\[rn]|[\s"'+,])*+-----END)""")
 # Longer strings are weighed in pieces of at most PIECE characters.
 NEAR, AROUND, PIECE = 64, 256, 512
 # A string is novel when it costs this share of its length, and both letters and digits occur in it.
@@ -142,7 +143,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """The rows of `docs`, all columns, with the secrets in their texts replaced; a missing text stays missing."""
 
     def replace(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             at = batch.schema.get_field_index("text")
             redacted = pa.array([t and redact(t) for t in batch["text"].to_pylist()], batch.schema.field(at).type)
             yield batch.set_column(at, batch.schema.field(at), redacted)
