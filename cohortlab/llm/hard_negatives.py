@@ -9,7 +9,6 @@ any vector in them can score, and ends once no cell left can change a result.
 from __future__ import annotations
 
 import heapq
-import io
 import math
 from collections.abc import Callable, Iterator
 
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.tables import kept, to_batch
-from cohortlab.llm.vectors import to_matrix
+from cohortlab.llm.vectors import meet, pack, to_matrix
 
 # Vectors in a shard, anchors searched for in one step, centres of each half, and vectors scored at a time.
 SHARD, ANCHORS, CENTRES, STEP = 16384, 256, 16, 512
@@ -107,33 +106,6 @@ def search(index: dict, anchor: np.ndarray, is_wanted: Callable[[np.ndarray], np
     return found
 
 
-def _packed(arrays: dict[str, np.ndarray]) -> bytes:
-    file = io.BytesIO()
-    np.savez(file, **arrays)
-    return file.getvalue()
-
-
-def _pack(rows: DataFrame, size: int, build: Callable[[pa.Table], dict]) -> DataFrame:
-    """Rows of about `size` vectors of one length as arrays, numbered by the task that packed them."""
-    parts = max(1, math.ceil(rows.count() / size))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        batches = [b for b in batches if b.num_rows]
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        lengths = pa.compute.list_value_length(table["x"]).to_numpy()
-        for length in np.unique(lengths):
-            same = table.filter(pa.array(lengths == length))
-            for start in range(0, same.num_rows, 2 * size):
-                content = _packed(build(same.slice(start, 2 * size).combine_chunks()))
-                yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([content], pa.binary())], names=["part", "content"])
-
-    return rows.repartition(parts, "vec_id").mapInArrow(pack, "part bigint, content binary")
-
-
 def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return table["vec_id"].to_numpy(), table["label"].to_numpy(), to_matrix(table["x"].chunk(0))
 
@@ -146,33 +118,9 @@ def _anchor_block(table: pa.Table) -> dict[str, np.ndarray]:
 
 
 def _search_all(anchors: DataFrame, shards: DataFrame, related: bool, k: int) -> DataFrame:
-    """The best `k` rows in every shard for each anchor and each highest score in its column `within`.
-
-    Each task holds one shard and takes the anchors block by block.
-    """
-    last = shards.agg(F.max("part")).first()[0]
-    if last is None:
-        return anchors.sparkSession.createDataFrame([], "anchor_id bigint, within double, vec_id bigint, score bigint")
-    everywhere = _pack(anchors, ANCHORS, _anchor_block).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(last))))
-    both = shards.withColumn("is_block", F.lit(False)).unionByName(everywhere.withColumn("is_block", F.lit(True)))
-    dealt = both.repartitionByRange(last + 1, "part").sortWithinPartitions("part", "is_block")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held = None, []
-        for batch in batches:
-            for at, content, is_block in zip(batch["part"].to_pylist(), batch["content"], batch["is_block"].to_pylist(), strict=True):
-                with np.load(io.BytesIO(content.as_buffer())) as file:
-                    arrays = dict(file)
-                if at != part:
-                    part, held = at, []
-                if not is_block:
-                    held.append(arrays)
-                    continue
-                for index in held:
-                    if index["x"].shape[1] == arrays["x"].shape[1]:
-                        yield _search_block(index, arrays, related, k)
-
-    return dealt.mapInArrow(run, "anchor_id bigint, within double, vec_id bigint, score bigint")
+    """The best `k` rows in every shard for each anchor and each highest score in its column `within`."""
+    search_block = lambda index, block: _search_block(index, block, related, k)
+    return meet(shards, pack(anchors, ANCHORS, _anchor_block), search_block, "anchor_id bigint, within double, vec_id bigint, score bigint")
 
 
 def _search_block(index: dict, block: dict, related: bool, k: int) -> pa.RecordBatch:
@@ -206,7 +154,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     x = F.col("x").cast("array<double>").alias("x")
     one = usable.groupBy("vec_id").agg(F.min(F.struct(F.col("label").cast("long").alias("label"), x)).alias("row"))
     rows = kept(one.select(F.col("vec_id").cast("long").alias("vec_id"), "row.*"), "vectors")
-    shards = kept(_pack(rows, SHARD, lambda table: build_index(*_columns(table))), "vector-shards")
+    shards = kept(pack(rows, SHARD, lambda table: build_index(*_columns(table))), "vector-shards")
     anchors = rows.where(is_anchor)
 
     related = _search_all(anchors.withColumn("within", F.array(F.lit(math.inf))), shards, related=True, k=positives)

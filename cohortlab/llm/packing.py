@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import kept, read_table, texts
+from cohortlab.llm.tables import in_parts, kept, read_table, texts
 from cohortlab.llm.word_tokens import TextIds
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -44,7 +44,7 @@ def _cut(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows: tuple[list, ...] = ([], [], [], [])
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 ids = encoder.encode(text)
@@ -118,15 +118,15 @@ class Index:
 
     def __init__(self, pieces: list[np.ndarray], frequencies: np.ndarray, total: int):
         found = [np.unique(p, return_counts=True) for p in pieces]
-        tokens, counts = (np.concatenate(c) for c in zip(*found, strict=True))
-        owner = np.repeat(np.arange(len(pieces)), [len(t) for t, _ in found])
-        length = np.array([len(p) for p in pieces])
-        rarity = np.log1p((total - frequencies[tokens] + 0.5) / (frequencies[tokens] + 0.5))
+        tokens, counts = np.concatenate([t for t, _ in found]), np.concatenate([n.astype(np.float32) for _, n in found])
+        owner = np.repeat(np.arange(len(pieces), dtype=np.int32), [len(t) for t, _ in found])
+        length = np.array([len(p) for p in pieces], dtype=np.float32)
+        rarity = np.log1p((total - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)[tokens]
         weights = rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length[owner] / length.mean()))
         bounds = np.concatenate(([0], np.cumsum([len(t) for t, _ in found])))
         best = [a + np.argsort(-weights[a:b], kind="stable")[:TERMS] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         self.terms = [tokens[i] for i in best]
-        order = np.argsort(tokens, kind="stable")
+        order = np.argsort(tokens, kind="stable").astype(np.int32)
         self.tokens, self.owner, self.weights = tokens[order], owner[order], weights[order]
         self.size = len(pieces)
 
@@ -191,7 +191,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
-        for shard in _slices(batches, 2 * SHARD):
+        for shard in _slices(batches, SHARD + SHARD // 4):
             ids = [np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in shard["ids"]]
             piece, at, n, window, offset = (np.array(c) for c in zip(*fill_windows(ids, Index(ids, frequencies.value, total)), strict=True))
             columns = {

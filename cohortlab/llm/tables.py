@@ -30,15 +30,21 @@ def texts(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*columns, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work whose memory grows with the batch."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply a function from an Arrow batch to columns of values, batch by batch."""
     empty = df.sparkSession.createDataFrame([], schema)
     arrow = pa.schema([(f.name, _arrow_type(f.dataType.simpleString())) for f in empty.schema])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield to_batch(function(batch), arrow)
+        for batch in in_parts(batches):
+            yield to_batch(function(batch), arrow)
 
     return df.mapInArrow(run, schema)
 

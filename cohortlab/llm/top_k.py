@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, with one threshold for all parts of the vectors.
 
 The dimensions are cut into parts, each giving a local score list per query.
-First the best entries of every local list are gathered and scored in full; the
-k-th best of them is a safe cutoff. An entry that reaches it must reach an
-equal share of it in some part, so only such entries are collected, and then
-scored exactly.
+First the best entries of every local list are gathered, and only those are
+scored in full; the k-th best of them is a safe cutoff. An entry that reaches
+it must reach an equal share of it in some part, so only such entries are
+collected, and then scored exactly.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.tables import kept, read_table
-from cohortlab.llm.vectors import blocks, is_usable, unpack
+from cohortlab.llm.vectors import is_usable, meet, pack, to_matrix
 
 PARTS = 2
 # Vectors in a block. Each block of queries meets each block of vectors once in each phase.
-QUERY_BLOCK, VECTOR_BLOCK = 512, 8192
+QUERY_BLOCK, VECTOR_BLOCK = 512, 4096
 SCALE = 64
 
 
@@ -34,72 +34,57 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """
     usable = vectors.where(F.col("vec_id").isNotNull() & (F.size("x") > 0))
     rows = kept(usable.groupBy("vec_id").agg(F.min("x").alias("x")), "vectors")
-    candidates = kept(blocks(rows, VECTOR_BLOCK, "v"), "vector-blocks")
+    candidates = kept(pack(rows, VECTOR_BLOCK, _block), "vector-blocks")
     queries = rows.where(is_query)
 
-    gathered = _meet(blocks(queries, QUERY_BLOCK, "q"), candidates).mapInArrow(_each(_gather, k), "vec_id bigint, cutoff double")
+    gathered = meet(candidates, pack(queries, QUERY_BLOCK, _block), lambda v, q: _gather(q, v, k), "vec_id bigint, cutoff double")
     cutoffs = kept(gathered.groupBy("vec_id").agg(F.max("cutoff").alias("cutoff")), "cutoffs")
 
-    known = queries.join(cutoffs, "vec_id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(float("-inf"))))
-    met = _meet(blocks(known, QUERY_BLOCK, "q", "cutoff"), candidates)
-    entries = met.mapInArrow(_each(_collect, k), "query_id bigint, vec_id bigint, score bigint")
+    known = queries.join(cutoffs, "vec_id")
+    entries = meet(candidates, pack(known, QUERY_BLOCK, _block), lambda v, q: _collect(q, v, k), "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return entries.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _meet(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every block of the stated queries with every block of vectors of the same length."""
-    length = lambda side: F.length(f"{side}_x") / F.length(f"{side}_ids")
-    return queries.crossJoin(candidates).where(length("q") == length("v"))
+def _block(table: pa.Table) -> dict[str, np.ndarray]:
+    found = {"ids": table["vec_id"].to_numpy(), "x": to_matrix(table["x"].chunk(0))}
+    return found | ({"cutoff": table["cutoff"].to_numpy()} if "cutoff" in table.column_names else {})
 
 
-def _each(function, k: int):
-    def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield function(row, k)
+def _local_scores(queries: dict, vectors: dict) -> list[np.ndarray]:
+    """The share of every score that each part of the vectors gives; a query has none with itself."""
+    q, x = queries["x"], vectors["x"]
+    scores = [q[:, c] @ x[:, c].T for c in np.array_split(np.arange(q.shape[1]), min(PARTS, q.shape[1]))]
+    for share in scores:
+        share[queries["ids"][:, None] == vectors["ids"][None, :]] = -np.inf
+    return scores
 
-    return run
 
-
-def _local_scores(row: dict) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    query_ids, q = unpack(row["q_ids"], row["q_x"])
-    ids, x = unpack(row["v_ids"], row["v_x"])
-    cuts = np.array_split(np.arange(q.shape[1]), min(PARTS, q.shape[1]))
-    scores = [q[:, c] @ x[:, c].T for c in cuts]
-    own = query_ids[:, None] == ids[None, :]
-    scores[0][own] = -np.inf
-    return query_ids, ids, scores
-
-
-def _gather(row: dict, k: int) -> pa.RecordBatch:
+def _gather(queries: dict, vectors: dict, k: int) -> pa.RecordBatch:
     """Per query, the k-th best full score among the best entries of the local lists."""
-    query_ids, ids, scores = _local_scores(row)
-    cutoffs = np.full(len(query_ids), -np.inf)
-    if len(ids) > k:
-        total = sum(scores)
+    cutoffs = np.full(len(queries["ids"]), -np.inf)
+    if len(vectors["ids"]) > k:
+        scores = _local_scores(queries, vectors)
         best = np.concatenate([np.argpartition(-s, k, axis=1)[:, : k + 1] for s in scores], axis=1)
         best.sort(axis=1)
-        found = np.take_along_axis(total, best, axis=1)
+        found = sum(np.take_along_axis(s, best, axis=1) for s in scores)
         found[:, 1:][best[:, 1:] == best[:, :-1]] = -np.inf
         cutoffs = -np.partition(-found, k - 1, axis=1)[:, k - 1]
-    return pa.RecordBatch.from_arrays([pa.array(query_ids), pa.array(cutoffs)], names=["vec_id", "cutoff"])
+    return pa.RecordBatch.from_arrays([pa.array(queries["ids"]), pa.array(cutoffs)], names=["vec_id", "cutoff"])
 
 
-def _collect(row: dict, k: int) -> pa.RecordBatch:
+def _collect(queries: dict, vectors: dict, k: int) -> pa.RecordBatch:
     """The best k of the entries that reach a query's cutoff, ties to the smaller id."""
-    query_ids, ids, scores = _local_scores(row)
-    cutoff = np.frombuffer(row["q_extra"], dtype=np.float64)[:, None]
-    able = np.logical_or.reduce([s >= cutoff / len(scores) for s in scores])
-    q, v = np.nonzero(able)
+    scores, cutoff = _local_scores(queries, vectors), queries["cutoff"][:, None]
+    q, v = np.nonzero(np.logical_or.reduce([s >= cutoff / len(scores) for s in scores]))
     total = sum(s[q, v] for s in scores)
     reached = (total >= cutoff[q, 0]) & np.isfinite(total)
     q, v, total = q[reached], v[reached], total[reached]
-    order = np.lexsort((ids[v], -total, q))
+    order = np.lexsort((vectors["ids"][v], -total, q))
     q, v, total = q[order], v[order], total[order]
     place = np.arange(len(q)) - np.searchsorted(q, q)
     q, v, total = q[place < k], v[place < k], total[place < k]
-    columns = [query_ids[q], ids[v], total.astype(np.int64)]
+    columns = [queries["ids"][q], vectors["ids"][v], total.astype(np.int64)]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
 

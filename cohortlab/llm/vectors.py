@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,31 +23,53 @@ def to_matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def blocks(rows: DataFrame, size: int, prefix: str, extra: str | None = None) -> DataFrame:
-    """Pack rows of vec_id and x into rows that hold about `size` of them, as columns ids and x of bytes.
+def pack(rows: DataFrame, size: int, build: Callable[[pa.Table], dict[str, np.ndarray]]) -> DataFrame:
+    """Blocks of about `size` rows as one value each, `content`, and `part`, the number of the task that packed them.
 
-    `extra` names a numeric column to pack along. Vectors of different lengths
-    go to different blocks. Column names start with `prefix`.
+    `rows` has vec_id, x and what else `build` needs to turn a table into
+    arrays. Vectors of different lengths go to different blocks.
     """
     parts = max(1, math.ceil(rows.count() / size))
-    names = [f"{prefix}_ids", f"{prefix}_x", f"{prefix}_extra"]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
             return
+        table = pa.Table.from_batches(batches)
         lengths = pa.compute.list_value_length(table["x"]).to_numpy()
         for length in np.unique(lengths):
-            same = table.filter(pa.array(lengths == length)).combine_chunks()
+            same = table.filter(pa.array(lengths == length))
             for start in range(0, same.num_rows, 2 * size):
-                some = same.slice(start, 2 * size).combine_chunks()
-                values = to_matrix(some["x"].chunk(0))
-                columns = [some["vec_id"].to_numpy(), values, some[extra].to_numpy().astype(np.float64) if extra else np.empty(0)]
-                yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], names=names)
+                file = io.BytesIO()
+                np.savez(file, **build(same.slice(start, 2 * size).combine_chunks()))
+                yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([file.getvalue()], pa.binary())], names=["part", "content"])
 
-    return rows.repartition(parts, "vec_id").mapInArrow(pack, ", ".join(f"{n} binary" for n in names))
+    return rows.repartition(parts, "vec_id").mapInArrow(run, "part bigint, content binary")
 
 
-def unpack(ids: bytes, x: bytes) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(ids, dtype=np.int64)
-    return ids, np.frombuffer(x, dtype=np.float64).reshape(len(ids), -1)
+def meet(held: DataFrame, passing: DataFrame, search: Callable[[dict, dict], pa.RecordBatch], schema: str) -> DataFrame:
+    """What `search` finds for each block of `held` and each block of `passing` with vectors `x` of the same length.
+
+    Each task holds the blocks of one part and takes the passing ones in turn.
+    """
+    last = held.agg(F.max("part")).first()[0]
+    if last is None:
+        return held.sparkSession.createDataFrame([], schema)
+    everywhere = passing.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(last))))
+    both = held.withColumn("passes", F.lit(False)).unionByName(everywhere.withColumn("passes", F.lit(True)))
+    dealt = both.repartitionByRange(last + 1, "part").sortWithinPartitions("part", "passes")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, blocks = None, []
+        for batch in batches:
+            for at, content, passes in zip(batch["part"].to_pylist(), batch["content"], batch["passes"].to_pylist(), strict=True):
+                with np.load(io.BytesIO(content.as_buffer())) as file:
+                    arrays = dict(file)
+                if at != part:
+                    part, blocks = at, []
+                if passes:
+                    yield from (search(block, arrays) for block in blocks if block["x"].shape[1] == arrays["x"].shape[1])
+                else:
+                    blocks.append(arrays)
+
+    return dealt.mapInArrow(run, schema)

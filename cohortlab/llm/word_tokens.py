@@ -85,10 +85,10 @@ class TextIds:
     """Token ids of texts, for byte-level tokenizers, which keep white space."""
 
     def __init__(self, path: str):
-        self.tokenizer = load_tokenizer(path)
+        self.path = path
         self.ranks, self.special = _load_ranks(path)
 
     def encode(self, text: str) -> array:
         if any(s in text for s in self.special):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
+            return array("I", load_tokenizer(self.path).encode(text, add_special_tokens=False).ids)
         return array("I", self.ranks.encode_ordinary(text))
