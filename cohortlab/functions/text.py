@@ -38,9 +38,9 @@ MISSING_TOKENS: tuple[str, ...] = (
 )
 
 # A decimal number between optional white space: an optional sign, digits with
-# an optional fraction or a bare fraction, and an optional exponent.
+# at most one point before, among or after them, and an optional exponent.
 # Infinities, thousands separators and unit suffixes do not match.
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # White space removed around numbers and ids: space, tab, line breaks, form feed.
 WHITE_SPACE = " \t\n\x0b\x0c\r"

@@ -20,7 +20,7 @@ def number(col: str) -> str:
     text = missing(col)
     stripped = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
     return (
-        f"(CASE WHEN regexp_full_match({text}, '\\s*[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+        f"(CASE WHEN regexp_full_match({text}, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
         f"AND NOT isinf(TRY_CAST({stripped} AS DOUBLE)) THEN TRY_CAST({stripped} AS DOUBLE) END)"
     )
 

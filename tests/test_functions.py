@@ -39,7 +39,11 @@ def test_missing_tokens_become_null_and_others_stay(spark):
         ("12O4", None),
         ("day 7", None),
         ("–", None),
-        ("57.", None),
+        ("57.", 57.0),
+        ("57.e1", 570.0),
+        ("-3.", -3.0),
+        (".", None),
+        ("5.7.", None),
         ("1d", None),
         ("", None),
         (None, None),
