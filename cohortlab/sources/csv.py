@@ -2,20 +2,29 @@
 
 Spark's CSV reader binds columns by position and takes one header for all
 files, but lab files list their columns in any order. `read_headed_csv`
-therefore reads every record as text with the header kept as data, finds each
-file's header (its first record) and picks fields by name through a join on
-the file path. Files are read whole (`multiLine`), so quoted fields may hold
-commas, doubled quotes and line breaks.
+therefore reads every record with the header kept as data and picks fields by
+name through a join on the file path.
+
+Quoted fields may hold commas, doubled quotes and line breaks. Where a record
+starts thus depends on all quotes before it, and Spark's own reader gives a
+whole file to one task. Here each task takes a split of a file and follows the
+quotes in it twice, as if the split began outside a quoted field and as if it
+began inside one. The few numbers that each split ends with then tell, file by
+file, which of the two is true, and how many records came before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlab.session import written_once
+
 # Options that keep text exactly: RFC 4180 quoting with doubled quotes, no
 # trimming, NULL as an empty field.
 _CSV_OPTIONS: dict[str, str] = {
@@ -31,6 +40,14 @@ _CSV_OPTIONS: dict[str, str] = {
 # A text that no field holds. Read as NULL in place of the empty text, it keeps the two apart.
 _NO_TEXT = "\u0001"
 
+# A field, and a line that begins outside or inside a quoted field and ends outside. Quotes count only where a field starts with one.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
+_CLOSED = re.compile(f"{_FIELD}(?:,{_FIELD})*+", re.DOTALL)
+_CLOSES = re.compile(f'(?:[^"]++|"")*+"[^,]*+(?:,{_FIELD})*+', re.DOTALL)
+
+# What a line is: nothing, a whole record, or part of a record of several lines.
+_NONE, _WHOLE, _MORE = 0, 1, 2
+
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Writes a headed CSV output, globally ordered by `order_by` across its part files."""
@@ -52,38 +69,87 @@ def read_headed_csv(spark: SparkSession, paths: Sequence[str] | str, columns: Se
     header being 1; a record spanning several lines counts once) and
     `_modified` (the file's modification time).
     """
-    paths = paths if isinstance(paths, str) else list(paths)
-    # No record has more fields than the most commas in a line allow, line breaks in header names aside.
-    widest = spark.read.text(paths).agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(",")))))
-    width = (widest.first()[0] or 0) + 1
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
-    options = dict(_CSV_OPTIONS, header="false", mode="PERMISSIVE")
-    records = (
-        spark.read.options(**options)
-        .schema(raw_schema)
-        .csv(paths)
-        .select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_modification_time").alias("_modified"),
-            F.monotonically_increasing_id().alias("_record"),
-            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_fields"),
-        )
-    )
-    # A file is read by one task in record order, so its header is its record
-    # with the smallest id. That id comes from a hash aggregate of longs (one
-    # row per file after map-side combining); the header's fields are then
-    # fetched by joining on (file, record id). Both small tables are
-    # broadcast by Spark's size-checked join selection when they fit.
-    first = records.groupBy("_file").agg(F.min("_record").alias("_header_record"))
-    headers = (
-        records.withColumnRenamed("_record", "_header_record")
-        .join(first, ["_file", "_header_record"], "left_semi")
-        .select("_file", "_header_record", F.col("_fields").alias("_names"))
-    )
-    joined = records.join(headers, "_file").where(F.col("_record") != F.col("_header_record"))
+    records = _records(spark, paths if isinstance(paths, str) else list(paths))
+    names = records.where("_line = 1").select("_file", F.col("_record").alias("_header"))
+    commas = F.length("_header") - F.length(F.replace("_header", F.lit(",")))
+    width = (names.agg(F.max(commas)).first()[0] or 0) + 1
+    options = {k: v for k, v in _CSV_OPTIONS.items() if k not in ("header", "encoding")}
+
+    def fields(record: str) -> Column:
+        parsed = F.from_csv(record, ", ".join(f"_c{i} string" for i in range(width)), options)
+        return F.array(*[parsed[f"_c{i}"] for i in range(width)])
+
+    joined = records.where("_line > 1").select("_file", "_line", "_modified", fields("_record").alias("_fields"))
+    joined = joined.join(names.select("_file", fields("_header").alias("_names")), "_file")
     picked = []
     for name in columns:
         position = F.array_position(F.col("_names"), F.lit(name))
         picked.append(F.when(position > 0, F.element_at(F.col("_fields"), position.cast("int"))).alias(name))
-    line = (F.col("_record") - F.col("_header_record") + 1).alias("_line")
-    return joined.select("_file", line, "_modified", *picked)
+    return joined.select("_file", "_line", "_modified", *picked)
+
+
+def _ends_inside(line: str, inside: bool) -> bool:
+    """Whether a quoted field is open at the end of a line, given whether one was at its start."""
+    if '"' not in line:
+        return inside
+    return not (_CLOSES if inside else _CLOSED).fullmatch(line)
+
+
+def _follow_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line's part in the records of its split, should the split begin outside (0) or inside (1) a quoted field."""
+    split, inside, started, n = None, [False, True], [0, 0], 0
+    for batch in batches:
+        out: dict[str, list] = {"_n": [], **{f"{name}{start}": [] for start in (0, 1) for name in ("_part", "_started", "_inside")}}
+        for file, block, line in zip(*(batch[c].to_pylist() for c in ("_file", "_block", "value")), strict=True):
+            if (file, block) != split:
+                split, inside, started, n = (file, block), [False, True], [0, 0], 0
+            out["_n"].append(n)
+            n += 1
+            for start in (0, 1):
+                begins, blank = not inside[start], line in ("", "\r")
+                inside[start] = _ends_inside(line, inside[start])
+                started[start] += begins and not blank
+                part = _MORE if not begins or inside[start] else _NONE if blank else _WHOLE
+                for name, value in (("_part", part), ("_started", started[start]), ("_inside", inside[start])):
+                    out[f"{name}{start}"].append(value)
+        types = {"_n": pa.int64(), "_part": pa.int32(), "_started": pa.int64(), "_inside": pa.bool_()}
+        for name, values in out.items():
+            batch = batch.append_column(name, pa.array(values, types[name.rstrip("01")]))
+        yield batch
+
+
+def _records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """All records that are not empty, as text: _file, _modified, _line (from 1) and _record."""
+    source = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("_modified"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        "value",
+    )
+    followed = ", ".join(f"_part{s} int, _started{s} bigint, _inside{s} boolean" for s in (0, 1))
+    # Stored, as a second scan may split the files elsewhere.
+    lines = written_once(source.mapInArrow(_follow_quotes, f"_file string, _modified timestamp, _block bigint, value string, _n bigint, {followed}"), "csv-lines")
+
+    ends = F.max_by(F.struct("_inside0", "_started0", "_inside1", "_started1"), "_n")
+    splits = lines.groupBy("_file", "_block").agg(ends.alias("end")).groupBy("_file").agg(F.array_sort(F.collect_list(F.struct("_block", "end"))).alias("splits"))
+
+    def take(state: Column, split: Column) -> Column:
+        end, before = split["end"], F.struct(split["_block"].alias("_block"), state["inside"].alias("inside"), state["before"].alias("before"))
+        return F.struct(
+            F.when(state["inside"], end["_inside1"]).otherwise(end["_inside0"]).alias("inside"),
+            (state["before"] + F.when(state["inside"], end["_started1"]).otherwise(end["_started0"])).alias("before"),
+            F.concat(state["starts"], F.array(before)).alias("starts"),
+        )
+
+    nothing = F.array().cast("array<struct<_block: bigint, inside: boolean, before: bigint>>")
+    begin = F.struct(F.lit(False).alias("inside"), F.lit(0).cast("long").alias("before"), nothing.alias("starts"))
+    starts = splits.select("_file", F.inline(F.aggregate("splits", begin, take, lambda state: state["starts"])))
+
+    true_one = lambda name: F.when(F.col("inside"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
+    placed = lines.join(starts, ["_file", "_block"]).select(
+        "_file", "_modified", "_block", "_n", "value", true_one("_part").alias("_part"), (F.col("before") + true_one("_started")).alias("_line")
+    )
+    parts = F.array_sort(F.collect_list(F.struct("_block", "_n", "value")))
+    longer = placed.where(F.col("_part") == _MORE).groupBy("_file", "_modified", "_line").agg(F.array_join(parts["value"], "\n").alias("value"))
+    whole = placed.where(F.col("_part") == _WHOLE).select("_file", "_modified", "_line", "value")
+    return whole.unionByName(longer).select("_file", "_modified", "_line", F.regexp_replace("value", "\r$", "").alias("_record"))
