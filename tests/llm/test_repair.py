@@ -70,7 +70,7 @@ def test_faults_and_repaired_turns(spark):
         (2, None, None, None),
         (2, None, "tool", "Done."),
         (3, 4, "user", "Hi."),
-        (3, 5, "assistant", "Hi. "),
+        (3, 5, "assistant", "Hi.\u00a0 "),
         (3, 6, "user", "x" * 100_000 + "!"),
         (3, 7, "assistant", "Yes!  "),
         (None, 1, "assistant", "Lost."),
@@ -81,6 +81,7 @@ def test_faults_and_repaired_turns(spark):
     assert counts(found[1]) == (2, 1, 1, 1, 3)
     assert (found[1]["cost"], found[1]["audit"]) == cheapest_by_search("suxUx")
     assert counts(found[2]) == (0, 1, 0, 0, 1) and (found[2]["cost"], found[2]["audit"], found[2]["roles"]) == (8, "DD", [])
+    # A no-break space is no white space here, so the turn before it is truncated.
     assert counts(found[3]) == (0, 0, 0, 1, 0) and found[3]["audit"] == "KKKK" and found[3]["texts"] == [t[3] for t in turns[7:11]]
     assert found[None]["audit"] == "IK" and found[None]["roles"] == ["user", "assistant"] and found[None]["texts"] == ["", "Lost."]
     assert repair.repair_conversations(table.limit(0)).count() == 0
