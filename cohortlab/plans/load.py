@@ -36,6 +36,7 @@ from cohortlab.schema import FREQUENCIES, POPULATIONS, SAMPLES, TABLE_KEYS
 from cohortlab.session import run_dir
 from cohortlab.sources import landed as landed_rows
 from cohortlab.sources.csv import read_csv, write_csv
+from cohortlab.sources.key_ranges import read_holding
 from cohortlab.sources.model import TABLES, Model, ModelStore, conform, read_model, append_missing
 
 _BUILDERS = {
@@ -133,7 +134,8 @@ def load_landed(
         valid = prepared.where(landed_rows.valid_only(prepared))
         for table in TABLES:
             if table in tables:
-                store.append(table, new_rows(valid, store.read(table), table))
+                stored = read_holding(store, table, valid) if store.ranged else store.read(table)
+                store.append(table, new_rows(valid, stored, table))
         model = store.model()
         if outputs.frequencies:
             append_new_frequencies(spark, model, affected_samples(model, valid), outputs.frequencies)

@@ -64,18 +64,21 @@ class ModelStore:
     """Append-only table folders under `root`, over an optional read-only snapshot.
 
     `snapshot` maps a table name to the Parquet paths that hold its rows before
-    the first load into this store.
+    the first load into this store. A `ranged` store keeps the range of ids in
+    each file, and its loads open only files that can hold their ids; this pays
+    once a table has many files.
     """
 
     spark: SparkSession
     root: str
     snapshot: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    ranged: bool = False
 
     @classmethod
-    def over_tables(cls, spark: SparkSession, root: str, data_dir: str) -> "ModelStore":
+    def over_tables(cls, spark: SparkSession, root: str, data_dir: str, ranged: bool = False) -> "ModelStore":
         """A store whose starting rows are the tables `<data_dir>/<table>.parquet`."""
         base = data_dir.rstrip("/")
-        return cls(spark, root.rstrip("/"), {t: (f"{base}/{t}.parquet",) for t in TABLES})
+        return cls(spark, root.rstrip("/"), {t: (f"{base}/{t}.parquet",) for t in TABLES}, ranged)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -96,7 +99,10 @@ class ModelStore:
         return Model(*(self.read(t) for t in TABLES))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        conform(rows, table).write.mode("append").parquet(self.path(table))
+        rows = conform(rows, table)
+        if self.ranged:  # files of neighbouring ids, so that later loads meet few of them
+            rows = rows.repartitionByRange(TABLE_KEYS[table])
+        rows.write.mode("append").parquet(self.path(table))
 
 
 def compact_store(store: ModelStore, new_root: str, rows_per_file: int = 5_000_000) -> ModelStore:
@@ -109,7 +115,7 @@ def compact_store(store: ModelStore, new_root: str, rows_per_file: int = 5_000_0
     operator to retire once readers have switched.
     """
     spark = store.spark
-    compacted = ModelStore(spark, new_root.rstrip("/"))
+    compacted = ModelStore(spark, new_root.rstrip("/"), ranged=store.ranged)
     for table in TABLES:
         rows = store.read(table)
         key = TABLE_KEYS[table]
