@@ -25,6 +25,9 @@ DISPLAY_ORDER: tuple[str, ...] = ("sample", "population")
 
 DEFAULT_PAGE_SIZE = 100
 
+# Sample ids are counted in ranges of 2^RANGE_BITS.
+RANGE_BITS = 12
+
 
 def with_total(df: DataFrame, populations: Sequence[str] = POPULATIONS) -> DataFrame:
     """Adds total_count, the sum of the counts; NULL when any count is NULL."""
@@ -56,13 +59,42 @@ def page(long: DataFrame, number: int, size: int = DEFAULT_PAGE_SIZE) -> DataFra
     Planned as a top-k (`TakeOrderedAndProject` with an offset), so each task
     keeps at most number * size rows and no global sort is needed.
     """
-    first = (number - 1) * size
-    rows = long.orderBy(*DISPLAY_ORDER).offset(first).limit(size)
+    return _numbered(long, (number - 1) * size, size, 0)
+
+
+def _numbered(long: DataFrame, skip: int, size: int, before: int) -> DataFrame:
+    """The `size` rows after the first `skip`, numbered as if `before` more rows stood before the table."""
+    rows = long.orderBy(*DISPLAY_ORDER).offset(skip).limit(size)
     # The numbering window sees at most `size` rows.
-    numbered = rows.withColumn("row_number", F.row_number().over(Window.orderBy(*DISPLAY_ORDER)) + F.lit(first))
+    numbered = rows.withColumn("row_number", F.row_number().over(Window.orderBy(*DISPLAY_ORDER)) + F.lit(before + skip))
     return numbered.select(F.col("row_number").cast("long").alias("row_number"), *FREQUENCY_COLUMNS)
 
 
+def rank_index(long: DataFrame) -> DataFrame:
+    """Per range of 2^RANGE_BITS sample ids: its number, its rows, and how many rows stand before it in display order.
+
+    One task adds up the ranges in order; each is one row, whatever it holds.
+    """
+    ranges = long.groupBy(F.shiftright("sample", RANGE_BITS).alias("id_range")).agg(F.count("*").alias("rows"))
+    earlier = Window.orderBy("id_range").rowsBetween(Window.unboundedPreceding, -1)
+    return ranges.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).cast("long"))
+
+
+def indexed_page(long: DataFrame, index: DataFrame, number: int, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """The same rows as `page`, from the ranges of sample ids that hold them alone.
+
+    `index` is the table's stored `rank_index`. The condition on `sample`
+    reaches the scan, so in a table sorted by sample any page costs the same.
+    """
+    first = (number - 1) * size
+    met = index.where((F.col("before") < first + size) & (F.col("before") + F.col("rows") > first))
+    found = met.agg(F.min("id_range").alias("low"), F.max("id_range").alias("high"), F.min("before").alias("before")).first()
+    if found["low"] is None:
+        return _numbered(long.limit(0), 0, size, 0)
+    inside = F.col("sample").between(found["low"] << RANGE_BITS, ((found["high"] + 1) << RANGE_BITS) - 1)
+    return _numbered(long.where(inside), first - found["before"], size, found["before"])
+
+
 def page_after(long: DataFrame, after: tuple[int, str] | None = None, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """The `size` rows that follow the key `after` = (sample, population) in display order.
 

@@ -2,8 +2,10 @@
 
 A selection fixes some attributes and leaves others open. Each sample profile
 (a combination of attributes) is looked up under every pattern of open
-attributes that the selections use, at most 2^7, so matching is a join on equal
-keys and costs the same however many selections share a pattern.
+attributes that the selections use, at most 2^7. Age ranges are cut into aligned
+intervals, of which each age lies in one per length. So matching is a join on
+equal keys that yields matches only, and costs the same however many selections
+share a pattern.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.cohort import MISSING_LABEL
+from cohortlab.operators.ranges import aligned_blocks
 
 TIME = "time_from_treatment_start"
 
@@ -21,13 +24,14 @@ PROFILE: tuple[str, ...] = (*ATTRIBUTES, "age")
 
 
 def _fixed(selections: DataFrame) -> DataFrame:
-    """Per selection and chosen study: the age range, the pattern of fixed attributes and their values."""
+    """Per selection, chosen study and interval of ages: the pattern of fixed attributes and their values."""
     studies = F.array_distinct(F.filter("projects", lambda p: p.isNotNull()))
     chosen = F.when(F.size("projects") > 0, studies).otherwise(F.array(F.lit(None).cast("string")))
     rows = selections.withColumn("project_name", F.explode(chosen))
     values = F.array(*[F.col(a).cast("string") for a in ATTRIBUTES])
     pattern = F.transform(values, lambda v: v.isNotNull())
-    return rows.select("selection_id", "min_age", "max_age", pattern.alias("pattern"), values.alias("values"))
+    ages = F.inline(aligned_blocks(F.col("min_age"), F.col("max_age")))
+    return rows.select("selection_id", pattern.alias("pattern"), values.alias("values"), ages)
 
 
 def _own_value(attribute: str) -> Column:
@@ -45,19 +49,37 @@ def matches(profiles: DataFrame, selections: DataFrame) -> DataFrame:
     missing meets no selection; an empty list of studies means all of them.
     """
     fixed = _fixed(selections)
-    patterns = [r["pattern"] for r in fixed.select("pattern").distinct().collect()]  # 2^7 at most
+    shapes = fixed.select("pattern", "level").distinct().collect()  # 2^7 patterns at most, and as many levels as ages have bits
     keys = [
         F.struct(
             F.array(*map(F.lit, p)).alias("pattern"),
             F.array(*[_own_value(a) if on else F.lit(None).cast("string") for a, on in zip(ATTRIBUTES, p, strict=True)]).alias("values"),
+            F.lit(level).alias("level"),
+            F.shiftright(F.col("age").cast("long"), level).alias("block"),
         )
-        for p in patterns
+        for p, level in shapes
     ]
     if not keys:
         return profiles.select("profile", F.lit(None).cast("long").alias("selection_id")).limit(0)
-    looked_up = profiles.where("age IS NOT NULL").select("profile", "age", F.inline(F.array(*keys)))
-    return (
-        looked_up.join(fixed, ["pattern", "values"])
-        .where(F.col("age").between(F.col("min_age"), F.col("max_age")))
-        .select("profile", "selection_id")
-    )
+    looked_up = profiles.where("age IS NOT NULL").select("profile", F.inline(F.array(*keys)))
+    return looked_up.join(fixed, ["pattern", "values", "level", "block"]).select("profile", "selection_id")
+
+
+def subject_groups(samples: DataFrame) -> DataFrame:
+    """How many subjects share a study, a response and the same set of profiles.
+
+    A selection takes in a subject if it meets any profile of one of the
+    subject's samples, so these few groups count the subjects of any selection
+    exactly, and each subject once.
+    """
+    own = samples.groupBy("subject_id", "project_name", "response").agg(F.array_sort(F.collect_set("profile")).alias("profiles"))
+    groups = own.groupBy("project_name", "response", "profiles").agg(F.count("*").alias("subjects"))
+    return groups.withColumn("subject_group", F.sha2(F.to_json(F.struct("project_name", "response", "profiles")), 256))
+
+
+def selected_subjects(groups: DataFrame, met: DataFrame) -> DataFrame:
+    """Subjects per selection, study and response, from stored `subject_groups` and the profiles that selections meet."""
+    columns = ["selection_id", "response", "project_name"]
+    each = groups.withColumn("profile", F.explode("profiles")).join(met, "profile")
+    once = each.select("subject_group", "subjects", *columns).distinct()
+    return once.groupBy(*columns).agg(F.sum("subjects").alias("subject_count"))

@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cohort as co
-from cohortlab.operators.frequencies import DISPLAY_ORDER, frequencies, page, page_info, with_total
+from cohortlab.operators.frequencies import (
+    DEFAULT_PAGE_SIZE,
+    DISPLAY_ORDER,
+    frequencies,
+    indexed_page,
+    page,
+    page_info,
+    rank_index,
+    with_total,
+)
 from cohortlab.operators.summary import population_summary as summarize
 from cohortlab.operators.summary import summary_aggregates, summary_columns
 from cohortlab.operators.summary import summary_cube as merge_selections
@@ -73,6 +82,21 @@ def frequency_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return page(cohort_frequencies(read_model(spark, data_dir)), SHOWN_PAGE)
 
 
+def store_pages(long: DataFrame, path: str) -> None:
+    """Stores a frequency table sorted for paging as `<path>/rows`, and its rank index as `<path>/index`."""
+    long.select(*FREQUENCY_COLUMNS).repartitionByRange("sample").sortWithinPartitions(*DISPLAY_ORDER).write.parquet(f"{path}/rows")
+    rank_index(long.sparkSession.read.parquet(f"{path}/rows")).write.parquet(f"{path}/index")
+
+
+def last_frequency_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last page of the default cohort's frequency table, found through its rank index."""
+    path = run_dir(spark, "frequency-pages")
+    store_pages(cohort_frequencies(read_model(spark, data_dir)), path)
+    rows, index = spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/index")
+    total = index.agg(F.sum("rows")).first()[0] or 0
+    return indexed_page(rows, index, max(1, -(-total // DEFAULT_PAGE_SIZE)))
+
+
 def frequency_page_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and paging figures of the default cohort's frequency table, page 3."""
     return page_info(cohort_frequencies(read_model(spark, data_dir)), SHOWN_PAGE)
@@ -130,3 +154,19 @@ def summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     long = cohort_frequencies(read_model(spark, data_dir), co.DEFAULT_COHORT, COHORT_ATTRIBUTES)
     return merge_selections(long, COHORT_ATTRIBUTES)
+
+
+LAST_FREQUENCY_PAGE_SQL = """
+WITH wide AS (
+  SELECT sample_id AS sample, b_cell, cd4_t_cell, cd8_t_cell, monocyte, nk_cell,
+         b_cell + cd8_t_cell + cd4_t_cell + nk_cell + monocyte AS total_count
+  FROM samples JOIN subjects USING (subject_id) JOIN projects USING (project_id) WHERE age BETWEEN 50 AND 79
+),
+long AS (
+  SELECT * FROM wide UNPIVOT INCLUDE NULLS (count FOR population IN (b_cell, cd4_t_cell, cd8_t_cell, monocyte, nk_cell))
+),
+numbered AS (SELECT row_number() OVER (ORDER BY sample, population) AS row_number, count(*) OVER () AS n, * FROM long)
+SELECT row_number, sample, total_count, population, count,
+       round_even(count * 100.0 / nullif(total_count, 0), 2) AS percentage
+FROM numbered WHERE row_number > (n - 1) // 100 * 100
+"""

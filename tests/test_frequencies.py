@@ -7,9 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortlab.operators.frequencies import frequencies, page, page_after, page_info, with_total
+from cohortlab.operators.frequencies import frequencies, indexed_page, page, page_after, page_info, rank_index, with_total
 from cohortlab.operators.summary import population_summary
+from cohortlab.plans.frequency_reports import store_pages
 from cohortlab.schema import POPULATIONS
+from cohortlab.session import run_dir
 
 WIDE = "sample long, b_cell double, cd8_t_cell double, cd4_t_cell double, nk_cell double, monocyte double"
 
@@ -36,6 +38,19 @@ def test_pages_concatenate_to_display_order(spark):
     assert page(long, 3).count() == 0
 
 
+def test_indexed_pages_equal_numbered_ones_and_read_their_range_only(spark):
+    wide = spark.range(0, 200_000, 97).selectExpr("id AS sample", *[f"{i}.0D AS {p}" for i, p in enumerate(POPULATIONS)])
+    path = run_dir(spark, "pages")
+    store_pages(frequencies(with_total(wide)), path)
+    rows, index = spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/index")
+    last = -(-rows.count() // 100)
+    for number in (1, 2, 57, last, last + 1):
+        assert indexed_page(rows, index, number).collect() == page(rows, number).collect()
+    plan = indexed_page(rows, index, 57)._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(sample," in plan and "LessThanOrEqual(sample," in plan
+    assert indexed_page(rows.limit(0), index.limit(0), 1).count() == 0
+
+
 def test_keyset_pages_follow_numbered_pages(spark):
     long = _long(spark, 105)
     first = page_after(long, None, 40).collect()
