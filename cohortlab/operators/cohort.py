@@ -138,6 +138,11 @@ def select_cohort(model: Model, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     return denormalize(model).where(cohort.predicate())
 
 
+def select_samples(model: Model, cohort: Cohort) -> DataFrame:
+    """Like `select_cohort` for a cohort that names no studies; samples of subjects in unknown studies are kept."""
+    return with_total(samples_with_subjects(model).withColumnRenamed("sample_id", "sample")).where(cohort.predicate())
+
+
 def cohort_subjects(model: Model, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """Subjects with at least one cohort sample, their study, response and sample count."""
     return (

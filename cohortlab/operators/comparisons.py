@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.rounding import hundredths
 
 
-# Beyond this many standard deviations the chance is below 1e-8; up to it, so many terms give it in full precision.
+# Up to this many standard deviations so many terms of a series give the chance in full precision.
 _FURTHEST, _TERMS = 6.0, 150
 
 
@@ -23,7 +23,8 @@ def two_sided_p(z: Column) -> Column:
     """The chance that a standard normal value is at least |z| away from 0.
 
     The chance of lying within |z| is a series of positive terms, each the one
-    before times z^2 / (2n + 1), scaled by the normal density.
+    before times z^2 / (2n + 1), scaled by the normal density. Far out, where
+    that chance is nearly 1, the rest is taken from its own expansion.
     """
     x = F.least(F.abs(z), F.lit(_FURTHEST))
 
@@ -34,7 +35,9 @@ def two_sided_p(z: Column) -> Column:
     start = F.struct(x.alias("term"), x.alias("total"))
     series = F.aggregate(F.sequence(F.lit(1), F.lit(_TERMS)), start, add, lambda state: state["total"])
     within = series * F.exp(-x * x / 2) * math.sqrt(2 / math.pi)
-    return F.when(z.isNotNull(), F.greatest(1 - within, F.lit(0.0)))
+    far = F.greatest(F.abs(z), F.lit(_FURTHEST))
+    tail = F.exp(-far * far / 2) * math.sqrt(2 / math.pi) / far * (1 - 1 / far**2 + 3 / far**4 - 15 / far**6 + 105 / far**8)
+    return F.when(F.abs(z) <= _FURTHEST, F.greatest(1 - within, F.lit(0.0))).when(z.isNotNull(), tail)
 
 
 def _middle(value: Column, running: Column, n: Column) -> Column:
@@ -50,20 +53,27 @@ def rank_tests(long: DataFrame, keys: Sequence[str], groups: tuple[str, str] = (
     pairs as a half. p_value is two-sided, by normal approximation corrected
     for ties, without continuity correction; NULL when all values are equal.
     """
+    tested = tests_of_counts(response_counts(long.dropna(subset=list(keys)), keys, groups), keys, groups)
+    return tested.withColumn("p_value", F.round("p_value", 6))
+
+
+def response_counts(long: DataFrame, keys: Sequence[str], groups: tuple[str, str] = ("yes", "no")) -> DataFrame:
+    """How often each percentage `v`, in hundredths, occurs with the first (a) and the second (b) response, per `keys`."""
+    a, b = (F.count_if(F.col("response") == group).alias(name) for group, name in zip(groups, "ab", strict=True))
+    rows = long.where(F.col("response").isin(*groups) & F.col("percentage").isNotNull())
+    return rows.groupBy(*keys, hundredths("percentage").alias("v")).agg(a, b)
+
+
+def tests_of_counts(counted: DataFrame, keys: Sequence[str], groups: tuple[str, str] = ("yes", "no"), least: int = 1) -> DataFrame:
+    """The rank tests of `response_counts`, p_value not rounded, where both responses have `least` values or more."""
     keys, (first, second) = list(keys), groups
-    counted = (
-        long.where(F.col("response").isin(*groups))
-        .dropna(subset=[*keys, "percentage"])
-        .groupBy(*keys, hundredths("percentage").alias("v"))
-        .agg(F.count_if(F.col("response") == first).alias("a"), F.count_if(F.col("response") == second).alias("b"))
-    )
     group = Window.partitionBy(*keys)
     running = group.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for name in ("a", "b"):
         counted = counted.withColumn(f"n_{name}", F.sum(name).over(group)).withColumn(f"to_{name}", F.sum(name).over(running))
     ties = (F.col("a") + F.col("b")).cast("double")
     tested = (
-        counted.where("n_a > 0 AND n_b > 0")
+        counted.where((F.col("n_a") >= least) & (F.col("n_b") >= least))
         .groupBy(*keys, "n_a", "n_b")
         .agg(
             (_middle(F.col("v"), F.col("to_a"), F.col("n_a")) / 100).alias(f"median_{first}"),
@@ -83,10 +93,34 @@ def rank_tests(long: DataFrame, keys: Sequence[str], groups: tuple[str, str] = (
         f"median_{first}",
         f"median_{second}",
         "u",
-        F.round(two_sided_p(z), 6).alias("p_value"),
+        two_sided_p(z).alias("p_value"),
     )
 
 
+def every_subgroup(counted: DataFrame, attributes: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Response counts of every subgroup that sets each attribute to one value or leaves it open, as NULL.
+
+    Rows without a value count only where the attribute is open.
+    """
+    choices = [F.when(F.col(a).isNotNull(), F.array(F.col(a), F.lit(None))).otherwise(F.array(F.lit(None).cast("string"))) for a in attributes]
+    for attribute, choice in zip(attributes, choices, strict=True):
+        # One attribute after the other, so that rows are combined before the next one doubles them.
+        counted = counted.withColumn(attribute, F.explode(choice)).groupBy(*attributes, *keys, "v").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    return counted
+
+
+def with_q_values(tested: DataFrame) -> DataFrame:
+    """Adds q_value, p_value adjusted for the number of tests by Benjamini and Hochberg's method.
+
+    The results of tests are ordered in one task; each is a row, however many samples it rests on.
+    """
+    has_p = F.col("p_value").isNotNull()
+    order = Window.partitionBy(has_p).orderBy("p_value")
+    share = F.col("p_value") * F.count("*").over(Window.partitionBy(has_p)) / F.row_number().over(order)
+    onward = Window.partitionBy(has_p).orderBy("p_value", F.desc("_share")).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return tested.withColumn("_share", share).withColumn("q_value", F.min("_share").over(onward)).drop("_share")
+
+
 def baseline_changes(long: DataFrame, keys: Sequence[str], time: str = "time_from_treatment_start") -> DataFrame:
     """Median change of the subjects' percentages since time 0, per `keys` and other time.
 

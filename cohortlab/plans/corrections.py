@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import resolve
+from cohortlab.operators import boxstats, resolve
+from cohortlab.operators.comparisons import rank_tests
+from cohortlab.plans.distributions import TIME, TREND_KEYS, condition_points
 from cohortlab.plans.frequency_reports import model_frequencies
-from cohortlab.plans.load import SAMPLE_VALUE_COLUMNS, LoadOutputs, landed_table, load_landed, valid_rows
+from cohortlab.plans.load import SAMPLE_VALUE_COLUMNS, LoadOutputs, landed_table, load_landed, loaded_store, valid_rows
 from cohortlab.schema import TABLE_KEYS
 from cohortlab.session import run_dir, written_once
 from cohortlab.sources.landed import ARRIVAL_ORDER
@@ -26,8 +28,8 @@ def change_log(stored: DataFrame, latest: DataFrame) -> DataFrame:
     return old.join(new, "sample_id").where(~F.col("old").eqNullSafe(F.col("new")))
 
 
-def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples after the latest valid landed row of each id has replaced what was stored.
+def corrected_model(spark: SparkSession, data_dir: str) -> Model:
+    """The model after the latest valid landed row of each id has replaced what was stored.
 
     A new version of the model is written beside the old one, with the rows
     set aside, a log of changed samples, and the frequency table of the
@@ -46,7 +48,35 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     write_model(model, f"{root}/model")
     result = ModelStore(spark, f"{root}/model").model()
     model_frequencies(result).write.parquet(f"{root}/frequencies")
-    return result.samples
+    return result
+
+
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of the corrected model."""
+    return corrected_model(spark, data_dir).samples
+
+
+def trend_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Size and median of each group of two median trends, and by how much the median moved."""
+    keys = [*TREND_KEYS, TIME]
+    named = lambda df, state: df.select(*keys, F.col("n").alias(f"n_{state}"), F.col("median").alias(f"median_{state}"))
+    both = named(before, "before").join(named(after, "after"), keys, "full")
+    sizes = [F.coalesce(f"n_{state}", F.lit(0).cast("long")).alias(f"n_{state}") for state in ("before", "after")]
+    change = F.round(F.col("median_after") - F.col("median_before"), 3).alias("median_change")
+    return both.select(*keys, *sizes, "median_before", "median_after", change)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Melanoma medians as the load leaves them, and as they would be if corrected rows replaced the first ones.
+
+    The responder tests over both states are written too.
+    """
+    out_dir, trends = run_dir(spark, "correction-impact"), []
+    for state, model in (("before", loaded_store(spark, data_dir, with_csv=False).model()), ("after", corrected_model(spark, data_dir))):
+        points = written_once(condition_points(model), f"points-{state}")
+        rank_tests(points, ("project_name", "population", TIME)).write.parquet(f"{out_dir}/responder_tests_{state}")
+        trends.append(boxstats.median_trend(points, TREND_KEYS))
+    return trend_changes(*trends)
 
 
 def late_rows(valid: DataFrame, arrivals: DataFrame, model: Model) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import boxstats, comparisons
 from cohortlab.operators import cohort as co
 from cohortlab.plans.frequency_reports import cohort_frequencies
+from cohortlab.session import written_once
 from cohortlab.sources.model import Model, read_model
 
 TIME = "time_from_treatment_start"
@@ -25,6 +26,10 @@ OVER_TIME_KEYS: tuple[str, ...] = ("project_name", "population", TIME, "response
 COHORT_KEYS: tuple[str, ...] = ("population", TIME, "response")
 TREND_KEYS: tuple[str, ...] = ("project_name", "population", "response")
 
+# What sets a subgroup of patients apart in the search for differences, and the fewest values of a response that count.
+SUBGROUP_ATTRIBUTES: tuple[str, ...] = ("project_name", "condition", "treatment", "sample_type", "sex")
+LEAST_VALUES = 20
+
 # The published comparison: CD4 T-cell medians of responders and non-responders in study prj1.
 PUBLISHED_PROJECT = "prj1"
 PUBLISHED_POPULATION = "cd4_t_cell"
@@ -131,6 +136,21 @@ def melanoma_responder_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.rank_tests(condition_points(read_model(spark, data_dir)), ("project_name", "population", TIME))
 
 
+def responder_difference_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank tests of responders and non-responders in every subgroup of patients, adjusted for their number.
+
+    A subgroup sets study, condition, treatment, sample type and sex to a
+    value or to all, shown as NULL. Groups with fewer than 20 values of either
+    response are left out. The samples are read once, for the counts of their
+    percentages; subgroups are summed up from these.
+    """
+    points = cohort_frequencies(read_model(spark, data_dir), co.EVERYONE, (*SUBGROUP_ATTRIBUTES, "response", TIME)).dropna(subset=[TIME])
+    keys = [TIME, "population"]
+    counted = comparisons.every_subgroup(comparisons.response_counts(points, [*SUBGROUP_ATTRIBUTES, *keys]), SUBGROUP_ATTRIBUTES, keys)
+    tested = written_once(comparisons.tests_of_counts(counted, [*SUBGROUP_ATTRIBUTES, *keys], least=LEAST_VALUES), "subgroup-tests")
+    return comparisons.with_q_values(tested).withColumns({name: F.round(name, 6) for name in ("p_value", "q_value")})
+
+
 def melanoma_baseline_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median change of melanoma patients' percentages since their own treatment start."""
     melanoma = co.Cohort(condition=REPORT_CONDITION, min_age=None, max_age=None)
