@@ -31,10 +31,14 @@ def texts(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, for work whose memory grows with the batch."""
+    """The same rows in smaller batches, for work whose memory grows with the batch.
+
+    Python workers live on from task to task, so what Arrow has set aside is given back at the end.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

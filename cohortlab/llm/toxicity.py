@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import map_batches, read_table, texts
+from cohortlab.llm.tables import in_parts, map_batches, read_table, texts
 
 NGRAM = 5
 # N-grams are counted in this many hash slots, and this many of the most telling are used.
@@ -63,15 +63,15 @@ def present(text: str, features: np.ndarray) -> np.ndarray:
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit the classifier on rows of text and toxic (0 or 1); missing texts count as empty, rows without a label are left out.
 
-    At least one row of each class is needed; without, every text scores the
-    share of toxic rows. The driver receives only counts of the chosen n-grams
+    At least one row of each class is needed; without, every text scores about
+    the share of toxic rows, and next to nothing where there are no rows. The driver receives only counts of the chosen n-grams
     and, for at most about FIT_ROWS texts, which of them each text holds.
     """
     rows = texts(labelled.where("toxic IN (0, 1)"), F.col("toxic").cast("int").alias("toxic"))
     totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
-        share = (toxic + 0.5) / (toxic + clean + 1)
+        share = (toxic + 0.1) / (toxic + clean + 1)
         return ToxicityModel(np.full(SLOTS, -1, dtype=np.int16), np.zeros(0), float(np.log(share / (1 - share))))
 
     p, q = (F.col("toxic") + 1) / (toxic + 2), (F.col("clean") + 1) / (clean + 2)
@@ -137,11 +137,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of `docs`, all columns, whose text the model does not call toxic."""
+    """The rows of `docs`, all columns, whose text the model does not call toxic; a missing text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             clean = [shared.value.score(t or "") < THRESHOLD for t in batch["text"].to_pylist()]
             yield batch.filter(pa.array(clean, pa.bool_()))
 
