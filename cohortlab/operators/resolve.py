@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.schema import POPULATIONS
-from cohortlab.sources.landed import ARRIVAL_ORDER
+from cohortlab.sources.landed import ARRIVAL_ORDER, typed_numbers
 
 # Typed fields whose distinct contents make different versions of a sample.
 VERSION_FIELDS: tuple[str, ...] = (
@@ -51,13 +51,12 @@ FIRST_ROW_FIELDS: tuple[str, ...] = (
 
 
 def first_by_arrival(rows: DataFrame, key: str, fields: Sequence[str], latest: bool = False) -> DataFrame:
-    """Per key, `fields` taken from the key's earliest (or latest) row in arrival order."""
+    """Per key, `fields` taken from the key's earliest (or latest) row in arrival order, numeric ones typed."""
     carried = [f for f in fields if f not in ARRIVAL_ORDER and f != key]
     pick = F.max if latest else F.min
     winner = pick(F.struct(*[F.col(c) for c in ARRIVAL_ORDER], *[F.col(c) for c in carried]))
-    return rows.groupBy(key).agg(winner.alias("_w")).select(
-        key, *[F.col(f"_w.{c}").alias(c) for c in fields if c != key]
-    )
+    first = rows.groupBy(key).agg(winner.alias("_w")).select(key, *[F.col(f"_w.{c}").alias(c) for c in fields if c != key])
+    return typed_numbers(first)
 
 
 def first_sample_rows(valid: DataFrame) -> DataFrame:
@@ -108,7 +107,8 @@ def sample_id_conflicts(valid: DataFrame) -> DataFrame:
     number of versions and the winner.
     """
     return (
-        valid.groupBy("sample_id")
+        typed_numbers(valid)
+        .groupBy("sample_id")
         .agg(
             F.count_distinct(F.struct(*VERSION_FIELDS)).alias("versions"),
             F.min(F.struct(*ARRIVAL_ORDER)).alias("_w"),

@@ -157,16 +157,16 @@ def summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAST_FREQUENCY_PAGE_SQL = """
-WITH wide AS (
-  SELECT sample_id AS sample, b_cell, cd4_t_cell, cd8_t_cell, monocyte, nk_cell,
-         b_cell + cd8_t_cell + cd4_t_cell + nk_cell + monocyte AS total_count
-  FROM samples JOIN subjects USING (subject_id) JOIN projects USING (project_id) WHERE age BETWEEN 50 AND 79
+WITH long AS (
+  SELECT * FROM (SELECT * FROM samples SEMI JOIN (SELECT * FROM subjects SEMI JOIN projects USING (project_id) WHERE age BETWEEN 50 AND 79) USING (subject_id))
+  UNPIVOT INCLUDE NULLS (amount FOR population IN (b_cell, cd4_t_cell, cd8_t_cell, monocyte, nk_cell))
 ),
-long AS (
-  SELECT * FROM wide UNPIVOT INCLUDE NULLS (count FOR population IN (b_cell, cd4_t_cell, cd8_t_cell, monocyte, nk_cell))
-),
-numbered AS (SELECT row_number() OVER (ORDER BY sample, population) AS row_number, count(*) OVER () AS n, * FROM long)
-SELECT row_number, sample, total_count, population, count,
-       round_even(count * 100.0 / nullif(total_count, 0), 2) AS percentage
-FROM numbered WHERE row_number > (n - 1) // 100 * 100
+summed AS (
+  SELECT sample_id, population, amount, CASE WHEN count(amount) OVER same = 5 THEN sum(amount) OVER same END AS total,
+         row_number() OVER (ORDER BY sample_id, population) AS place, count(*) OVER () AS rows
+  FROM long WINDOW same AS (PARTITION BY sample_id)
+)
+SELECT place AS row_number, sample_id AS sample, total AS total_count, population, amount AS count,
+       round_even(amount * 100.0 / nullif(total, 0), 2) AS percentage
+FROM summed WHERE place > (rows - 1) // 100 * 100
 """

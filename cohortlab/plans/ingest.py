@@ -19,7 +19,7 @@ def landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = landed_rows.prepared_rows(landed(spark, data_dir))
+    rows = landed_rows.identified_rows(landed(spark, data_dir))
     return rows.where(landed_rows.valid_only(rows))
 
 

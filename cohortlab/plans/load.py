@@ -128,7 +128,7 @@ def load_landed(
     tables: Sequence[str] = TABLES,
 ) -> None:
     """Loads landed rows into `store`: quarantine first, then parents before children."""
-    prepared = landed_rows.prepared_rows(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = landed_rows.identified_rows(landed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_missing(validate.quarantine(landed), outputs.quarantine)
         valid = prepared.where(landed_rows.valid_only(prepared))
@@ -175,7 +175,7 @@ def load_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = landed_rows.prepared_rows(landed_table(spark, data_dir))
+    rows = landed_rows.identified_rows(landed_table(spark, data_dir))
     return rows.where(landed_rows.valid_only(rows))
 
 
@@ -211,7 +211,7 @@ def file_summary(landed: DataFrame, stored_samples: DataFrame) -> DataFrame:
     landing is read twice: per-row counts by file, then the first row of each
     sample.
     """
-    prepared = landed_rows.prepared_rows(landed)
+    prepared = landed_rows.identified_rows(landed)
     invalid = ~landed_rows.valid_only(prepared)
     per_file = prepared.groupBy("source_file").agg(
         F.min("received_at").alias("received_at"),

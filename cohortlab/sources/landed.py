@@ -20,9 +20,20 @@ from cohortlab.sources.csv import read_headed_csv
 ARRIVAL_ORDER: tuple[str, ...] = ("received_at", "source_file", "line_no")
 
 
+# A landing of no more bytes than this per task slot is dealt over the slots.
+SMALL_SHARE = 32 * 2**20
+
+
 def read_landed(spark: SparkSession, *paths: str) -> DataFrame:
-    """Scans landed rows stored as Parquet."""
-    return spark.read.parquet(*paths)
+    """Scans landed rows stored as Parquet.
+
+    Typing their fields is the main work of a load. A Parquet file of one row
+    group is read by one task, so small landings are dealt over all slots
+    first; large ones come in many row groups and are typed where they are read.
+    """
+    rows, slots = spark.read.parquet(*paths), spark.sparkContext.defaultParallelism
+    size = spark.read.format("binaryFile").load(list(paths)).agg(F.sum("length")).first()[0] or 0
+    return rows.repartition(slots, "source_file", "line_no") if size <= SMALL_SHARE * slots else rows
 
 
 def read_landed_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -51,27 +62,33 @@ def typed_rows(landed: DataFrame) -> DataFrame:
     the free-text notes) do not matter. Ages and times are bigint when whole,
     counts are doubles; text that is not a number becomes NULL.
 
-    Typing runs in three projections (number text, double, final type) so
+    Typing runs in projections of their own (number text, double, final type) so
     that each field's pattern match and cast run once per row; Catalyst does
     not merge projections that would repeat such expressions.
     """
-    text = landed.select(
+    return typed_numbers(_text_rows(landed)).select(*TYPED_COLUMNS)
+
+
+def _text_rows(landed: DataFrame) -> DataFrame:
+    """The columns of typed rows, the numeric fields still as they landed."""
+    return landed.select(
         F.col("source_file").cast("string").alias("source_file"),
         F.col("line_no").try_cast("long").alias("line_no"),
         F.col("received_at").try_cast("timestamp").alias("received_at"),
         *[nullify_missing(F.col(c).cast("string")).alias(c) for c in LANDED_TEXT_FIELDS],
-        *[number_text(F.col(c).cast("string")).alias(c) for c in NUMERIC_FIELDS],
-    )
-    doubles = text.select(
-        *[c for c in text.columns if c not in NUMERIC_FIELDS],
-        *[F.col(c).try_cast("double").alias(c) for c in NUMERIC_FIELDS],
+        *[F.col(c).cast("string").alias(c) for c in NUMERIC_FIELDS],
     )
-    exprs: dict[str, Column] = {c: F.col(c) for c in doubles.columns}
-    for name in WHOLE_FIELDS:
-        exprs[name] = whole(finite(F.col(name)))
-    for name in POPULATIONS:
-        exprs[name] = finite(F.col(name))
-    return doubles.select([exprs[c].alias(c) for c in TYPED_COLUMNS])
+
+
+def typed_numbers(rows: DataFrame) -> DataFrame:
+    """Makes those numeric fields numbers that are still text; other columns stay as they are."""
+    text = {f.name for f in rows.schema if f.name in NUMERIC_FIELDS and f.dataType.simpleString() == "string"}
+    if not text:
+        return rows
+    steps = (number_text, lambda c: c.try_cast("double"), finite)
+    for step in steps:
+        rows = rows.select(*[step(F.col(c)).alias(c) if c in text else c for c in rows.columns])
+    return rows.select(*[whole(F.col(c)).alias(c) if c in text and c in WHOLE_FIELDS else c for c in rows.columns])
 
 
 def with_ids(typed: DataFrame) -> DataFrame:
@@ -89,6 +106,14 @@ def valid_only(rows: DataFrame) -> Column:
     return F.col("project_id").isNotNull() & F.col("subject_id").isNotNull() & F.col("sample_id").isNotNull()
 
 
+def identified_rows(landed: DataFrame) -> DataFrame:
+    """Rows with their three ids, the numeric fields still as text.
+
+    Jobs that keep one row of many choose it first and type the winners only.
+    """
+    return with_ids(_text_rows(landed))
+
+
 def prepared_rows(landed: DataFrame) -> DataFrame:
     """Typed rows with their three ids."""
     return with_ids(typed_rows(landed))

@@ -80,3 +80,60 @@ def test_very_large_counts_are_summarised(spark):
     long = spark.createDataFrame([("b_cell", 1e40, 50.0), ("b_cell", 2.0, 1e30)], "population string, count double, percentage double")
     row = population_summary(long).first()
     assert row["avg_count"] == pytest.approx(5e39) and row["max_pct"] == pytest.approx(1e30)
+
+
+def rows(df, *columns) -> set[tuple]:
+    return {tuple(r) for r in df.select(*columns).collect()}
+
+
+def test_wide_tables_and_pages(spark, stored):
+    totals = cohorts.sample_totals(spark, stored)
+    assert rows(totals, "sample", "total_count", "b_cell", "cd8_t_cell", "monocyte") == {
+        (1, 100, 10, 20, 15),
+        (2, 100, 14, 20, 11),
+        (3, 100, 20, 20, 15),
+        (4, 100, 30, 20, 15),
+        (5, 100, 40, 10, 15),
+    }
+    assert frequency_reports.frequency_page(spark, stored).count() == 0  # four samples fill a fifth of the first page
+    assert rows(frequency_reports.frequency_page_info(spark, stored), "row_count", "total_pages", "last_row") == {(20, 1, 20)}
+    last = frequency_reports.last_frequency_page(spark, stored)
+    assert rows(last.where("row_number > 18"), "row_number", "sample", "population", "count") == {(19, 4, "monocyte", 15), (20, 4, "nk_cell", 5)}
+    exported = frequency_reports.export_cohort_frequencies(spark, stored)
+    assert rows(exported.where("sample = 2"), "population", "percentage") == {("b_cell", 14), ("cd8_t_cell", 20), ("cd4_t_cell", 30), ("nk_cell", 25), ("monocyte", 11)}
+    assert ids(frequency_reports.cohort_cell_frequencies(spark, stored)) == ids(frequency_reports.melanoma_chart_points(spark, stored)) == [1, 2, 3, 4]
+
+
+def test_summaries_of_groups(spark, stored):
+    b = "population = 'b_cell'"
+    whole = frequency_reports.population_summary_all(spark, stored).where(b)
+    assert rows(whole, "avg_count", "min_pct", "max_pct") == {(22.8, 10, 40)}
+    subset = frequency_reports.readme_subset_summary(spark, stored).where(b)
+    # 10 and 20: both 5 from the mean of 15, so the deviation is the root of 50
+    assert rows(subset, "avg_count", "mean_pct", "std_pct") == {(15, 15, 7.07)}
+    groups = frequency_reports.summary_per_cohort(spark, stored).where(b)
+    columns = ("response", "sample_type", "time_from_treatment_start", "n_samples", "mean_pct")
+    assert rows(groups, *columns) == {("yes", "PBMC", 0, 2, 15), ("yes", "PBMC", 7, 1, 14), ("no", "tumor", 0, 1, 30)}
+
+
+def test_medians_over_time(spark, stored):
+    b, time = "population = 'b_cell'", "time_from_treatment_start"
+    trend = distributions.melanoma_median_trend(spark, stored).where(b)
+    assert rows(trend, "project_name", "response", time, "n", "median") == {("prj1", "yes", 0, 2, 15), ("prj1", "yes", 7, 1, 14), ("prj2", "no", 0, 1, 30)}
+    for job in (distributions.melanoma_trend_deltas, distributions.cohort_trend_deltas):
+        assert rows(job(spark, stored).where(b), "response", time, "step", "since_first") == {("yes", 0, None, 0), ("yes", 7, -1, -1), ("no", 0, None, 0)}
+    assert rows(distributions.cd4_trend_project1(spark, stored), "response", time, "median") == {("yes", 0, 30), ("yes", 7, 30)}
+    changes = distributions.melanoma_baseline_changes(spark, stored).where(b)
+    assert rows(changes, "project_name", time, "n", "median_change") == {("prj1", 7, 1, 4)}
+    boxes = distributions.box_stats_per_condition(spark, stored).where(b)
+    assert rows(boxes, "condition", "response", time, "n", "median") == {("melanoma", "yes", 0, 2, 15), ("melanoma", "yes", 7, 1, 14), ("melanoma", "no", 0, 1, 30)}
+
+
+def test_responders(spark, stored):
+    columns = ("project_name", "response", "subject_count")
+    conditions = responder_reports.responder_counts_per_condition(spark, stored)
+    assert rows(conditions.where("condition = 'melanoma'"), *columns) == {("prj1", "yes", 2), ("prj2", "no", 1), ("All Studies", "yes", 2), ("All Studies", "no", 1)}
+    assert rows(conditions.where("condition = 'healthy'"), *columns) == {("prj2", None, 1)}
+    batch, dashboard = responder_reports.melanoma_responder_comparison(spark, stored), responder_reports.cohort_responder_comparison(spark, stored)
+    assert rows(batch, "study_order", *columns) == {(1, "prj1", "yes", 2), (2, "prj2", "no", 1), (3, "All Studies", "yes", 2), (3, "All Studies", "no", 1)}
+    assert rows(dashboard, "study_order", *columns) == {(2, "prj1", "yes", 2), (3, "prj2", "no", 1), (1, "All Studies", "yes", 2), (1, "All Studies", "no", 1)}
