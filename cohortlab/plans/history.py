@@ -5,7 +5,7 @@ adds the counts of the samples that it makes analysable, so that figures are
 renewed without reading samples of earlier loads. A sample counts once its
 subject and study are stored too; until then it waits.
 
-A load's counts, figures and waiting samples are written to a new folder, and
+A load's samples, counts and figures are written to a new folder, and
 one row in the table `loads` then makes them valid. A load that is repeated
 finds its row and adds nothing; one that was stopped before has none, and what
 it left behind is never read.
@@ -21,15 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import boxstats
-from cohortlab.operators.cohort import denormalize
-from cohortlab.operators.frequencies import frequencies
+from cohortlab.operators.frequencies import frequencies, with_total
 from cohortlab.plans.distributions import OVER_TIME_KEYS, REPORT_CONDITION, TIME
 from cohortlab.plans.load import LoadOutputs, landed_table, load_landed
 from cohortlab.schema import SAMPLES
-from cohortlab.session import run_dir, written_once
+from cohortlab.session import run_dir
 from cohortlab.sources import landed as landed_rows
 from cohortlab.sources.key_ranges import read_holding
-from cohortlab.sources.model import Model, ModelStore, conform, has_output
+from cohortlab.sources.model import ModelStore, conform, has_output
 
 LOADS = "load string, folder string"
 
@@ -62,19 +61,20 @@ class ReportHistory:
         store, earlier = self.store, list(recorded.values())
         if earlier:
             found = read_holding(store, "samples", sample_ids).join(sample_ids.distinct(), "sample_id", "left_semi")
-            found = found.join(self._read("counted", earlier), "sample_id", "left_anti")
-            found = found.unionByName(self._read("waiting", earlier[-1:])).dropDuplicates(["sample_id"])
+            found = found.join(self._read("samples", earlier).where("is_counted").select("sample_id"), "sample_id", "left_anti")
+            found = found.unionByName(self._read("samples", earlier[-1:]).where("NOT is_counted").select(SAMPLES.names)).dropDuplicates(["sample_id"])
         else:
             found = store.read("samples")
-        found = written_once(conform(found, "samples"), "found-samples")
-        subjects = read_holding(store, "subjects", found.select("subject_id"))
-        known = written_once(denormalize(Model(store.read("projects"), subjects, found)), "known-samples")
 
         folder = f"{len(earlier):06}-{uuid.uuid4().hex}"
         write = lambda df, part: df.write.parquet(f"{self.root}/{folder}/{part}")
-        write(known.select(F.col("sample").alias("sample_id")), "counted")
-        write(found.join(known.select(F.col("sample").alias("sample_id")), "sample_id", "left_anti").select(SAMPLES.names), "waiting")
-        points = frequencies(known.where(F.col("condition") == self.condition), ("project_name", "response", TIME))
+        # A sample of a subject or study that is not stored yet waits for the next loads.
+        subjects = read_holding(store, "subjects", found.select("subject_id")).join(store.read("projects"), "project_id")
+        context = subjects.select("subject_id", "project_name", "response", "condition", F.lit(True).alias("is_known"))
+        joined = conform(found, "samples").join(context, "subject_id", "left").withColumn("is_counted", F.col("is_known").isNotNull()).drop("is_known")
+        write(joined, "samples")
+        counted = self._read("samples", [folder]).where(F.col("is_counted") & (F.col("condition") == self.condition))
+        points = frequencies(with_total(counted.withColumnRenamed("sample_id", "sample")), ("project_name", "response", TIME))
         write(points.dropna(subset=[*OVER_TIME_KEYS, "percentage"]).groupBy(*OVER_TIME_KEYS, "percentage").agg(F.count("*").alias("samples")), "values")
         write(boxstats.box_stats(self._read("values", [*earlier, folder]), OVER_TIME_KEYS, weight="samples"), "figures")
         store.spark.createDataFrame([(load, folder)], LOADS).coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
@@ -104,7 +104,7 @@ def load_by_month(landed: DataFrame, store: ModelStore, history: ReportHistory,
 def melanoma_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load month by month; the melanoma box statistics over time as they stood after each month's load."""
     root = run_dir(spark, "report-history")
-    store = ModelStore.over_tables(spark, f"{root}/model", data_dir, ranged=True)
+    store = ModelStore.over_tables(spark, f"{root}/model", data_dir)
     store.ensure()
     history = ReportHistory(store, f"{root}/report")
     load_by_month(landed_table(spark, data_dir), store, history, f"{root}/quarantine")

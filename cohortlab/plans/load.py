@@ -134,8 +134,7 @@ def load_landed(
         valid = prepared.where(landed_rows.valid_only(prepared))
         for table in TABLES:
             if table in tables:
-                stored = read_holding(store, table, valid) if store.ranged else store.read(table)
-                store.append(table, new_rows(valid, stored, table))
+                store.append(table, new_rows(valid, read_holding(store, table, valid), table))
         model = store.model()
         if outputs.frequencies:
             append_new_frequencies(spark, model, affected_samples(model, valid), outputs.frequencies)
