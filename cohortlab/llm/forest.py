@@ -4,25 +4,33 @@ Each tree splits the vectors again and again along a random projection;
 vectors near a split go to both sides. Vectors are compared within
 leaves only, by exact cosine. A link that several leaves see is counted in the
 first of them.
+
+Tasks are dealt whole branches of a tree, and find the leaves below by
+themselves: a vector is in many leaves, but in few branches, so it is sent to
+few places.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import connected_components
-from cohortlab.llm.tables import kept, read_table
+from cohortlab.llm.tables import in_parts, kept, read_table
 from cohortlab.llm.vectors import is_usable, to_matrix
 
 TREES, LEAF = 10, 256
 # The splits are fitted on about this many vectors, at least SUPPORT of them for each leaf.
 FIT_ROWS, SUPPORT = 16_384, 8
+# About so many components of vectors make a branch. Branches that grew to four times that are dealt as pairs of blocks.
+BRANCH = 2**21
 # Larger leaves are compared by pairs of blocks.
 BLOCK = 2048
 
@@ -41,7 +49,10 @@ class Forest:
         depth = math.ceil(math.log2(max(1, rows / LEAF)))
         self.depth = max(0, min(depth, int(math.log2(max(1, len(sample) / SUPPORT)))))
         nodes = 2**self.depth - 1
-        self.directions = random.standard_normal((TREES, self.depth, sample.shape[1]))
+        self.branch = max(1, BRANCH // sample.shape[1])
+        self.branching = min(self.depth, math.ceil(math.log2(max(1, rows / self.branch))))
+        # With few binary digits here and in the vectors, projections are exact, so that every task finds the same leaves.
+        self.directions = _digits(random.standard_normal((TREES, self.depth, sample.shape[1])), 16)
         # With both limits infinite, all vectors go left.
         self.low, self.high = np.full((TREES, nodes), np.inf), np.full((TREES, nodes), np.inf)
         reach = math.sqrt(max(0.0, 2 - 2 * threshold)) / 2
@@ -57,20 +68,18 @@ class Forest:
                     below[2 * node + 2] = inside[values >= self.low[tree, node]]
                 members = {node: inside for node, inside in below.items() if len(inside)}
 
-    def leaves(self, x: np.ndarray) -> list[np.ndarray]:
-        """The leaves of all trees that each vector belongs to, in ascending order."""
-        row_of, leaf_of = [], []
-        for tree in range(TREES):
-            rows, nodes = np.arange(len(x)), np.zeros(len(x), dtype=np.int64)
-            for level in range(self.depth):
-                along = (x @ self.directions[tree, level])[rows]
-                left, right = along <= self.high[tree, nodes], along >= self.low[tree, nodes]
-                rows, nodes = np.concatenate((rows[left], rows[right])), np.concatenate((2 * nodes[left] + 1, 2 * nodes[right] + 2))
-            row_of.append(rows)
-            leaf_of.append(nodes + tree * 2 ** (self.depth + 1))
-        rows, leaves = np.concatenate(row_of), np.concatenate(leaf_of)
-        order = np.lexsort((leaves, rows))
-        return np.split(leaves[order], np.searchsorted(rows[order], np.arange(1, len(x))))
+    def descend(self, x: np.ndarray, tree: int, node: int = 0, start: int = 0, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes at level `end`, or the leaves, that vectors at `node` of level `start` reach: a vector's position and a node each."""
+        rows, nodes = np.arange(len(x)), np.full(len(x), node)
+        for level in range(start, self.depth if end is None else end):
+            along = (x @ self.directions[tree, level])[rows]
+            left, right = along <= self.high[tree, nodes], along >= self.low[tree, nodes]
+            rows, nodes = np.concatenate((rows[left], rows[right])), np.concatenate((2 * nodes[left] + 1, 2 * nodes[right] + 2))
+        return rows, nodes
+
+    def name(self, tree: int, nodes: np.ndarray | int) -> np.ndarray | int:
+        """Numbers for nodes of one level that differ between trees, and grow from tree to tree."""
+        return nodes + tree * 2 ** (self.depth + 1)
 
 
 def _limits(values: np.ndarray, reach: float) -> tuple[float, float]:
@@ -94,7 +103,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     length are compared. Other columns are ignored; an empty table gives an
     empty result.
     """
-    x = F.col("embedding").cast("array<double>")
+    is_single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    x = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
     linkable = is_usable(x) & F.exists(x, lambda v: v != 0)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(linkable, x).alias("x"))
     keyed = kept(rows.withColumn("key", F.when(F.col("x").isNotNull(), F.sha2(F.to_json(F.struct("x")), 256))), "vectors")
@@ -133,37 +143,54 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x**2).sum(axis=1, keepdims=True))
 
 
-def _compare(classes: DataFrame, forest, threshold: float) -> DataFrame:
+def _digits(x: np.ndarray, digits: int) -> np.ndarray:
+    return np.rint(x * 2.0**digits) / 2.0**digits
+
+
+def _compare(classes: DataFrame, forest: Broadcast, threshold: float) -> DataFrame:
+    kind = np.float32 if classes.schema["x"].dataType.elementType.typeName() == "float" else np.float64
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x = _unit(to_matrix(batch["x"]))
-                columns = [batch["node"], batch["copies"], pa.array([v.tobytes() for v in x], pa.binary()), pa.array(forest.value.leaves(x), pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["node", "copies", "x", "leaves"])
-
-    placed = kept(classes.select("node", "copies", "x").mapInArrow(place, "node bigint, copies bigint, x binary, leaves array<bigint>"), "placed")
-    sizes = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = placed.withColumn("leaf", F.explode("leaves")).join(sizes, "leaf")
-    members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = members.withColumn("other", other).withColumn("task", F.struct("leaf", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-    together = tasks.select("task.*", "block", "node", "copies", "x", "leaves").repartition("leaf", "i", "j").sortWithinPartitions("leaf", "i", "j")
+        for batch in in_parts(batches):
+            x = to_matrix(batch["x"])
+            sent = pa.RecordBatch.from_arrays([batch["node"], batch["copies"], pa.array([v.tobytes() for v in x.astype(kind)], pa.binary())], names=["node", "copies", "x"])
+            x = _digits(_unit(x), 20)
+            for tree in range(TREES):
+                rows, nodes = forest.value.descend(x, tree, end=forest.value.branching)
+                yield pa.RecordBatch.from_arrays([pa.array(forest.value.name(tree, nodes)), *sent.take(pa.array(rows)).columns], names=["branch", *sent.schema.names])
+
+    members = classes.select("node", "copies", "x").mapInArrow(place, "branch bigint, node bigint, copies bigint, x binary")
+    sizes = dict(members.groupBy("branch").count().collect())
+    most = 2 * forest.value.branch
+    blocks = {branch: math.ceil(size / most) for branch, size in sizes.items() if size > 2 * most}
+    tasks = len(sizes) + sum(n * (n + 1) // 2 - 1 for n in blocks.values())
+    if blocks:
+        large = F.broadcast(classes.sparkSession.createDataFrame(list(blocks.items()), "branch bigint, blocks int"))
+        members = members.join(large, "branch", "left")
+    else:
+        members = members.withColumn("blocks", F.lit(1))
+    count = F.coalesce("blocks", F.lit(1))
+    members = members.withColumn("block", F.pmod(F.xxhash64("node"), count).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
+    dealt = members.select("branch", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "copies", "x")
+    # Twice as many parts as pieces of work, so that few of them meet in one part.
+    together = dealt.repartition(2 * tasks, "branch", "i", "j").sortWithinPartitions("branch", "i", "j")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
-            yield _links(group, threshold)
+            yield from _branch_links(group, forest.value, kind, threshold)
+        pa.default_memory_pool().release_unused()
 
     return together.mapInArrow(search, "node bigint, links bigint, least bigint")
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Consecutive rows with the same leaf and pair of blocks."""
+    """Consecutive rows with the same branch and pair of blocks."""
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = np.stack([batch[c].to_numpy() for c in ("leaf", "i", "j")], axis=1)
+        keys = np.stack([batch[c].to_numpy() for c in ("branch", "i", "j")], axis=1)
         cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
         for start, end in zip(cuts, cuts[1:], strict=False):
             key = tuple(keys[start])
@@ -176,32 +203,69 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _links(group: pa.Table, threshold: float) -> pa.RecordBatch:
-    leaf, i, j = (group[c][0].as_py() for c in ("leaf", "i", "j"))
-    x = np.frombuffer(b"".join(group["x"].to_pylist()), dtype=np.float64).reshape(group.num_rows, -1)
-    linked = x @ x.T >= threshold
-    np.fill_diagonal(linked, False)
-    if i != j:
-        block = group["block"].to_numpy()
-        linked &= block[:, None] != block[None, :]
-    some = np.flatnonzero(linked.any(axis=1))
-    node, copies, linked = group["node"].to_numpy()[some], group["copies"].to_numpy()[some], linked[np.ix_(some, some)]
-    least = node.copy()
-    while len(some):
-        reached = np.minimum(least, np.where(linked, least[None, :], np.iinfo(np.int64).max).min(axis=1))
-        if (reached == least).all():
-            break
-        least = reached
+def _branch_links(group: pa.Table, forest: Forest, kind: type, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Per leaf of a branch and vector with links: how many, and the smallest vector connected to it there.
+
+    Of a branch that is dealt in blocks, the links between the two blocks at hand.
+    """
+    branch, i, j = (group[c][0].as_py() for c in ("branch", "i", "j"))
+    tree, top = divmod(branch, 2 ** (forest.depth + 1))
+    x = _unit(np.frombuffer(b"".join(group["x"].to_pylist()), dtype=kind).reshape(group.num_rows, -1).astype(np.float64))
+    node, copies, block = (group[c].to_numpy() for c in ("node", "copies", "block"))
+
+    def linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        found = x[a] @ x[b].T >= threshold
+        found &= node[a][:, None] != node[b][None, :]
+        return found if i == j else found & (block[a][:, None] != block[b][None, :])
+
+    rows, leaves = forest.descend(_digits(x, 20), tree, top, forest.branching)
+    order = np.argsort(leaves, kind="stable")
+    pairs = []
+    for inside in np.split(order, np.flatnonzero(np.diff(leaves[order])) + 1):
+        parts = [rows[inside[start : start + BLOCK]] for start in range(0, len(inside), BLOCK)]
+        for a, b in combinations_with_replacement(parts, 2):
+            links = linked(a, b)
+            if links.any():
+                pairs.append((forest.name(tree, leaves[inside[0]]), a[links.any(axis=1)], b[links.any(axis=0)], a is b))
+    if not pairs:
+        return
+
     # Links that an earlier leaf sees too are counted there.
-    leaves = [np.array(v) for v in group["leaves"].take(pa.array(some)).to_pylist()]
-    earlier = [v[v < leaf] for v in leaves]
-    if len(some) and sum(map(len, earlier)):
-        names, column = np.unique(np.concatenate(earlier), return_inverse=True)
-        held = np.zeros((len(some), len(names)), dtype=np.float32)
-        held[np.repeat(np.arange(len(some)), [len(v) for v in earlier]), column] = 1
-        linked &= held @ held.T == 0
-    columns = [pa.array(node), pa.array((linked * copies[None, :]).sum(axis=1), pa.int64()), pa.array(least)]
-    return pa.RecordBatch.from_arrays(columns, names=["node", "links", "least"])
+    some = np.unique(np.concatenate([rows for _, *both, _ in pairs for rows in both]))
+    seen = [(rows, forest.name(t, nodes)) for t in range(tree + 1) for rows, nodes in [forest.descend(_digits(x[some], 20), t)]]
+    of, names = (np.concatenate(c) for c in zip(*seen, strict=True))
+    order = np.lexsort((names, of))
+    held = dict(zip(some.tolist(), np.split(names[order], np.searchsorted(of[order], np.arange(1, len(some)))), strict=True))
+    for leaf, a, b, same in pairs:
+        links = linked(a, b)
+        least_a, least_b = _least_connected(links, node[a], node[b])
+        links &= ~_share(*([held[r][: np.searchsorted(held[r], leaf)] for r in rows.tolist()] for rows in (a, b)))
+        yield _counted(node[a], links @ copies[b], least_a)
+        if not same:
+            yield _counted(node[b], links.T @ copies[a], least_b)
+
+
+def _counted(node: np.ndarray, links: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(node), pa.array(links, pa.int64()), pa.array(least)], names=["node", "links", "least"])
+
+
+def _least_connected(links: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the vectors of both sides, the smallest one that their links lead to."""
+    none = np.iinfo(np.int64).max
+    while True:
+        to_a = np.minimum(a, np.where(links, b[None, :], none).min(axis=1))
+        to_b = np.minimum(b, np.where(links, to_a[:, None], none).min(axis=0))
+        if (to_a == a).all() and (to_b == b).all():
+            return a, b
+        a, b = to_a, to_b
+
+
+def _share(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Whether each list of names of `a` has one in common with each of `b`."""
+    names, column = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+    held = np.zeros((len(a) + len(b), len(names)), dtype=np.float32)
+    held[np.repeat(np.arange(len(held)), [len(v) for v in (*a, *b)]), column] = 1
+    return held[: len(a)] @ held[len(a) :].T > 0
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
