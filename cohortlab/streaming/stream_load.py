@@ -24,6 +24,12 @@ from cohortlab.schema import FREQUENCIES, LANDED
 from cohortlab.sources.model import ModelStore
 
 
+def landing_stream(spark: SparkSession, landing: str, max_files: int, max_bytes: int | None = None) -> DataFrame:
+    """Parquet landing files, oldest first, so many in a micro-batch, or of so many bytes together if given."""
+    limit = ("maxBytesPerTrigger", max_bytes) if max_bytes else ("maxFilesPerTrigger", max_files)
+    return spark.readStream.schema(LANDED).option(*limit).parquet(landing)
+
+
 def start_stream_load(
     spark: SparkSession,
     landing: str,
@@ -33,15 +39,18 @@ def start_stream_load(
     frequencies: str | None = None,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Starts the streaming load of Parquet landing files under `landing`.
 
     With `available_now` the query processes every file present, in
     micro-batches of `max_files_per_trigger` files, then stops; otherwise it
-    keeps watching the folder. `frequencies`, when given, is a frequency table
+    keeps watching the folder. `max_bytes_per_trigger`, when given, sets
+    the size of micro-batches instead: each looks up its ids in the store, so
+    many small files are better taken together. `frequencies`, when given, is a frequency table
     kept current by appending the rows of samples that became analysable.
     """
-    stream = spark.readStream.schema(LANDED).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
+    stream = landing_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger)
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         outputs = LoadOutputs(quarantine=f"{quarantine}/epoch={epoch_id}", frequencies=frequencies)

@@ -98,3 +98,14 @@ def test_a_shared_output_gains_exactly_the_missing_rows(spark):
     append_missing(rows, path)
     append_missing(spark.createDataFrame([(4, "c")], rows.schema), path)
     assert sorted(r["x"] for r in spark.read.parquet(path).collect()) == [1, 1, 2, 3, 4]
+
+
+def test_small_files_are_taken_up_together(spark):
+    root = run_dir(spark, "small-files")
+    store = ModelStore(spark, f"{root}/store")
+    store.ensure()
+    for i in range(len(FILES)):
+        _land(spark, f"{root}/landing", i)
+    start_stream_load(spark, f"{root}/landing/*/*.parquet", store, f"{root}/checkpoint", f"{root}/quarantine", max_bytes_per_trigger=2**20).awaitTermination()
+    assert os.listdir(local_path(f"{root}/quarantine")) == ["epoch=0"]
+    assert {r.sample_id: r.b_cell for r in store.read("samples").collect()}[2] == 20.0
