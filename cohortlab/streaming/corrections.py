@@ -1,35 +1,32 @@
 """A streaming load that corrects itself when a late file holds the row that should have won.
 
 Among the rows of an id the first in arrival order wins. A stream sees late
-files last, so the row that it kept may turn out to be the wrong one. Here the
-stream remembers the kept row of every new sample, subject and study as keyed
-state. Each row that it keeps goes to a log, with the row that it replaces if
-there was one. The first row per id in the log, in arrival order, is then what
-one batch load over all the files would have stored.
+files last, so the row that it kept may turn out to be the wrong one. Here each row
+that the stream keeps for a new sample, subject or study goes to a log, with
+the row that it replaces if there was one. The first row per id in the log, in
+arrival order, is what the stream holds, and in the end what one batch load
+over all the files would have stored. Micro-batches look it up there by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlab.operators.validate import quarantine
-from cohortlab.schema import LANDED, TABLE_KEYS, TABLE_SCHEMAS
+from cohortlab.schema import TABLE_KEYS, TABLE_SCHEMAS
 from cohortlab.sources import landed as landed_rows
-from cohortlab.sources.model import TABLES, Model
+from cohortlab.sources.model import TABLES, Model, append_missing, has_output
+from cohortlab.streaming.stream_load import landing_stream
 
 # The landed field behind each column that is named otherwise in the model.
 _LANDED_NAMES = {"project_name": "project", "subject_name": "subject", "sample_name": "sample"}
 
 # Times are whole microseconds; `content` is the row's other columns as JSON.
 ROW = "reached_at bigint, received_at bigint, source_file string, line_no bigint, content string"
-KEPT = "received_at bigint, source_file string, line_no bigint, content string"
 LOG = f"entity string, id bigint, {ROW}, old_file string, old_line bigint, is_correction boolean"
 _ORDER = ["reached_at", "received_at", "source_file", "line_no"]
 
@@ -54,48 +51,57 @@ def entity_rows(landed: DataFrame, arrivals: DataFrame) -> DataFrame:
     return valid.select(*times, "source_file", "line_no", F.inline(F.array(*entities))).select("entity", "id", *_ORDER, "content")
 
 
-def first_of_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per id and time of reaching the stream, so that a hot study sends few rows to its state."""
-    for frame in frames:
-        yield frame.sort_values(_ORDER).drop_duplicates(["entity", "id", "reached_at"])
+def newly_kept(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows that precede, in arrival order, all that reached the stream before them, each with the one it replaces.
 
-
-def keep_first(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an id's first row in arrival order; log the first one kept, and each that replaces another."""
-    kept, log = state.get if state.exists else None, []
-    for row in pd.concat(list(frames)).sort_values(_ORDER)[[*_ORDER, "content"]].itertuples(index=False, name=None):
-        reached_at, *place, content = row
-        if kept is None or tuple(place) < tuple(kept[:3]):
-            old = (None, None, False) if kept is None else (kept[1], kept[2], content != kept[3])
-            log.append((*key, *row, *old))
-            kept = (*place, content)
-    state.update(kept)
-    if log:
-        columns = [c.split()[0] for c in LOG.split(", ")]
-        yield pd.DataFrame(log, columns=columns).astype({"old_line": "Int64"})
+    Rows that reached the stream together count as one, the first of them.
+    """
+    row = F.struct(F.struct("received_at", "source_file", "line_no").alias("place"), "content").alias("row")
+    taken = rows.groupBy("entity", "id", "reached_at").agg(F.min(row).alias("row"))
+    held = log.groupBy("entity", "id").agg(F.min(row).alias("held"))
+    before = Window.partitionBy("entity", "id").orderBy("reached_at").rowsBetween(Window.unboundedPreceding, -1)
+    both = taken.join(held, ["entity", "id"], "left").withColumn("old", F.least(F.min("row").over(before), "held"))
+    return both.where("old IS NULL OR row.place < old.place").select(
+        "entity",
+        "id",
+        "reached_at",
+        "row.place.*",
+        "row.content",
+        F.col("old.place.source_file").alias("old_file"),
+        F.col("old.place.line_no").alias("old_line"),
+        F.coalesce(F.col("row.content") != F.col("old.content"), F.lit(False)).alias("is_correction"),
+    )
 
 
 def start_correcting_load(
-    spark: SparkSession, landing: str, arrivals: DataFrame, stored: Model, root: str, max_files_per_trigger: int = 4
-) -> list[StreamingQuery]:
+    spark: SparkSession,
+    landing: str,
+    arrivals: DataFrame,
+    stored: Model,
+    root: str,
+    max_files_per_trigger: int = 4,
+    max_bytes_per_trigger: int | None = None,
+) -> StreamingQuery:
     """Takes up all Parquet landing files under `landing`, oldest first, then stops; a later start goes on from there.
 
     `arrivals` says when each source file reached the stream (source_file,
     reached_at); rows of files that it lacks take no part. What reached the
     stream together must lie in one landing file. Ids that `stored` holds are
-    left as they are. Under `root` come the log, the rows set aside and the
-    checkpoints. Both are exact after any stop.
+    left as they are. Micro-batches are limited as in `landing_stream`. Under `root` come the log, the rows set aside and the
+    checkpoint. Both are exact after any stop: a micro-batch that runs again adds what is missing of its own rows.
     """
-    files = spark.readStream.schema(LANDED).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
-    known = [stored.table(t).select(F.lit(t).alias("entity"), F.col(TABLE_KEYS[t]).alias("id"), F.lit(True).alias("known")) for t in TABLES]
-    rows = entity_rows(files, arrivals).join(reduce(DataFrame.union, known), ["entity", "id"], "left").where("known IS NULL").drop("known")
-    first = rows.mapInPandas(first_of_each, rows.schema)
-    log = first.groupBy("entity", "id").applyInPandasWithState(keep_first, LOG, KEPT, "append", GroupStateTimeout.NoTimeout)
-    outputs = {"log": log, "quarantine": quarantine(files.join(arrivals.select("source_file"), "source_file", "left_semi"))}
-    return [
-        df.writeStream.format("parquet").option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/checkpoints/{name}").trigger(availableNow=True).start()
-        for name, df in outputs.items()
-    ]
+    known = reduce(DataFrame.union, [stored.table(t).select(F.lit(t).alias("entity"), F.col(TABLE_KEYS[t]).alias("id")) for t in TABLES])
+    if not has_output(spark, f"{root}/log"):
+        spark.createDataFrame([], LOG).write.mode("append").parquet(f"{root}/log/epoch=-1")
+
+    def take_up(files: DataFrame, epoch_id: int) -> None:
+        rows = entity_rows(files, arrivals).join(known, ["entity", "id"], "left_anti")
+        log = files.sparkSession.read.schema(f"{LOG}, epoch bigint").parquet(f"{root}/log").where(F.col("epoch") < epoch_id)
+        append_missing(newly_kept(rows, log), f"{root}/log/epoch={epoch_id}")
+        append_missing(quarantine(files.join(arrivals.select("source_file"), "source_file", "left_semi")), f"{root}/quarantine/epoch={epoch_id}")
+
+    files = landing_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger)
+    return files.writeStream.foreachBatch(take_up).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
 
 
 def read_log(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -11,6 +11,7 @@ from cohortlab.plans.load import LoadOutputs, load_landed
 from cohortlab.schema import LANDED
 from cohortlab.session import local_path, run_dir
 from cohortlab.sources.model import ModelStore, compact_store
+from cohortlab.streaming.corrections import LOG, ROW, newly_kept
 from cohortlab.streaming.stream_load import read_quarantine, start_stream_load
 
 
@@ -109,3 +110,13 @@ def test_small_files_are_taken_up_together(spark):
     start_stream_load(spark, f"{root}/landing/*/*.parquet", store, f"{root}/checkpoint", f"{root}/quarantine", max_bytes_per_trigger=2**20).awaitTermination()
     assert os.listdir(local_path(f"{root}/quarantine")) == ["epoch=0"]
     assert {r.sample_id: r.b_cell for r in store.read("samples").collect()}[2] == 20.0
+
+
+def test_late_rows_replace_kept_ones_once(spark):
+    def rows(*found):
+        return spark.createDataFrame([("samples", 1, at, day, "f", line, text) for at, day, line, text in found], f"entity string, id long, {ROW}")
+
+    first = newly_kept(rows((1, 5, 1, "a"), (1, 4, 1, "b"), (2, 4, 2, "c"), (3, 3, 1, "d")), spark.createDataFrame([], LOG))
+    assert [(r.reached_at, r.received_at, r.old_line, r.is_correction) for r in first.orderBy("reached_at").collect()] == [(1, 4, None, False), (3, 3, 1, True)]
+    then = newly_kept(rows((4, 3, 2, "e"), (5, 2, 7, "d"), (6, 1, 8, "f")), first).orderBy("reached_at").collect()
+    assert [(r.reached_at, r.old_line, r.is_correction) for r in then] == [(5, 1, False), (6, 7, True)]
