@@ -97,16 +97,28 @@ def tests_of_counts(counted: DataFrame, keys: Sequence[str], groups: tuple[str,
     )
 
 
-def every_subgroup(counted: DataFrame, attributes: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Response counts of every subgroup that sets each attribute to one value or leaves it open, as NULL.
+def every_subgroup(counted: DataFrame, attributes: Sequence[str], keys: Sequence[str], least: int = 1) -> DataFrame:
+    """Subgroups that set each attribute to one value or leave it open, as NULL, with `least` values or more of both responses.
 
-    Rows without a value count only where the attribute is open.
+    Rows without a value count only where the attribute is open. Each subgroup
+    comes with the `groups` of `response_counts` that it consists of, as structs.
     """
-    choices = [F.when(F.col(a).isNotNull(), F.array(F.col(a), F.lit(None))).otherwise(F.array(F.lit(None).cast("string"))) for a in attributes]
-    for attribute, choice in zip(attributes, choices, strict=True):
-        # One attribute after the other, so that rows are combined before the next one doubles them.
-        counted = counted.withColumn(attribute, F.explode(choice)).groupBy(*attributes, *keys, "v").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-    return counted
+    groups = counted.groupBy(*attributes, *keys).agg(F.sum("a").alias("a"), F.sum("b").alias("b")).withColumn("group", F.struct(*attributes, *keys))
+    for a in attributes:
+        groups = groups.withColumn(a, F.explode(F.when(F.col(a).isNotNull(), F.array(F.col(a), F.lit(None))).otherwise(F.array(F.lit(None).cast("string")))))
+    found = groups.groupBy(*attributes, *keys).agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.collect_list("group").alias("groups"))
+    return found.where((F.col("a") >= least) & (F.col("b") >= least)).drop("a", "b")
+
+
+def subgroup_counts(counted: DataFrame, subgroups: DataFrame, attributes: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Response counts of each subgroup, by its `id`.
+
+    Counts of one value lie together before they are repeated for the
+    subgroups, so that only their sums are moved.
+    """
+    ids = subgroups.select("id", F.explode("groups").alias("group")).groupBy("group").agg(F.collect_list("id").alias("ids"))
+    placed = counted.withColumn("group", F.struct(*attributes, *keys)).join(ids, "group").select("v", "a", "b", "ids").repartition("v")
+    return placed.select("v", "a", "b", F.explode("ids").alias("id")).groupBy("id", "v").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
 
 
 def with_q_values(tested: DataFrame) -> DataFrame:
@@ -117,7 +129,8 @@ def with_q_values(tested: DataFrame) -> DataFrame:
     has_p = F.col("p_value").isNotNull()
     order = Window.partitionBy(has_p).orderBy("p_value")
     share = F.col("p_value") * F.count("*").over(Window.partitionBy(has_p)) / F.row_number().over(order)
-    onward = Window.partitionBy(has_p).orderBy("p_value", F.desc("_share")).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # From the last test backwards: a frame that reaches to the end would be gone through anew for every row.
+    onward = Window.partitionBy(has_p).orderBy(F.desc("p_value"), "_share").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return tested.withColumn("_share", share).withColumn("q_value", F.min("_share").over(onward)).drop("_share")
 
 

@@ -142,12 +142,15 @@ def responder_difference_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     A subgroup sets study, condition, treatment, sample type and sex to a
     value or to all, shown as NULL. Groups with fewer than 20 values of either
     response are left out. The samples are read once, for the counts of their
-    percentages; subgroups are summed up from these.
+    percentages; subgroups large enough are summed up from these.
     """
     points = cohort_frequencies(read_model(spark, data_dir), co.EVERYONE, (*SUBGROUP_ATTRIBUTES, "response", TIME)).dropna(subset=[TIME])
     keys = [TIME, "population"]
-    counted = comparisons.every_subgroup(comparisons.response_counts(points, [*SUBGROUP_ATTRIBUTES, *keys]), SUBGROUP_ATTRIBUTES, keys)
-    tested = written_once(comparisons.tests_of_counts(counted, [*SUBGROUP_ATTRIBUTES, *keys], least=LEAST_VALUES), "subgroup-tests")
+    counted = written_once(comparisons.response_counts(points, [*SUBGROUP_ATTRIBUTES, *keys]), "response-counts")
+    subgroups = comparisons.every_subgroup(counted, SUBGROUP_ATTRIBUTES, keys, LEAST_VALUES)
+    subgroups = written_once(subgroups.withColumn("id", F.monotonically_increasing_id()), "subgroups")
+    tests = comparisons.tests_of_counts(comparisons.subgroup_counts(counted, subgroups, SUBGROUP_ATTRIBUTES, keys), ["id"], least=LEAST_VALUES)
+    tested = written_once(subgroups.drop("groups").join(tests, "id").drop("id"), "subgroup-tests")
     return comparisons.with_q_values(tested).withColumns({name: F.round(name, 6) for name in ("p_value", "q_value")})
 
 

@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.operators.comparisons import baseline_changes, rank_tests, two_sided_p
+from cohortlab.operators.comparisons import baseline_changes, every_subgroup, rank_tests, subgroup_counts, two_sided_p, with_q_values
 from cohortlab.plans.corrections import apply_corrections, stream_late_rows
 from cohortlab.plans.jobs import MELANOMA_PLOTS, write_box_plots
 from cohortlab.schema import LANDED_TEXT_FIELDS, NUMERIC_FIELDS, SAMPLES, SUBJECTS
@@ -33,6 +33,21 @@ def test_rank_test_counts_pairs(spark):
     assert found["equal"]["u"] == 0.5 and found["equal"]["p_value"] is None
 
 
+def test_subgroups_too_small_are_left_out_before_their_values_are_summed(spark):
+    rows = [("x", "m", 0, 1, 2, 1), ("x", None, 0, 1, 1, 1), ("y", "m", 0, 1, 1, 0), ("y", "m", 0, 2, 0, 1)]
+    counted = spark.createDataFrame(rows, "g string, sex string, t long, v long, a long, b long")
+    subgroups = every_subgroup(counted, ["g", "sex"], ["t"], least=2).withColumn("id", F.concat_ws("/", F.coalesce("g", F.lit("-")), F.coalesce("sex", F.lit("-"))))
+    assert {r["id"] for r in subgroups.collect()} == {"-/-", "x/-", "-/m"}
+    found = {tuple(r) for r in subgroup_counts(counted, subgroups, ["g", "sex"], ["t"]).select("id", "v", "a", "b").collect()}
+    assert found == {("-/-", 1, 4, 2), ("-/-", 2, 0, 1), ("x/-", 1, 3, 2), ("-/m", 1, 3, 1), ("-/m", 2, 0, 1)}
+
+
+def test_q_values_take_one_pass(spark):
+    adjusted = with_q_values(spark.createDataFrame([(p,) for p in (0.01, 0.04, 0.03, 0.04, None, 0.5)], "p_value double"))
+    assert {r["p_value"]: r["q_value"] and round(r["q_value"], 6) for r in adjusted.collect()} == {0.01: 0.05, 0.03: 0.05, 0.04: 0.05, 0.5: 0.5, None: None}
+    assert "unboundedfollowing" not in adjusted._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_normal_chances(spark):
     values = [0.0, 0.1, -1.0, 1.96, 3.0, -5.0, 5.99, 7.0, 1e9]
     rows = spark.createDataFrame([(v,) for v in [*values, None]], "z double").select("z", two_sided_p(F.col("z")).alias("p")).collect()
