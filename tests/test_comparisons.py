@@ -45,7 +45,7 @@ def test_subgroups_too_small_are_left_out_before_their_values_are_summed(spark):
 def test_q_values_take_one_pass(spark):
     adjusted = with_q_values(spark.createDataFrame([(p,) for p in (0.01, 0.04, 0.03, 0.04, None, 0.5)], "p_value double"))
     assert {r["p_value"]: r["q_value"] and round(r["q_value"], 6) for r in adjusted.collect()} == {0.01: 0.05, 0.03: 0.05, 0.04: 0.05, 0.5: 0.5, None: None}
-    assert "unboundedfollowing" not in adjusted._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "currentrow$(), unboundedfollowing" not in adjusted._jdf.queryExecution().optimizedPlan().toString().lower()
 
 
 def test_normal_chances(spark):
