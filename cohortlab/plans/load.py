@@ -94,30 +94,24 @@ def export_model_csv_files(model: Model, csv_dir: str) -> None:
         write_csv(conform(model.table(table), table), f"{csv_dir.rstrip('/')}/{table}", order_by=[TABLE_KEYS[table]])
 
 
-def affected_samples(model: Model, valid: DataFrame) -> DataFrame:
-    """Ids of samples whose analysability a batch of valid rows may change.
+def append_new_frequencies(spark: SparkSession, model: Model, valid: DataFrame, path: str) -> None:
+    """Appends the frequency rows of samples that a load made analysable and that have none yet.
 
-    They are the batch's samples and the stored samples of the batch's
-    subjects; both sets are bounded by the batch, not by the store.
+    `valid` are the load's rows, which `model` holds by now. A sample becomes
+    analysable when it or its subject is stored, and either way the load has a
+    row of its subject. So candidates are the stored samples of the load's
+    subjects; they are found once, and the stored tables are only probed.
     """
-    batch_samples = valid.select("sample_id").distinct()
-    via_subjects = model.samples.select("sample_id", "subject_id").join(
-        valid.select("subject_id").distinct(), "subject_id", "left_semi"
-    )
-    return batch_samples.unionByName(via_subjects.select("sample_id")).distinct()
-
-
-def append_new_frequencies(spark: SparkSession, model: Model, candidates: DataFrame, path: str) -> None:
-    """Appends the frequency rows of candidate samples that have a subject and no rows yet.
-
-    Every join probes a stored table with the (small) candidates, so neither
-    the frequency table nor the model is shuffled.
-    """
-    table = spark.read.schema(FREQUENCIES).parquet(path).select(F.col("sample").alias("sample_id"))
-    fresh = candidates.join(keys_present(table, candidates, "sample_id"), "sample_id", "left_anti")
-    chosen = model.samples.join(fresh, "sample_id", "left_semi")
-    with_subject = chosen.join(keys_present(model.subjects, chosen, "subject_id"), "subject_id", "left_semi")
-    frequencies(with_total(with_subject.withColumnRenamed("sample_id", "sample"))).write.mode("append").parquet(path)
+    subjects = keys_present(model.subjects, valid, "subject_id")
+    candidates = model.samples.join(subjects, "subject_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # All rows of a sample are written together, so those of one population tell which samples have theirs.
+        table = spark.read.schema(FREQUENCIES).parquet(path).where(F.col("population") == POPULATIONS[0])
+        present = keys_present(table.select(F.col("sample").alias("sample_id")), candidates, "sample_id")
+        fresh = candidates.join(present, "sample_id", "left_anti")
+        frequencies(with_total(fresh.withColumnRenamed("sample_id", "sample"))).write.mode("append").parquet(path)
+    finally:
+        candidates.unpersist()
 
 
 def load_landed(
@@ -137,7 +131,7 @@ def load_landed(
                 store.append(table, new_rows(valid, read_holding(store, table, valid), table))
         model = store.model()
         if outputs.frequencies:
-            append_new_frequencies(spark, model, affected_samples(model, valid), outputs.frequencies)
+            append_new_frequencies(spark, model, valid, outputs.frequencies)
         if outputs.csv_dir:
             export_model_csv_files(model, f"{outputs.csv_dir.rstrip('/')}/load-{uuid.uuid4().hex}")
     finally:

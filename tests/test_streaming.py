@@ -7,10 +7,10 @@ import os
 
 import pytest
 
-from cohortlab.plans.load import LoadOutputs, load_landed
-from cohortlab.schema import LANDED
+from cohortlab.plans.load import LoadOutputs, append_new_frequencies, load_landed
+from cohortlab.schema import FREQUENCIES, LANDED, POPULATIONS, PROJECTS, SAMPLES, SUBJECTS
 from cohortlab.session import local_path, run_dir
-from cohortlab.sources.model import ModelStore, compact_store
+from cohortlab.sources.model import Model, ModelStore, compact_store
 from cohortlab.streaming.corrections import LOG, ROW, newly_kept
 from cohortlab.streaming.stream_load import read_quarantine, start_stream_load
 
@@ -120,3 +120,18 @@ def test_late_rows_replace_kept_ones_once(spark):
     assert [(r.reached_at, r.received_at, r.old_line, r.is_correction) for r in first.orderBy("reached_at").collect()] == [(1, 4, None, False), (3, 3, 1, True)]
     then = newly_kept(rows((4, 3, 2, "e"), (5, 2, 7, "d"), (6, 1, 8, "f")), first).orderBy("reached_at").collect()
     assert [(r.reached_at, r.old_line, r.is_correction) for r in then] == [(5, 1, False), (6, 7, True)]
+
+
+def test_frequencies_follow_new_samples_and_subjects_that_come_later(spark):
+    counts = (1.0, 2.0, 3.0, 4.0, 0.0)
+    subjects = [(s, 1, f"sbj{s}", None, None, None, None, None) for s in (1, 2, 3)]
+    samples = [(i, s, f"sample{i}", None, None, *counts) for i, s in ((10, 1), (11, 2), (12, 1), (13, 3), (14, 4))]
+    model = Model(spark.createDataFrame([], PROJECTS), spark.createDataFrame(subjects, SUBJECTS), spark.createDataFrame(samples, SAMPLES))
+    path = f"{run_dir(spark, 'frequencies')}/rows"
+    spark.createDataFrame([(10, 10.0, p, c, c * 10) for p, c in zip(POPULATIONS, counts)], FREQUENCIES).write.parquet(path)
+    # The load brought sample 12 and subject 2, whose sample 11 was stored before; it has no row of subject 3.
+    valid = spark.createDataFrame([(12, 1), (10, 2), (12, 1)], "sample_id long, subject_id long")
+    for _ in range(2):
+        append_new_frequencies(spark, model, valid, path)
+    found = sorted((r["sample"], r["percentage"]) for r in spark.read.parquet(path).collect())
+    assert found == sorted((i, c * 10) for i in (10, 11, 12) for c in counts)
