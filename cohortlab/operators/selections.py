@@ -1,11 +1,10 @@
 """Many saved dashboard selections answered at once.
 
-A selection fixes some attributes and leaves others open. Each sample profile
-(a combination of attributes) is looked up under every pattern of open
-attributes that the selections use, at most 2^7. Age ranges are cut into aligned
-intervals, of which each age lies in one per length. So matching is a join on
-equal keys that yields matches only, and costs the same however many selections
-share a pattern.
+A selection fixes some attributes and leaves others open. Each combination of
+attributes that samples have is looked up under every pattern of open attributes
+that the selections use, at most 2^7. Age ranges are cut into aligned intervals,
+in which each age that occurs is looked up once. So matching is a few joins on
+equal keys, and costs the same however many selections share a pattern.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.cohort import MISSING_LABEL
-from cohortlab.operators.ranges import aligned_blocks
+from cohortlab.operators.ranges import aligned_blocks, blocks_holding, levels_of
 
 TIME = "time_from_treatment_start"
 
@@ -24,14 +23,13 @@ PROFILE: tuple[str, ...] = (*ATTRIBUTES, "age")
 
 
 def _fixed(selections: DataFrame) -> DataFrame:
-    """Per selection, chosen study and interval of ages: the pattern of fixed attributes and their values."""
+    """Per selection and chosen study: the pattern of fixed attributes, their values and the range of ages."""
     studies = F.array_distinct(F.filter("projects", lambda p: p.isNotNull()))
     chosen = F.when(F.size("projects") > 0, studies).otherwise(F.array(F.lit(None).cast("string")))
     rows = selections.withColumn("project_name", F.explode(chosen))
     values = F.array(*[F.col(a).cast("string") for a in ATTRIBUTES])
     pattern = F.transform(values, lambda v: v.isNotNull())
-    ages = F.inline(aligned_blocks(F.col("min_age"), F.col("max_age")))
-    return rows.select("selection_id", pattern.alias("pattern"), values.alias("values"), ages)
+    return rows.select("selection_id", pattern.alias("pattern"), values.alias("values"), "min_age", "max_age")
 
 
 def _own_value(attribute: str) -> Column:
@@ -49,20 +47,20 @@ def matches(profiles: DataFrame, selections: DataFrame) -> DataFrame:
     missing meets no selection; an empty list of studies means all of them.
     """
     fixed = _fixed(selections)
-    shapes = fixed.select("pattern", "level").distinct().collect()  # 2^7 patterns at most, and as many levels as ages have bits
-    keys = [
-        F.struct(
-            F.array(*map(F.lit, p)).alias("pattern"),
-            F.array(*[_own_value(a) if on else F.lit(None).cast("string") for a, on in zip(ATTRIBUTES, p, strict=True)]).alias("values"),
-            F.lit(level).alias("level"),
-            F.shiftright(F.col("age").cast("long"), level).alias("block"),
-        )
-        for p, level in shapes
-    ]
-    if not keys:
+    ranges = fixed.select("min_age", "max_age").distinct().select("*", F.inline(aligned_blocks(F.col("min_age"), F.col("max_age"))))
+    patterns = [r["pattern"] for r in fixed.select("pattern").distinct().collect()]  # 2^7 at most
+    levels = levels_of(ranges)
+    if not patterns or not levels:
         return profiles.select("profile", F.lit(None).cast("long").alias("selection_id")).limit(0)
-    looked_up = profiles.where("age IS NOT NULL").select("profile", F.inline(F.array(*keys)))
-    return looked_up.join(fixed, ["pattern", "values", "level", "block"]).select("profile", "selection_id")
+    own = F.array(*[_own_value(a) for a in ATTRIBUTES])
+    aged = profiles.where("age IS NOT NULL").select("profile", own.alias("own"), F.col("age").cast("long").alias("age"))
+
+    each = aged.select("own").distinct().select("own", F.explode(F.array(*[F.array(*map(F.lit, p)) for p in patterns])).alias("pattern"))
+    keys = each.withColumn("values", F.zip_with("own", "pattern", lambda value, on: F.when(on, value)))
+    alike = keys.join(fixed, ["pattern", "values"]).select("own", "selection_id", "min_age", "max_age")
+    ages = aged.select("age").distinct().select("age", F.inline(blocks_holding(F.col("age"), levels)))
+    in_range = ages.join(ranges, ["level", "block"]).select("age", "min_age", "max_age")
+    return aged.join(alike, "own").join(in_range, ["age", "min_age", "max_age"]).select("profile", "selection_id")
 
 
 def subject_groups(samples: DataFrame) -> DataFrame:

@@ -22,27 +22,29 @@ def read_selections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profiled(model: Model) -> DataFrame:
     """All samples with their context and the digest of their profile."""
-    profile = F.sha2(F.to_json(F.struct(*PROFILE), {"ignoreNullFields": "false"}), 256)
+    profile = F.unhex(F.sha2(F.to_json(F.struct(*PROFILE), {"ignoreNullFields": "false"}), 256))
     return select_cohort(model, EVERYONE).withColumn("profile", profile)
 
 
 def value_counts(samples: DataFrame) -> DataFrame:
     """How often each percentage occurs per profile and population: all that box statistics need."""
-    long = frequencies(samples, ("profile", *PROFILE)).dropna(subset=["percentage", TIME, "response"])
-    return long.groupBy("profile", *PROFILE, "population", "percentage").agg(F.count("*").alias("samples"))
+    long = frequencies(samples, ("profile", TIME, "response")).dropna(subset=["percentage", TIME, "response"])
+    return long.groupBy("profile", TIME, "response", "population", "percentage").agg(F.count("*").alias("samples"))
 
 
-def selection_box_stats(counts: DataFrame, selections: DataFrame) -> DataFrame:
-    """Box statistics of each selection from stored value counts; the samples are not read."""
-    met = matches(counts.select("profile", *PROFILE).distinct(), selections)
+def selection_box_stats(counts: DataFrame, met: DataFrame) -> DataFrame:
+    """Box statistics of each selection from stored value counts and the profiles it meets; the samples are not read."""
     values = counts.join(met, "profile").select(*BOX_KEYS, "percentage", "samples")
     return boxstats.box_stats(values, BOX_KEYS, weight="samples")
 
 
 def box_stats_any_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics per population, time point and response for every saved selection."""
-    counts = written_once(value_counts(profiled(read_model(spark, data_dir))), "value-counts")
-    return selection_box_stats(counts, read_selections(spark, data_dir))
+    samples = profiled(read_model(spark, data_dir))
+    counts = written_once(value_counts(samples), "value-counts")
+    profiles = written_once(samples.select("profile", *PROFILE).distinct(), "profiles")
+    met = written_once(matches(profiles, read_selections(spark, data_dir)), "matches")
+    return selection_box_stats(counts, met)
 
 
 def selection_outliers(samples: DataFrame, counts: DataFrame, met: DataFrame, stats: DataFrame) -> DataFrame:
@@ -75,10 +77,11 @@ def selection_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out_dir, selections = run_dir(spark, "selection-dashboards"), read_selections(spark, data_dir)
     samples = written_once(profiled(read_model(spark, data_dir)), "profiled-samples")
-    met = written_once(matches(samples.select("profile", *PROFILE).distinct(), selections), "matches")
+    profiles = written_once(samples.select("profile", *PROFILE).distinct(), "profiles")
+    met = written_once(matches(profiles, selections), "matches")
 
     counts = written_once(value_counts(samples), "value-counts")
-    selection_box_stats(counts, selections).write.parquet(f"{out_dir}/box_stats")
+    selection_box_stats(counts, met).write.parquet(f"{out_dir}/box_stats")
     stats = spark.read.parquet(f"{out_dir}/box_stats")
     selection_outliers(samples, counts, met, stats).write.parquet(f"{out_dir}/outliers")
     members = selected_subjects(subject_groups(samples), met)

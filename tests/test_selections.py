@@ -5,10 +5,16 @@ from __future__ import annotations
 import duckdb
 import pytest
 
+from cohortlab.operators.selections import matches
 from cohortlab.plans import distributions, frequency_reports, selections
 from cohortlab.session import run_dir
 from cohortlab.sources.model import read_model
 
+SELECTIONS = (
+    "selection_id long, projects array<string>, condition string, treatment string, response string, "
+    "sample_type string, time_from_treatment_start long, sex string, min_age long, max_age long"
+)
+
 # Each sample's percentages under every selection that it meets.
 SELECTED_POINTS = """
 SELECT selection_id, sample_id, p.time_from_treatment_start AS time, s.response, population,
@@ -57,16 +63,12 @@ def test_every_selection_matches_a_direct_comparison(spark, sf_small):
 
 
 def test_open_selection_is_the_default_view(spark, sf_small):
-    schema = (
-        "selection_id long, projects array<string>, condition string, treatment string, response string, "
-        "sample_type string, time_from_treatment_start long, sex string, min_age long, max_age long"
-    )
     root = run_dir(spark, "open-selection")
     for name in ("projects", "subjects", "samples"):
         getattr(read_model(spark, sf_small), name).write.parquet(f"{root}/{name}.parquet")
     studies = ["prj1", "prj1", "prj2"]
     rows = [(1, None, *[None] * 6, 50, 79), (2, studies, *[None] * 6, 50, 79), (3, studies[1:][::-1], *[None] * 6, 50, 79), (4, [], *[None] * 6, 79, 50)]
-    spark.createDataFrame(rows, schema).write.parquet(f"{root}/selections.parquet")
+    spark.createDataFrame(rows, SELECTIONS).write.parquet(f"{root}/selections.parquet")
 
     box = selections.box_stats_any_selection(spark, root)
     expected = distributions.cohort_box_stats(spark, sf_small)
@@ -75,3 +77,15 @@ def test_open_selection_is_the_default_view(spark, sf_small):
     assert of(2) == of(3) and of(2) and not of(4)
     whole = frequency_reports.population_summary(spark, sf_small)
     assert rows_of(selections.selection_dashboards(spark, root).where("selection_id = 1"), *whole.columns) == rows_of(whole, *whole.columns)
+
+
+def test_profiles_meet_selections_by_attributes_and_age(spark):
+    ages = [(None, *[None] * 6, low, high) for low, high in ((18, 90), (31, 62), (50, 79), (5, 4))]
+    chosen = [(i, *row) for i, row in enumerate([*ages, (["prj1", None], "melanoma", None, "N/A", *[None] * 3, 50, 60), (["prj2"], *[None] * 6, 0, 99)])]
+    wanted = spark.createDataFrame(chosen, SELECTIONS)
+    profiles = spark.createDataFrame(
+        [("a", "prj1", "melanoma", "m", None, "PBMC", 0, "F", 55), ("b", "prj1", "melanoma", "m", "N/A", "PBMC", 0, "F", 55), ("c", "prj2", *[None] * 6, 90), ("d", "prj2", *[None] * 7)],
+        "profile string, project_name string, condition string, treatment string, response string, sample_type string, time_from_treatment_start long, sex string, age long",
+    )
+    met = matches(profiles, wanted)
+    assert sorted(map(tuple, met.collect())) == [*[("a", i) for i in (0, 1, 2, 4)], *[("b", i) for i in (0, 1, 2)], ("c", 0), ("c", 5)]
