@@ -70,7 +70,8 @@ def read_headed_csv(spark: SparkSession, paths: Sequence[str] | str, columns: Se
     `_modified` (the file's modification time).
     """
     records = _records(spark, paths if isinstance(paths, str) else list(paths))
-    names = records.where("_line = 1").select("_file", F.col("_record").alias("_header"))
+    # Stored, like the starts of splits below: Spark then sees that they are small and leaves the records where they are.
+    names = written_once(records.where("_line = 1").select("_file", F.col("_record").alias("_header")), "csv-headers")
     commas = F.length("_header") - F.length(F.replace("_header", F.lit(",")))
     width = (names.agg(F.max(commas)).first()[0] or 0) + 1
     options = {k: v for k, v in _CSV_OPTIONS.items() if k not in ("header", "encoding")}
@@ -143,7 +144,7 @@ def _records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     nothing = F.array().cast("array<struct<_block: bigint, inside: boolean, before: bigint>>")
     begin = F.struct(F.lit(False).alias("inside"), F.lit(0).cast("long").alias("before"), nothing.alias("starts"))
-    starts = splits.select("_file", F.inline(F.aggregate("splits", begin, take, lambda state: state["starts"])))
+    starts = written_once(splits.select("_file", F.inline(F.aggregate("splits", begin, take, lambda state: state["starts"]))), "csv-starts")
 
     true_one = lambda name: F.when(F.col("inside"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
     placed = lines.join(starts, ["_file", "_block"]).select(

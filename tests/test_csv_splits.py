@@ -63,3 +63,11 @@ def test_splits_of_a_file_give_its_records_in_order(spark, small_splits):
 def test_open_quotes(line, outside, inside):
     assert csv_source._ends_inside(line, False) is outside
     assert csv_source._ends_inside(line, True) is inside
+
+
+def test_records_are_not_shuffled_to_their_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text('y,x\n4,"3\n3"\n')
+    read = csv_source.read_headed_csv(spark, str(tmp_path / "*.csv"), ("x", "y"))
+    assert "SortMergeJoin" not in read._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["x"], r["y"]) for r in read.collect()) == [("1", "2"), ("3\n3", "4")]
