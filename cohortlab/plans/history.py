@@ -75,8 +75,11 @@ class ReportHistory:
         write(joined, "samples")
         counted = self._read("samples", [folder]).where(F.col("is_counted") & (F.col("condition") == self.condition))
         points = frequencies(with_total(counted.withColumnRenamed("sample_id", "sample")), ("project_name", "response", TIME))
-        write(points.dropna(subset=[*OVER_TIME_KEYS, "percentage"]).groupBy(*OVER_TIME_KEYS, "percentage").agg(F.count("*").alias("samples")), "values")
-        write(boxstats.box_stats(self._read("values", [*earlier, folder]), OVER_TIME_KEYS, weight="samples"), "figures")
+        values = points.dropna(subset=[*OVER_TIME_KEYS, "percentage"]).groupBy(*OVER_TIME_KEYS, "percentage").agg(F.count("*").alias("samples"))
+        if earlier:  # the counts of all loads so far, so that none is read more than once again
+            values = values.unionByName(self._read("values", earlier[-1:])).groupBy(*OVER_TIME_KEYS, "percentage").agg(F.sum("samples").alias("samples"))
+        write(values, "values")
+        write(boxstats.box_stats(self._read("values", [folder]), OVER_TIME_KEYS, weight="samples"), "figures")
         store.spark.createDataFrame([(load, folder)], LOADS).coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
 
     def figures(self) -> DataFrame:
