@@ -74,5 +74,18 @@ def test_merged_transforms_equal_one_sorted_whole():
     assert shared[1:].tolist() == [common(a, b) for a, b in zip(suffixes, suffixes[1:])]
 
 
+def test_surroundings_alone_at_their_anchor_are_not_merged(monkeypatch):
+    draw = random.Random(5)
+    around = [draw.randbytes(repeats.REST + repeats.SYMBOL + more) for more in (0, 7, 30)]
+    copies = np.array([2, 1, 3])
+    merged = [(int(w[0]), int(w[-1]) + repeats.LENGTH) if len(w) else None for w in repeats.repeated_windows(around, copies)]
+    given = []
+    monkeypatch.setattr(repeats, "repeated_windows", lambda a, n: given.append(a) or [np.array([0])] * len(a))
+    assert repeats.repeated_parts(np.array([4, 5, 6]), around, copies) == merged == [(0, repeats.LENGTH), None, (0, repeats.LENGTH + 30)]
+    assert not given
+    assert repeats.repeated_parts(np.array([4, 6, 6]), around, copies)[0] == merged[0]
+    assert given == [around[1:]]
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
