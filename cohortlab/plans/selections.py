@@ -22,7 +22,9 @@ def read_selections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profiled(model: Model) -> DataFrame:
     """All samples with their context and the digest of their profile."""
-    profile = F.unhex(F.sha2(F.to_json(F.struct(*PROFILE), {"ignoreNullFields": "false"}), 256))
+    digest = F.sha2(F.to_json(F.struct(*PROFILE), {"ignoreNullFields": "false"}), 256)
+    # Every row that is shuffled carries it; 16 bytes of it tell any number of profiles apart.
+    profile = F.unhex(F.substring(digest, 1, 32))
     return select_cohort(model, EVERYONE).withColumn("profile", profile)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from cohortlab.operators.selections import matches
+from cohortlab.operators.selections import PROFILE, matches
 from cohortlab.plans import distributions, frequency_reports, selections
 from cohortlab.session import run_dir
 from cohortlab.sources.model import read_model
@@ -89,3 +89,9 @@ def test_profiles_meet_selections_by_attributes_and_age(spark):
     )
     met = matches(profiles, wanted)
     assert sorted(map(tuple, met.collect())) == [*[("a", i) for i in (0, 1, 2, 4)], *[("b", i) for i in (0, 1, 2)], ("c", 0), ("c", 5)]
+
+
+def test_sixteen_bytes_tell_profiles_apart(spark, sf_small):
+    found = selections.profiled(read_model(spark, sf_small)).select("profile", *PROFILE).distinct().collect()
+    assert {len(r["profile"]) for r in found} == {16}
+    assert len({bytes(r["profile"]) for r in found}) == len({tuple(r)[1:] for r in found}) == len(found)
