@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions import ids
 from cohortlab.functions.text import is_fractional, is_unparsable
 from cohortlab.schema import NUMERIC_FIELDS
+from cohortlab.sources.landed import ID_NAMES, with_ids
 
 _ID_CHECKS: tuple[tuple[str, str], ...] = (
     ("project", ids.PROJECT_PREFIX),
@@ -70,10 +71,13 @@ def quarantine(landed: DataFrame) -> DataFrame:
     `reason` names the first failing id in the order project, subject, sample.
     Repeated lines are kept, one quarantine row each.
     """
-    reason = F.coalesce(
-        *[F.when(ids.parse_id(F.col(name), prefix).isNull(), F.lit(name)) for name, prefix in _ID_CHECKS]
-    )
-    return landed.select(
+    return set_aside(with_ids(landed))
+
+
+def set_aside(identified: DataFrame) -> DataFrame:
+    """The quarantine of rows that have their ids already, and their names as they landed."""
+    reason = F.coalesce(*[F.when(F.col(f"{name}_id").isNull(), F.lit(name)) for name in ID_NAMES])
+    return identified.select(
         "source_file",
         "line_no",
         "received_at",

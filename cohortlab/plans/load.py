@@ -33,7 +33,7 @@ from cohortlab.operators.frequencies import frequencies, with_total
 from cohortlab.plans.ingest import BUILD_PROJECTS_SQL, BUILD_SAMPLES_SQL, BUILD_SUBJECTS_SQL
 from cohortlab.plans.sqlparts import RANKED_VALID, TYPED_ROWS
 from cohortlab.schema import FREQUENCIES, POPULATIONS, SAMPLES, TABLE_KEYS
-from cohortlab.session import run_dir
+from cohortlab.session import kept_for_now, run_dir
 from cohortlab.sources import landed as landed_rows
 from cohortlab.sources.csv import read_csv, write_csv
 from cohortlab.sources.key_ranges import read_holding
@@ -76,7 +76,7 @@ def keys_present(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
     from the small side (a load's batch), so the stored key column is
     scanned in place rather than shuffled or broadcast. The batch is read
     twice, for its keys and for its rows; it is small next to the store, and
-    `load_landed` reads it from a persisted copy.
+    `load_landed` reads it from a written copy.
     """
     return large.select(key).join(small.select(key).distinct(), key, "left_semi")
 
@@ -122,9 +122,8 @@ def load_landed(
     tables: Sequence[str] = TABLES,
 ) -> None:
     """Loads landed rows into `store`: quarantine first, then parents before children."""
-    prepared = landed_rows.identified_rows(landed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_missing(validate.quarantine(landed), outputs.quarantine)
+    with kept_for_now(landed_rows.identified_rows(landed), "landed-rows") as prepared:
+        append_missing(validate.set_aside(prepared), outputs.quarantine)
         valid = prepared.where(landed_rows.valid_only(prepared))
         for table in TABLES:
             if table in tables:
@@ -132,10 +131,8 @@ def load_landed(
         model = store.model()
         if outputs.frequencies:
             append_new_frequencies(spark, model, valid, outputs.frequencies)
-        if outputs.csv_dir:
-            export_model_csv_files(model, f"{outputs.csv_dir.rstrip('/')}/load-{uuid.uuid4().hex}")
-    finally:
-        prepared.unpersist()
+    if outputs.csv_dir:
+        export_model_csv_files(model, f"{outputs.csv_dir.rstrip('/')}/load-{uuid.uuid4().hex}")
 
 
 def landed_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ from cohortlab.sources.csv import read_headed_csv
 
 ARRIVAL_ORDER: tuple[str, ...] = ("received_at", "source_file", "line_no")
 
+# The fields that the three ids are derived from.
+ID_NAMES: tuple[str, ...] = ("project", "subject", "sample")
+
 
 def read_landed(spark: SparkSession, *paths: str) -> DataFrame:
     """Scans landed rows stored as Parquet."""
@@ -58,13 +61,13 @@ def typed_rows(landed: DataFrame) -> DataFrame:
     return typed_numbers(_text_rows(landed)).select(*TYPED_COLUMNS)
 
 
-def _text_rows(landed: DataFrame) -> DataFrame:
-    """The columns of typed rows, the numeric fields still as they landed."""
+def _text_rows(landed: DataFrame, as_landed: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of typed rows, the numeric fields and those of `as_landed` still as they landed."""
     return landed.select(
         F.col("source_file").cast("string").alias("source_file"),
         F.col("line_no").try_cast("long").alias("line_no"),
         F.col("received_at").try_cast("timestamp").alias("received_at"),
-        *[nullify_missing(F.col(c).cast("string")).alias(c) for c in LANDED_TEXT_FIELDS],
+        *[(F.col(c).cast("string") if c in as_landed else nullify_missing(F.col(c).cast("string"))).alias(c) for c in LANDED_TEXT_FIELDS],
         *[F.col(c).cast("string").alias(c) for c in NUMERIC_FIELDS],
     )
 
@@ -96,11 +99,12 @@ def valid_only(rows: DataFrame) -> Column:
 
 
 def identified_rows(landed: DataFrame) -> DataFrame:
-    """Rows with their three ids, the numeric fields still as text.
+    """Rows with their three ids, the numeric fields still as text and the three names as they landed.
 
     Jobs that keep one row of many choose it first and type the winners only.
+    A name that gives an id is no missing token, so only rows without an id can differ from typed ones in a name.
     """
-    return with_ids(_text_rows(landed))
+    return with_ids(_text_rows(landed, as_landed=ID_NAMES))
 
 
 def prepared_rows(landed: DataFrame) -> DataFrame:
@@ -113,6 +117,6 @@ def parsed_ids(landed: DataFrame) -> DataFrame:
     names = landed.select(
         F.col("source_file").cast("string").alias("source_file"),
         F.col("line_no").cast("long").alias("line_no"),
-        *[nullify_missing(F.col(c).cast("string")).alias(c) for c in ("project", "subject", "sample")],
+        *[nullify_missing(F.col(c).cast("string")).alias(c) for c in ID_NAMES],
     )
     return with_ids(names)

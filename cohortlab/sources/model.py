@@ -89,7 +89,7 @@ class ModelStore:
             try:
                 self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
             except AnalysisException:
-                self.spark.createDataFrame([], TABLE_SCHEMAS[table]).write.mode("append").parquet(self.path(table))
+                self.spark.createDataFrame([], TABLE_SCHEMAS[table]).limit(0).write.mode("append").parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
         paths = list(self.snapshot.get(table, ())) + [self.path(table)]

@@ -6,10 +6,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.plans.load import LoadOutputs, append_new_frequencies, load_landed
 from cohortlab.schema import FREQUENCIES, LANDED, POPULATIONS, PROJECTS, SAMPLES, SUBJECTS
-from cohortlab.session import local_path, run_dir
+from cohortlab.session import checkpoint_dir, local_path, run_dir
 from cohortlab.sources.model import Model, ModelStore, compact_store
 from cohortlab.streaming.corrections import LOG, ROW, newly_kept
 from cohortlab.streaming.stream_load import read_quarantine, start_stream_load
@@ -135,3 +136,22 @@ def test_frequencies_follow_new_samples_and_subjects_that_come_later(spark):
         append_new_frequencies(spark, model, valid, path)
     found = sorted((r["sample"], r["percentage"]) for r in spark.read.parquet(path).collect())
     assert found == sorted((i, c * 10) for i in (10, 11, 12) for c in counts)
+
+
+def test_a_load_parses_its_rows_once_and_leaves_no_copy_of_them(spark):
+    root = run_dir(spark, "load-once")
+    store = ModelStore(spark, f"{root}/store")
+    store.ensure()
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(name: str) -> str:
+        calls.add(1)
+        return name
+
+    rows = [r for f in FILES for r in f] + [_row("f5.csv", 2, 5, "N/A", "sbj9", "sample9", "1")]
+    landed = spark.createDataFrame(rows, LANDED).withColumn("project", F.udf(counted)("project"))
+    load_landed(spark, landed, store, LoadOutputs(quarantine=f"{root}/quarantine"))
+    assert calls.value == len(rows)
+    # A name that is a missing token is set aside as it landed.
+    assert {(r.project, r.reason) for r in spark.read.parquet(f"{root}/quarantine").collect()} == {("N/A", "project"), ("prj1", "subject")}
+    assert not [name for name in os.listdir(local_path(checkpoint_dir(spark))) if name.startswith("landed-rows")]
